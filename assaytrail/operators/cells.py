@@ -154,7 +154,12 @@ def is_candidate(cfg: ReportConfig = DEFAULT, numeric_only: bool = True):
         cond = cond & ~f.contains(term)
     if numeric_only:
         return cond & F.col("value_numeric").isNotNull()
-    return cond & F.coalesce("value_numeric", "value_numeric_text", "value_text", "value_string").isNotNull()
+    return cond & (
+        F.col("value_numeric").isNotNull()
+        | F.col("value_numeric_text").isNotNull()
+        | F.col("value_text").isNotNull()
+        | F.col("value_string").isNotNull()
+    )
 
 
 def select_result(values: DataFrame, params: DataFrame, cfg: ReportConfig = DEFAULT, cells: DataFrame | None = None) -> DataFrame:
