@@ -30,6 +30,7 @@ from assaytrail.operators.samples import (
 from assaytrail.operators.status import sample_status, state_flags
 from assaytrail.operators.tasks import linked_active_tasks, task_slots
 from assaytrail.sources.files import extract_file_readings, match_files
+from assaytrail.session import stage_table
 from assaytrail.sources.tables import Tables
 
 # Report columns in order: snake_case name used in stored tables, published label.
@@ -89,10 +90,16 @@ def is_meter(cfg: ReportConfig = DEFAULT) -> Column:
 class ResultReport:
     """Builder of the report and its branches over one set of source tables."""
 
-    def __init__(self, tables: Tables, cfg: ReportConfig = DEFAULT, now: Column | None = None):
+    def __init__(self, tables: Tables, cfg: ReportConfig = DEFAULT, now: Column | None = None, staged: bool = True):
         self.t = tables
         self.cfg = cfg
         self.now = now
+        # Write frames that several branches reuse (slots, status, instrument
+        # rows) once and read them back; False keeps one lazy plan.
+        self.staged = staged
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return stage_table(df, name) if self.staged else df
 
     # Shared frames -----------------------------------------------------
 
@@ -106,7 +113,7 @@ class ResultReport:
 
     @cached_property
     def slots(self) -> DataFrame:
-        return task_slots(self.t.req_task, self.t.pex_proc_elem_exec, self.cfg, extra=True)
+        return self._stage(task_slots(self.t.req_task, self.t.pex_proc_elem_exec, self.cfg, extra=True), "slots")
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -118,7 +125,7 @@ class ResultReport:
         """Slot status, with the slot's plan and task state."""
         st = sample_status(self.slots, self.flags, self.t.sam_sample)
         extra = self.slots.select("execution_id", "task_row_id", "item_index", "plan_row_id", "task_state", "task_id")
-        return st.join(extra, ["execution_id", "task_row_id", "item_index"])
+        return self._stage(st.join(extra, ["execution_id", "task_row_id", "item_index"]), "status")
 
     @cached_property
     def scoped(self) -> DataFrame:
@@ -349,7 +356,7 @@ class ResultReport:
 
     def report(self) -> DataFrame:
         """All three sources, UNION ALL, snake_case columns."""
-        equipment = self.equipment_branch()
+        equipment = self._stage(self.equipment_branch(), "equipment")
         return self.manual_branch().unionByName(equipment).unionByName(self.file_branch(equipment))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; AQE re-plans joins and splits skewed partitions.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -41,3 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a write-back job."""
     return os.path.join(checkpoint_root(spark), "assaytrail", f"{job}-{uuid.uuid4().hex}")
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    Used for intermediate frames that several branches of a job reuse: the
+    frame is computed once, later stages read compact columnar files with
+    column pruning, the lineage (and the logical plan the optimizer must walk)
+    is cut at this point, and a lost executor does not force recomputation
+    from the source tables.
+    """
+    spark = df.sparkSession
+    path = os.path.join(fresh_work_dir(spark, f"stage-{name}"), "data")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
