@@ -19,15 +19,25 @@ def _col(c: Column | str) -> Column:
 
 
 def blank_to_null(c: Column | str) -> Column:
-    """NULL for empty or all-white-space text, the text itself otherwise."""
+    """NULL for empty or all-white-space text, the text itself otherwise.
+
+    The regular expression only runs on text that is empty or starts with a
+    control or space character (code point 32 or below).
+    """
     c = _col(c)
-    return F.when(c.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(c)
+    maybe_blank = F.ascii(c) <= 32
+    return F.when(maybe_blank & c.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(c)
 
 
 def normalise_hex_id(c: Column | str) -> Column:
-    """Upper-case a 32-digit hex identifier; other text passes unchanged."""
+    """Upper-case a 32-digit hex identifier; other text passes unchanged.
+
+    Identifiers are nearly always stored upper-case already; that case is
+    settled by one comparison, and only the rest reaches the pattern test.
+    """
     c = _col(c)
-    return F.when(c.rlike(HEX_ID_PATTERN), F.upper(c)).otherwise(c)
+    up = F.upper(c)
+    return F.when(up == c, c).when(c.rlike(HEX_ID_PATTERN), up).otherwise(c)
 
 
 def dashed_uuid(c: Column | str) -> Column:

@@ -135,9 +135,9 @@ def cell_text():
     return F.coalesce("value_string", "value_text", "value_numeric_text", decimal_text("value_numeric"))
 
 
-def packet_metadata(values: DataFrame, params: DataFrame) -> DataFrame:
+def packet_metadata(values: DataFrame, params: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Per packet row, the typed sample ID, data ID and meter number from its metadata fields."""
-    cells = named_cells(values, params)
+    cells = named_cells(values, params) if cells is None else cells
     text = cell_text()
     f = F.col("field_name")
     return cells.groupBy(*PACKET_ROW).agg(

@@ -216,11 +216,11 @@ class ResultReport:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return named_cells(self.values, self.t.pex_proc_elem_exec_param)
+        return self._stage(named_cells(self.values, self.t.pex_proc_elem_exec_param), "cells")
 
     def packets(self) -> DataFrame:
         sel = select_result(self.values, self.t.pex_proc_elem_exec_param, self.cfg, cells=self.cells)
-        meta = packet_metadata(self.values, self.t.pex_proc_elem_exec_param).select(*PACKET_ROW, "packet_sample_id")
+        meta = packet_metadata(self.values, self.t.pex_proc_elem_exec_param, cells=self.cells).select(*PACKET_ROW, "packet_sample_id")
         return sel.join(meta, PACKET_ROW, "left")
 
     def resolved(self) -> DataFrame:
@@ -281,7 +281,7 @@ class ResultReport:
         """Measurement rows of listed samples with no instrument meter reading yet."""
         cfg = self.cfg
         t = self.t
-        equipment = self.equipment_branch() if equipment is None else equipment
+        equipment = self.equipment if equipment is None else equipment
         existing = equipment.where(is_meter(cfg)).select("sample_id").distinct()
         listed = self.slots.select(F.col("token").alias("sample_id")).distinct()
         s = t.sam_sample.select(F.col("id").alias("mapped_sample_id"), F.col("sample_id").alias("listed_sample_id")).join(
@@ -354,9 +354,14 @@ class ResultReport:
 
     # Whole report ------------------------------------------------------
 
+    @cached_property
+    def equipment(self) -> DataFrame:
+        """The instrument branch, staged: the report shows it and the file branch screens against it."""
+        return self._stage(self.equipment_branch(), "equipment")
+
     def report(self) -> DataFrame:
         """All three sources, UNION ALL, snake_case columns."""
-        equipment = self._stage(self.equipment_branch(), "equipment")
+        equipment = self.equipment
         return self.manual_branch().unionByName(equipment).unionByName(self.file_branch(equipment))
 
 
