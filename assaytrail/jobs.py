@@ -28,6 +28,7 @@ from assaytrail.operators.resolve import packet_rows, packet_slot_samples as _pa
 from assaytrail.operators.resolve import resolve_samples as _resolve_samples
 from assaytrail.plans import diagnostics as D
 from assaytrail.plans import refresh as R
+from assaytrail.plans.packet_first import PacketFirstReport
 from assaytrail.plans.report import (
     ResultReport,
     label_report,
@@ -105,6 +106,11 @@ def manual_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def report_packet_first(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier two-source distinct report attributing instrument rows by typed sample ID first."""
+    return label_report(PacketFirstReport(_report(spark, root)).report())
+
+
 def spec_report(spark: SparkSession, root: str) -> DataFrame:
     """Manual results of one test with owner and its specification columns.
 
@@ -416,6 +422,10 @@ def _resolve_contract(r: ResultReport) -> DataFrame:
     return res.select("step_id", "item_index", "group_index", "sample_id", "task_row_id", "tier")
 
 
+def resolve_samples_packet_first(spark: SparkSession, root: str) -> DataFrame:
+    return PacketFirstReport(_report(spark, root)).resolved()
+
+
 def first_mapping(spark: SparkSession, root: str) -> DataFrame:
     return M.first_mapping(load_tables(spark, root).res_measurementsample)
 
@@ -476,6 +486,11 @@ def fallback_scope(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root).fallback_scope()
 
 
+def fuzzy_file_matches(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return FL.fuzzy_file_matches(t.res_measurement, t.file_content)
+
+
 def audit_file_lines(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return FL.audit_file_lines(t.res_measurementsample, t.res_measurement, t.file_content)

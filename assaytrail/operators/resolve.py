@@ -9,7 +9,7 @@ applied only to rows the earlier tiers missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaytrail.config import DEFAULT, ReportConfig
@@ -121,3 +121,101 @@ def resolve_samples(
         )
         .drop("s1_row_id", "s2_row_id", "s3_row_id", "s2_sample_id", "slot_token", "context")
     )
+
+
+def context_ordinals(mrows: DataFrame) -> DataFrame:
+    """Measurement rows numbered 0, 1, ... within their context by row index (NULLs last), then id."""
+    r = mrows.where(F.col("context").isNotNull()).dropDuplicates(["id"])
+    w = Window.partitionBy("context").orderBy(F.col("row_index").asc_nulls_last(), F.col("id"))
+    return r.select("context", (F.row_number().over(w) - 1).cast("int").alias("ordinal"), "mapped_sample_id")
+
+
+def resolve_samples_packet_first(
+    packets: DataFrame,
+    steps: DataFrame,
+    mrows: DataFrame,
+    samples: DataFrame,
+    task_lists: DataFrame,
+    shape: DataFrame,
+    cfg: ReportConfig = DEFAULT,
+) -> DataFrame:
+    """Earlier attribution cascade, trusting the instrument's typed sample ID first.
+
+    Tiers, each tried only when the earlier ones find no sample:
+    1. the sample whose business ID the instrument typed (packet_sample_id);
+    2. for multi-row packets (greatest item index above 0), the mapped
+       sample of the measurement row whose ordinal in the step's context
+       equals item_index;
+    3. for single-row packets, every sample mapped by any measurement row
+       of the step's context;
+    4. the sample at the packet row's item_index in the local list of each
+       task linked to the step's execution.
+
+    `packets` has step_id, item_index, group_index and packet_sample_id;
+    `task_lists` has execution_id, task_row_id, item_index and token;
+    `shape` has step_id and max_item_index.  Output: the packet row,
+    execution_id, sample_row_id, sample_id, task_row_id (tier 4 only) and
+    tier (0 when nothing matched).  Tiers that may offer several samples
+    (3 and 4) give one row per distinct sample.  Candidates of tiers 1-3 are
+    unioned and the lowest tier kept per packet row with one aggregation;
+    tier 4 only runs on the rows left over.
+    """
+    key = ["step_id", "item_index", "group_index"]
+    urn = step_urns(steps, cfg)
+    p = (
+        packets.select(*key, "packet_sample_id")
+        .distinct()
+        .join(urn, "step_id", "left")
+        .join(shape.select("step_id", "max_item_index"), "step_id", "left")
+        .withColumn("_multi", F.coalesce(F.col("max_item_index"), F.lit(0)) > 0)
+    )
+    by_bid = samples.select(F.col("sample_id"), F.col("id").alias("sample_row_id"))
+    by_rid = samples.select(F.col("id").alias("mapped_sample_id"), F.col("id").alias("sample_row_id"), "sample_id")
+    cand_cols = [*key, "sample_row_id", "sample_id", "tier"]
+
+    t1 = p.join(by_bid.withColumnRenamed("sample_id", "packet_sample_id"), "packet_sample_id").select(
+        *key, "sample_row_id", F.col("packet_sample_id").alias("sample_id"), F.lit(1).alias("tier")
+    )
+    ords = context_ordinals(mrows)
+    t2 = (
+        p.where(F.col("_multi"))
+        .join(ords.withColumnRenamed("ordinal", "item_index"), ["context", "item_index"])
+        .join(by_rid, "mapped_sample_id")
+        .select(*key, "sample_row_id", "sample_id", F.lit(2).alias("tier"))
+    )
+    in_context = ords.where(F.col("mapped_sample_id").isNotNull()).select("context", "mapped_sample_id").distinct()
+    t3 = (
+        p.where(~F.col("_multi"))
+        .join(in_context, "context")
+        .join(by_rid, "mapped_sample_id")
+        .select(*key, "sample_row_id", "sample_id", F.lit(3).alias("tier"))
+    )
+    cands = t1.unionByName(t2).unionByName(t3).distinct()
+    best = cands.groupBy(*key).agg(F.min("tier").alias("tier"))
+    chosen = cands.join(best, [*key, "tier"]).select(*cand_cols, F.lit(None).cast("string").alias("task_row_id"))
+
+    rest = p.join(best.select(*key), key, "left_anti")
+    lists = task_lists.select("execution_id", "task_row_id", "item_index", F.col("token").alias("sample_id"))
+    t4 = (
+        rest.join(lists, ["execution_id", "item_index"])
+        .join(by_bid, "sample_id")
+        .select(*key, "sample_row_id", "sample_id", F.lit(4).alias("tier"), "task_row_id")
+        .distinct()
+    )
+    found = chosen.unionByName(t4)
+    none = (
+        rest.join(t4.select(*key).distinct(), key, "left_anti")
+        .select(
+            *key,
+            F.lit(None).cast("string").alias("sample_row_id"),
+            F.lit(None).cast("string").alias("sample_id"),
+            F.lit(0).alias("tier"),
+            F.lit(None).cast("string").alias("task_row_id"),
+        )
+    )
+    exec_of = urn.select("step_id", "execution_id")
+    return (
+        found.unionByName(none)
+        .join(exec_of, "step_id", "left")
+        .select(*key, "execution_id", "sample_row_id", "sample_id", "task_row_id", F.col("tier").cast("int"))
+    )

@@ -42,13 +42,19 @@ def state_flags(
     values: DataFrame,
     samples: DataFrame,
     cfg: ReportConfig = DEFAULT,
+    executions: DataFrame | None = None,
 ) -> DataFrame:
     """Per execution and sample: the flag read at the positions of cells naming the sample.
 
-    Cells are first reduced to (execution, text) with two booleans, which
-    bounds the fan-out of the name join: sample names need not be unique.
+    Only executions linked to an active task are read, or those listed in
+    `executions` (execution_id) when given.  Cells are first reduced to
+    (execution, text) with two booleans, which bounds the fan-out of the
+    name join: sample names need not be unique.
     """
-    execs = linked_active_tasks(tasks, steps, cfg).select("execution_id").distinct()
+    if executions is None:
+        execs = linked_active_tasks(tasks, steps, cfg).select("execution_id").distinct()
+    else:
+        execs = executions.select("execution_id").distinct()
     live_steps = (
         steps.where(F.col("item_states").isNotNull())
         .select(F.col("id").alias("step_id"), F.col("parent_id").alias("execution_id"), "item_states")

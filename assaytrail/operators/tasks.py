@@ -112,3 +112,29 @@ def task_slots(
     if extra:
         cols += ["plan_row_id", "task_state"]
     return slots.select(*cols)
+
+
+def linked_tasks_in_states(tasks: DataFrame, steps: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Tasks in a reportable state linked to executions, without the deletion and batch-name screens.
+
+    The earlier packet-first report used this looser task set.
+    """
+    act = tasks.where(F.col("life_cycle_state").isin(*cfg.active_states)).select(
+        F.col("id").alias("task_row_id"),
+        F.col("runset_id").alias("plan_row_id"),
+        F.col("life_cycle_state").alias("task_state"),
+        "sample_list",
+        "work_item",
+        "task_id",
+    )
+    links = task_executions(act.select(F.col("task_row_id").alias("id"), "task_id", "work_item"), steps)
+    return act.drop("work_item", "task_id").join(links, "task_row_id")
+
+
+def local_lists(linked: DataFrame) -> DataFrame:
+    """Tokens of each linked task's own list at their local position, per execution."""
+    return linked.select(
+        "execution_id",
+        "task_row_id",
+        F.posexplode(list_tokens("sample_list")).alias("item_index", "token"),
+    ).withColumn("item_index", F.col("item_index").cast("int"))

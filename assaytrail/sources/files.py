@@ -169,9 +169,114 @@ def locate_files(measurements: DataFrame, files: DataFrame, preview_chars: int =
     )
 
 
+# Date-and-operator part of an instrument file name: a date (8 digits or
+# MM-DD-YYYY), a dash or underscore, then the operator's tag.
+DATE_OPERATOR_PATTERN = r"([0-9]{8}|[0-9]{2}-[0-9]{2}-[0-9]{4})[-_][A-Za-z]+[0-9]*"
+
+
+def name_parts(c) -> dict[str, F.Column]:
+    """Lower-cased parts of a record or file name used to find candidate files."""
+    name = F.lower(F.col(c))
+    base = F.substring_index(name, "/", -1)
+    stem = F.regexp_replace(base, r"\.[^.]*$", "")
+    token = F.regexp_extract(base, DATE_OPERATOR_PATTERN, 0)
+    return {
+        "lname": name,
+        "base": base,
+        "prefix": F.when(name.contains("/"), F.expr(f"lower(substring({c}, 1, length({c}) - length(substring_index({c}, '/', -1)) - 1))")),
+        "date_operator": F.when(token != "", token),
+        "head": F.when(stem.contains("_"), F.substring_index(stem, "_", 1)),
+    }
+
+
+# Match reasons, strongest first.
+MATCH_REASONS = (
+    "EXACT_RECORD_NAME",
+    "BASENAME_AFTER_SLASH",
+    "SLASH_AS_WILDCARD",
+    "DATE_OPERATOR_TOKEN",
+    "PREFIX_BEFORE_SLASH",
+    "TOKEN_AFTER_SLASH",
+)
+
+
+def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
+    """Candidate stored files for each measurement's record name, ranked by reason.
+
+    Every reason is an equi-join on a part of the name, extracted the same
+    way from record and file names, so no record is compared with every
+    file.  The pair reasons (exact name, basename, the record with its
+    slashes as wildcards matched against files of the same basename, and
+    the date-and-operator token) list each candidate file once, under its
+    strongest reason.  The two weak reasons (the folder before the slash,
+    the token before the first underscore) are shared by many files, so
+    they are summarised per record: the number of such files and the newest
+    of them.  rank is the reason's place in MATCH_REASONS, from 1.
+    """
+    rp = name_parts("record_name")
+    rec = measurements.where(F.col("record_name").isNotNull()).select(
+        F.col("id").alias("measurement_id"),
+        "record_name",
+        F.col("record_name").alias("_exact"),
+        *[v.alias(f"r_{k}") for k, v in rp.items()],
+    )
+    fp = name_parts("name")
+    fl = files.select(
+        F.col("id").alias("file_id"),
+        F.col("name").alias("file_name"),
+        "file_size",
+        "date_created",
+        *[v.alias(f"f_{k}") for k, v in fp.items()],
+    )
+    out_cols = ["measurement_id", "record_name", "file_id", "file_name", "file_size", "date_created"]
+
+    def pairs(rank, left_key, right_key, extra=None):
+        j = rec.join(fl, rec[left_key] == fl[right_key])
+        if extra is not None:
+            j = j.where(extra)
+        return j.select(*out_cols, F.lit(rank).alias("rank"))
+
+    wildcard = F.concat(F.lit("%"), F.replace(F.col("r_lname"), F.lit("/"), F.lit("%")), F.lit("%"))
+    pair_rows = (
+        rec.join(fl, F.col("_exact") == F.col("file_name")).select(*out_cols, F.lit(1).alias("rank"))
+        .unionByName(pairs(2, "r_base", "file_name"))
+        .unionByName(pairs(3, "r_base", "f_base", F.col("r_prefix").isNotNull() & F.like(F.col("f_lname"), wildcard)))
+        .unionByName(pairs(4, "r_date_operator", "f_date_operator"))
+    )
+    best = pair_rows.groupBy("measurement_id", "file_id").agg(F.min("rank").alias("rank"))
+    pair_rows = pair_rows.join(best, ["measurement_id", "file_id", "rank"]).dropDuplicates(["measurement_id", "file_id"])
+    pair_rows = pair_rows.withColumn("candidate_files", F.lit(1).cast("long"))
+
+    def summary(rank, part):
+        newest = F.max(F.struct("date_created", "file_id", "file_name", "file_size"))
+        per_part = (
+            fl.where(F.col(f"f_{part}").isNotNull())
+            .groupBy(F.col(f"f_{part}").alias("_part"))
+            .agg(F.count(F.lit(1)).alias("candidate_files"), newest.alias("n"))
+        )
+        return rec.join(per_part, rec[f"r_{part}"] == per_part["_part"]).select(
+            "measurement_id",
+            "record_name",
+            F.col("n.file_id").alias("file_id"),
+            F.col("n.file_name").alias("file_name"),
+            F.col("n.file_size").alias("file_size"),
+            F.col("n.date_created").alias("date_created"),
+            F.lit(rank).alias("rank"),
+            "candidate_files",
+        )
+
+    reasons = F.element_at(F.array(*[F.lit(r) for r in MATCH_REASONS]), F.col("rank"))
+    return (
+        pair_rows.unionByName(summary(5, "prefix"))
+        .unionByName(summary(6, "head"))
+        .select("measurement_id", "record_name", reasons.alias("match_reason"), F.col("rank").cast("int"), *out_cols[2:], "candidate_files")
+    )
+
+
 __all__ = [
     "audit_file_lines",
     "extract_file_readings",
+    "fuzzy_file_matches",
     "file_lines",
     "locate_files",
     "match_files",
