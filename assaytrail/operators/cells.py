@@ -67,10 +67,11 @@ def latest_cells(values: DataFrame) -> DataFrame:
 
 def collapse_cells(values: DataFrame, params: DataFrame) -> DataFrame:
     """One cell per step parameter, item and group; each column maximised on its own."""
-    step_params = params.select(F.col("id").alias("parent_identity"))
+    step_params = params.select(F.col("id").alias("param_id"))
+    # Aggregate first: re-deliveries of a hot field collapse map-side to one
+    # row per position before the join with the parameters is shuffled.
     return (
         values.where(F.col("value_key") == "A")
-        .join(step_params, "parent_identity", "left_semi")
         .groupBy(F.col("parent_identity").alias("param_id"), "item_index", group_or_one().alias("group_index"))
         .agg(
             F.max("value_string").alias("value_string"),
@@ -80,6 +81,7 @@ def collapse_cells(values: DataFrame, params: DataFrame) -> DataFrame:
             F.max("unit").alias("unit"),
             F.max("last_updated").alias("last_updated"),
         )
+        .join(step_params, "param_id", "left_semi")
     )
 
 
@@ -124,6 +126,7 @@ def packet_shape(values: DataFrame, params: DataFrame) -> DataFrame:
     return (
         values.where((F.col("value_key") == "A") & F.col("item_index").isNotNull())
         .select("parent_identity", "item_index")
+        .distinct()
         .join(eq, "parent_identity")
         .groupBy("step_id")
         .agg(F.max("item_index").alias("max_item_index"), F.count_distinct("item_index").alias("distinct_items"))

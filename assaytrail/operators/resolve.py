@@ -25,6 +25,7 @@ def packet_rows(values: DataFrame, params: DataFrame) -> DataFrame:
     return (
         values.where((F.col("value_key") == "A") & F.col("item_index").isNotNull())
         .select("parent_identity", "item_index", group_or_one().alias("group_index"))
+        .distinct()
         .join(eq, "parent_identity")
         .select("step_id", "item_index", "group_index")
         .distinct()

@@ -68,6 +68,7 @@ def state_flags(
     )
     per_text = (
         cells.where(F.col("text").isNotNull())
+        .distinct()
         .join(step_params, "parent_identity")
         .join(live_steps, "step_id")
         .withColumn("ch", state_char(F.col("item_states"), F.col("item_index")))
