@@ -31,7 +31,7 @@ def start_stream_refresh(spark: SparkSession, root: str, target: str, work: str,
         plans = batch.join(plan_map, "parent_identity").select("runset_id").distinct()
         path = f"{work}/batches/{batch_id}/plans"
         plans.write.mode("overwrite").parquet(path)
-        plans = spark.read.parquet(path)
+        plans = spark.read.schema(plans.schema).parquet(path)
         if plans.limit(1).count() == 0:
             return
         fresh = fresh_rows(load_tables(spark, root), plans, cfg)
@@ -51,7 +51,7 @@ def run_stream_refresh(spark: SparkSession, root: str, work: str, cfg: ReportCon
     shows a restart neither loses nor doubles rows.
     """
     target = f"{work}/report"
-    schema = ResultReport(load_tables(spark, root), cfg).report().select(*COLUMNS).schema
+    schema = ResultReport(load_tables(spark, root), cfg, staged=False).report().select(*COLUMNS).schema
     schema = schema.add(StructField("plan_bucket", LongType()))
     reset_report(spark, target, schema)
     for _ in range(2):
