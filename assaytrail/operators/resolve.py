@@ -152,7 +152,8 @@ def resolve_samples_packet_first(
     4. the sample at the packet row's item_index in the local list of each
        task linked to the step's execution.
 
-    `packets` has step_id, item_index, group_index and packet_sample_id;
+    `packets` has step_id, item_index, group_index and packet_sample_id
+    (rows without an item_index are left out: they have no position);
     `task_lists` has execution_id, task_row_id, item_index and token;
     `shape` has step_id and max_item_index.  Output: the packet row,
     execution_id, sample_row_id, sample_id, task_row_id (tier 4 only) and
@@ -164,7 +165,8 @@ def resolve_samples_packet_first(
     key = ["step_id", "item_index", "group_index"]
     urn = step_urns(steps, cfg)
     p = (
-        packets.select(*key, "packet_sample_id")
+        packets.where(F.col("item_index").isNotNull())
+        .select(*key, "packet_sample_id")
         .distinct()
         .join(urn, "step_id", "left")
         .join(shape.select("step_id", "max_item_index"), "step_id", "left")
