@@ -175,7 +175,7 @@ DATE_OPERATOR_PATTERN = r"([0-9]{8}|[0-9]{2}-[0-9]{2}-[0-9]{4})[-_][A-Za-z]+[0-9
 
 
 def name_parts(c) -> dict[str, F.Column]:
-    """Lower-cased parts of a record or file name used to find candidate files."""
+    """Parts of a record or file name used to find candidate files, lower-cased except the stored basename."""
     name = F.lower(F.col(c))
     base = F.substring_index(name, "/", -1)
     stem = F.regexp_replace(base, r"\.[^.]*$", "")
@@ -183,6 +183,7 @@ def name_parts(c) -> dict[str, F.Column]:
     return {
         "lname": name,
         "base": base,
+        "base_as_stored": F.substring_index(F.col(c), "/", -1),
         "prefix": F.when(name.contains("/"), F.expr(f"lower(substring({c}, 1, length({c}) - length(substring_index({c}, '/', -1)) - 1))")),
         "date_operator": F.when(token != "", token),
         "head": F.when(stem.contains("_"), F.substring_index(stem, "_", 1)),
@@ -239,7 +240,7 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     wildcard = F.concat(F.lit("%"), F.replace(F.col("r_lname"), F.lit("/"), F.lit("%")), F.lit("%"))
     pair_rows = (
         rec.join(fl, F.col("_exact") == F.col("file_name")).select(*out_cols, F.lit(1).alias("rank"))
-        .unionByName(pairs(2, "r_base", "file_name"))
+        .unionByName(pairs(2, "r_base_as_stored", "file_name"))
         .unionByName(pairs(3, "r_base", "f_base", F.col("r_prefix").isNotNull() & F.like(F.col("f_lname"), wildcard)))
         .unionByName(pairs(4, "r_date_operator", "f_date_operator"))
     )
