@@ -295,6 +295,16 @@ def status_from_task(spark: SparkSession, root: str) -> DataFrame:
     return ST.status_from_task(t.req_task, t.sam_sample, DEFAULT)
 
 
+def status_acceptance_step(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ST.status_acceptance_step(t.req_task, t.pex_proc_elem_exec, t.sam_sample, DEFAULT)
+
+
+def status_by_row_index(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ST.status_by_row_index(t.res_measurementsample, t.pex_proc_elem_exec, t.sam_sample, DEFAULT)
+
+
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
     return ST.state_summary(load_tables(spark, root).pex_proc_elem_exec)
 

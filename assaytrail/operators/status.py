@@ -210,3 +210,66 @@ def state_summary(steps: DataFrame) -> DataFrame:
         .groupBy(F.col("parent_id").alias("execution_id"))
         .agg(F.max(F.concat(F.col("process_number").cast("string"), F.lit(":"), F.col("item_states"))).alias("summary"))
     )
+
+
+def status_acceptance_step(
+    tasks: DataFrame, steps: DataFrame, samples: DataFrame, cfg: ReportConfig = DEFAULT, acceptance_position: int = 0
+) -> DataFrame:
+    """Rival rule reading only the acceptance step (the step at `acceptance_position`).
+
+    The position is the number of co-run samples of the execution with a
+    smaller business ID (binary order).  The character, upper-cased, gives
+    abandoned (X) or completed (D); otherwise the sample's own state.  An
+    execution with several acceptance steps counts any X first, then any D.
+    """
+    slots = _known_slots(tasks, steps, samples, cfg)
+    per_exec = slots.select("execution_id", F.col("token").alias("sample_id")).distinct()
+    w = Window.partitionBy("execution_id").orderBy("sample_id")
+    ranked = per_exec.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+    accept = _exec_steps(steps).where(F.col("source_position") == acceptance_position)
+    flags = (
+        ranked.join(accept, "execution_id")
+        .groupBy("execution_id", "sample_id")
+        .agg(reduce_flags(F.upper(state_char(F.col("item_states"), F.col("position")))).alias("flag"))
+    )
+    state = samples.select("sample_id", F.col("life_cycle_state").alias("sample_state")).groupBy("sample_id").agg(
+        F.max("sample_state").alias("sample_state")
+    )
+    return (
+        ranked.join(flags, ["execution_id", "sample_id"], "left")
+        .join(state, "sample_id", "left")
+        .select("execution_id", "sample_id", "position", F.coalesce("flag", "sample_state").alias("status"))
+    )
+
+
+def status_by_row_index(
+    mrows: DataFrame, steps: DataFrame, samples: DataFrame, cfg: ReportConfig = DEFAULT
+) -> DataFrame:
+    """Earliest rule: the position is the measurement row's own row index in its context step.
+
+    Per execution and mapped sample, only the greatest character counts: X
+    gives abandoned, D completed, anything else the sample's state.
+    """
+    from assaytrail.operators.measurements import step_urns
+
+    rows = mrows.where(F.col("context").isNotNull() & F.col("mapped_sample_id").isNotNull()).dropDuplicates(["id"])
+    st = step_urns(steps, cfg).join(
+        steps.select(F.col("id").alias("step_id"), "item_states").where(F.col("item_states").isNotNull()), "step_id"
+    )
+    s = samples.select(F.col("id").alias("mapped_sample_id"), "sample_id", F.col("life_cycle_state").alias("sample_state"))
+    top = F.max(state_char(F.col("item_states"), F.col("row_index")))
+    return (
+        rows.select("context", "row_index", "mapped_sample_id")
+        .join(st, "context")
+        .join(s, "mapped_sample_id")
+        .groupBy("execution_id", "sample_id")
+        .agg(top.alias("top_char"), F.max("sample_state").alias("sample_state"))
+        .select(
+            "execution_id",
+            "sample_id",
+            F.when(F.col("top_char") == "X", F.lit("abandoned"))
+            .when(F.col("top_char") == "D", F.lit("completed"))
+            .otherwise(F.col("sample_state"))
+            .alias("status"),
+        )
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaytrail.config import DEFAULT, ReportConfig
@@ -298,12 +298,34 @@ def compare_alignment(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
     rows = t.res_measurementsample
     al = row_alignment(rows)
     urn = step_urns(t.pex_proc_elem_exec, cfg).select("context", "execution_id")
-    slots = task_slots(t.req_task, t.pex_proc_elem_exec, cfg).select("execution_id", "global_index", "token")
+    all_slots = task_slots(t.req_task, t.pex_proc_elem_exec, cfg)
+    slots = all_slots.select("execution_id", "global_index", "token")
     mapped = rows.dropDuplicates(["id"]).select(F.col("id").alias("row_id"), "mapped_sample_id").join(
         t.sam_sample.select(F.col("id").alias("mapped_sample_id"), F.col("sample_id").alias("mapped_sample")), "mapped_sample_id", "left"
     )
     out = al.join(urn, "context", "left").join(mapped.drop("mapped_sample_id"), "row_id", "left")
-    for rival in ("row_index", "ordinal", "from_min", "by_rank", "by_dense_rank"):
+    # Batch offset: the row index plus the rows of the context's earlier measurements.
+    times = t.res_measurement.select(F.col("id").alias("measurement_id"), F.col("last_updated").alias("measured_at"))
+    per_batch = (
+        al.join(times, "measurement_id", "left")
+        .groupBy("context", "measured_at")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    earlier = Window.partitionBy("context").orderBy(F.col("measured_at").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.when(F.col("measured_at").isNotNull(), F.coalesce(F.sum("_n").over(earlier), F.lit(0))).otherwise(0)
+    per_batch = per_batch.withColumn("_before", before).drop("_n")
+    out = (
+        out.join(times, "measurement_id", "left")
+        .join(per_batch, ["context", "measured_at"], "left")
+        .withColumn("by_batch_offset", (F.col("row_index") + F.col("_before")).cast("int"))
+        .drop("_before", "measured_at")
+    )
+    # List position: the mapped sample's first local position in a list of the execution.
+    first_pos = all_slots.groupBy("execution_id", F.col("token").alias("mapped_sample")).agg(
+        F.min("item_index").alias("by_list_position")
+    )
+    out = out.join(first_pos, ["execution_id", "mapped_sample"], "left")
+    for rival in ("row_index", "ordinal", "from_min", "by_rank", "by_dense_rank", "by_batch_offset", "by_list_position"):
         s = slots.select(
             "execution_id", F.col("global_index").alias(f"_{rival}"), F.col("token").alias(f"sample_by_{rival}")
         )
