@@ -89,10 +89,13 @@ def linked_active_tasks(tasks: DataFrame, steps: DataFrame, cfg: ReportConfig =
 
 
 def task_slots(
-    tasks: DataFrame, steps: DataFrame, cfg: ReportConfig = DEFAULT, extra: bool = False
+    tasks: DataFrame, steps: DataFrame, cfg: ReportConfig = DEFAULT, extra: bool = False, linked: DataFrame | None = None
 ) -> DataFrame:
-    """Global positions across sibling tasks: offset plus local position."""
-    linked = linked_active_tasks(tasks, steps, cfg)
+    """Global positions across sibling tasks: offset plus local position.
+
+    `linked` may pass a precomputed `linked_active_tasks` frame.
+    """
+    linked = linked_active_tasks(tasks, steps, cfg) if linked is None else linked
     slots = linked.select(
         "execution_id",
         "task_row_id",

@@ -109,16 +109,23 @@ class ResultReport:
 
     @cached_property
     def linked_tasks(self) -> DataFrame:
-        return linked_active_tasks(self.t.req_task, self.t.pex_proc_elem_exec, self.cfg)
+        """Active tasks with their executions and sibling offsets, computed once."""
+        return self._stage(linked_active_tasks(self.t.req_task, self.t.pex_proc_elem_exec, self.cfg), "linked_tasks")
 
     @cached_property
     def slots(self) -> DataFrame:
-        return self._stage(task_slots(self.t.req_task, self.t.pex_proc_elem_exec, self.cfg, extra=True), "slots")
+        t = self.t
+        return self._stage(
+            task_slots(t.req_task, t.pex_proc_elem_exec, self.cfg, extra=True, linked=self.linked_tasks), "slots"
+        )
 
     @cached_property
     def flags(self) -> DataFrame:
         t = self.t
-        return state_flags(t.req_task, t.pex_proc_elem_exec, t.pex_proc_elem_exec_param, self.values, t.sam_sample, self.cfg)
+        return state_flags(
+            t.req_task, t.pex_proc_elem_exec, t.pex_proc_elem_exec_param, self.values, t.sam_sample, self.cfg,
+            executions=self.linked_tasks,
+        )
 
     @cached_property
     def status(self) -> DataFrame:
