@@ -29,11 +29,18 @@ def pick_context_asof(
         "project_name",
         "project_plan",
     )
+    # One candidate per sample and plan: within a plan the choice only
+    # depends on (task_id, task row id), so the plan's best task is fixed
+    # before the join and a sample listed by many tasks does not multiply
+    # its readings by its slots.
+    best_task = F.min(F.struct(F.col("task_id").isNull().alias("_null_id"), "task_id", "task_row_id", "task_state"))
+    per_plan = (
+        slots.groupBy(F.col("token").alias("sample_id"), "plan_row_id")
+        .agg(best_task.alias("_t"))
+        .select("sample_id", "plan_row_id", "_t.task_id", "_t.task_row_id", "_t.task_state")
+    )
     cands = (
-        readings.join(
-            slots.select(F.col("token").alias("sample_id"), "task_row_id", "task_id", "plan_row_id", "task_state"),
-            "sample_id",
-        )
+        readings.join(per_plan, "sample_id")
         .join(p, "plan_row_id")
         .withColumn("_late", (F.col("plan_created") > F.coalesce(F.col("measured_at"), now)).cast("int"))
     )
