@@ -77,16 +77,16 @@ def file_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_latest_reading(spark: SparkSession, root: str) -> DataFrame:
-    return label_report(latest_meter_readings(_report(spark, root).report()))
+    return label_report(latest_meter_readings(_report(spark, root).staged_report()))
 
 
 def report_zero_screened(spark: SparkSession, root: str) -> DataFrame:
-    return label_report(zero_screened(_report(spark, root).report()))
+    return label_report(zero_screened(_report(spark, root).staged_report()))
 
 
 def suppress_zeros(spark: SparkSession, root: str) -> DataFrame:
     """The report with superseded zero meter readings dropped (entry time kept)."""
-    return label_report(_suppress_zeros(_report(spark, root).report()))
+    return label_report(_suppress_zeros(_report(spark, root).staged_report()))
 
 
 def manual_results(spark: SparkSession, root: str) -> DataFrame:

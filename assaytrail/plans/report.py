@@ -366,6 +366,10 @@ class ResultReport:
         """The instrument branch, staged: the report shows it and the file branch screens against it."""
         return self._stage(self.equipment_branch(), "equipment")
 
+    def staged_report(self) -> DataFrame:
+        """The report written once, for jobs that read it several times (screens, dedups)."""
+        return self._stage(self.report(), "report")
+
     def report(self) -> DataFrame:
         """All three sources, UNION ALL, snake_case columns."""
         equipment = self.equipment
