@@ -101,3 +101,23 @@ def numeric_prefix(c: Column | str) -> Column:
     c = _col(c)
     m = F.regexp_extract(c, READING_PREFIX_PATTERN, 1)
     return F.when(m != "", m.try_cast("decimal(38,18)"))
+
+
+def join_any_key(left, right, pairs, left_id: str, right_id: str, how: str = "inner"):
+    """Join on a disjunction of keys (e.g. name or ID) as a union of equi-joins.
+
+    Each (left column, right column) pair is its own equi-join, so no pair of
+    rows is compared outside a key match; a row pair found through several
+    keys appears once.  With how="left", left rows matching no key are kept
+    with NULL right columns.
+    """
+    rcols = [c for c in right.columns if c not in left.columns]
+    parts = [left.join(right, left[lk] == right[rk], "inner").select(left["*"], *[right[c] for c in rcols]) for lk, rk in pairs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.dropDuplicates([left_id, right_id])
+    if how == "left":
+        missed = left.join(out.select(left_id).distinct(), left_id, "left_anti")
+        out = out.unionByName(missed, allowMissingColumns=True)
+    return out

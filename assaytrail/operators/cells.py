@@ -238,3 +238,23 @@ def pair_name_value(values: DataFrame, params: DataFrame, samples: DataFrame) ->
         .agg(F.max("value_string").alias("name"), F.max("value_numeric").alias("result"))
         .where(F.col("result").isNotNull())
     )
+
+
+def classify_fields(cells: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Tag each named cell: LABEL (no field name), METADATA (a row-describing field) or CANDIDATE_RESULT."""
+    f = F.col("field_name")
+    return cells.withColumn(
+        "field_class",
+        F.when(f.isNull(), F.lit("LABEL")).when(f.isin(*cfg.metadata_fields), F.lit("METADATA")).otherwise(F.lit("CANDIDATE_RESULT")),
+    )
+
+
+def canonical_field(c, unit=None) -> F.Column:
+    """One spelling per characteristic: trimmed, lower-cased, runs of spaces, dashes and
+    underscores folded to one underscore; with `unit`, labelled `name [unit]`."""
+    col = F.col(c) if isinstance(c, str) else c
+    name = F.regexp_replace(F.lower(F.trim(col)), r"[\s_\-]+", "_")
+    if unit is None:
+        return name
+    u = F.col(unit) if isinstance(unit, str) else unit
+    return F.when(u.isNull(), name).otherwise(F.concat(name, F.lit(" ["), u, F.lit("]")))
