@@ -5,14 +5,11 @@ sets; `odd` beside them holds a small copy with nulls and repeated rows.
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from assaytrail.session import build_session  # noqa: E402
+from assaytrail.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same files."""
+"""Compare a Spark result with an SQL statement of the expected rows, run by DuckDB over the same files."""
 
 from __future__ import annotations
 

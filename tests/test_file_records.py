@@ -35,13 +35,16 @@ def brute_records(root):
     return out
 
 
+def _normalised(counts):
+    return Counter({tuple(x.normalize() if isinstance(x, Decimal) else x for x in k): v for k, v in counts.items()})
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_parse_file_records(spark, folder):
     root = os.path.join(DATA_DIR, folder)
     got = Counter(tuple(r) for r in jobs.parse_file_records(spark, root).collect())
     want = Counter(brute_records(root))
-    norm = lambda c: Counter({tuple(x.normalize() if isinstance(x, Decimal) else x for x in k): v for k, v in c.items()})
-    assert norm(got) == norm(want)
+    assert _normalised(got) == _normalised(want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
