@@ -75,3 +75,72 @@ def test_extract_file_readings(spark, folder):
         for r in jobs.extract_file_readings(spark, root).collect()
     }
     assert got == want
+
+
+def _texts(root):
+    files = pq.read_table(os.path.join(root, "file_content.parquet"), columns=["id", "name", "file_size", "content"]).to_pylist()
+    return {f["id"]: (f["name"], f["file_size"], f["content"].decode("utf-8", errors="replace")) for f in files}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_read_file_text(spark, folder):
+    root = os.path.join(DATA_DIR, folder)
+    files = pq.read_table(os.path.join(root, "file_content.parquet"), columns=["id", "name", "content"]).to_pylist()
+    want = {f["id"]: (f["name"], len(f["content"]), f["content"].decode("utf-8", errors="replace")) for f in files}
+    got = {r.file_id: (r.name, r.byte_length, r.text) for r in jobs.read_file_text(spark, root).collect()}
+    assert got.keys() == want.keys()
+    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
+    # Invalid byte sequences become replacement characters; valid text is unchanged.
+    for k, (_, _, text) in want.items():
+        if "�" not in text:
+            assert got[k][2] == text
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_locate_files(spark, folder):
+    root = os.path.join(DATA_DIR, folder)
+    texts = _texts(root)
+    meas = pq.read_table(os.path.join(root, "res_measurement.parquet"), columns=["id", "record_name"]).to_pylist()
+    want = set()
+    for m in meas:
+        rn = m["record_name"]
+        if _blank(rn):
+            continue
+        keys = {rn.lower()} | ({rn.rsplit("/", 1)[1].lower()} if "/" in rn else set())
+        for fid, (name, size, _) in texts.items():
+            if name.lower() in keys:
+                want.add((m["id"], rn, fid, name, size))
+    got = {(r.measurement_id, r.record_name, r.file_id, r.file_name, r.file_size) for r in jobs.locate_files(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audit_file_lines(spark, folder):
+    root = os.path.join(DATA_DIR, folder)
+    texts = _texts(root)
+    meas = pq.read_table(os.path.join(root, "res_measurement.parquet"), columns=["id", "record_name"]).to_pylist()
+    rows = pq.read_table(os.path.join(root, "res_measurementsample.parquet"), columns=["id", "measurement_id", "sample_id"]).to_pylist()
+    matched = {}
+    for m in meas:
+        rn = m["record_name"]
+        if _blank(rn):
+            continue
+        base = rn.rsplit("/", 1)[1] if "/" in rn else None
+        matched[m["id"]] = [fid for fid, (name, _, _) in texts.items() if name == rn or (base is not None and name == base)]
+    want = {}
+    for r in {r["id"]: r for r in rows}.values():
+        sid = r["sample_id"]
+        if _blank(sid):
+            continue
+        for fid in matched.get(r["measurement_id"], []):
+            text = texts[fid][2]
+            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+            if any(f.lower() == sid.lower() for ln in lines for f in ln.split(",")):
+                presence = "field"
+            elif sid.lower() in text.lower():
+                presence = "substring"
+            else:
+                presence = "absent"
+            want[(r["id"], fid)] = (sid, presence)
+    got = {(r.row_id, r.file_id): (r.sample_id, r.presence) for r in jobs.audit_file_lines(spark, root).collect()}
+    assert got == want
