@@ -102,11 +102,14 @@ def describe_packets(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
 
 def find_value(values: DataFrame, targets: Sequence, tolerance=0) -> DataFrame:
-    """Every value cell holding a target number within a tolerance, in its first matching slot."""
-    spark = values.sparkSession
-    tg = spark.createDataFrame([(str(x),) for x in targets], "t string").select(
-        F.col("t").cast("decimal(38,18)").alias("target")
-    )
+    """Every value cell holding a target number within a tolerance, in its first matching slot.
+
+    The targets are a short literal list, so each row is paired with them by
+    a generator over a literal array inside the scan's stage: no join and no
+    shuffle, one pass over the values, and only rows with a readable number
+    in some slot are expanded.
+    """
+    tgt = F.array(*[F.lit(str(x)).cast("decimal(38,18)") for x in targets])
     tol = F.lit(str(tolerance)).cast("decimal(38,18)")
     v = values.select(
         F.col("id").alias("value_id"),
@@ -129,9 +132,9 @@ def find_value(values: DataFrame, targets: Sequence, tolerance=0) -> DataFrame:
         .when(near("s_text"), "value_text")
         .when(near("s_string"), "value_string")
     )
-    # The target list is a parameter of the lookup and small by nature.
     return (
-        v.join(F.broadcast(tg), near("s_numeric") | near("s_numeric_text") | near("s_text") | near("s_string"))
+        v.select("*", F.explode(F.array_distinct(tgt)).alias("target"))
+        .where(near("s_numeric") | near("s_numeric_text") | near("s_text") | near("s_string"))
         .select("value_id", "target", slot.alias("slot"), "parent_identity", "item_index", "value_key")
     )
 
