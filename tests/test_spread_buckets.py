@@ -1,0 +1,42 @@
+"""Hot plan ranges are written by several tasks; the stored rows are unchanged."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from assaytrail.sources.sinks import spread_buckets
+
+
+@pytest.fixture
+def no_coalesce(spark):
+    # Tiny test partitions would otherwise be merged back by adaptive execution.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield spark
+    spark.conf.set(key, old)
+
+
+def _tasks_per_bucket(out):
+    rows = out.select("plan_bucket", F.spark_partition_id().alias("p")).collect()
+    tasks = {}
+    for r in rows:
+        tasks.setdefault(r.plan_bucket, set()).add(r.p)
+    return {b: len(p) for b, p in tasks.items()}
+
+
+def test_hot_range_is_spread_and_rows_kept(no_coalesce):
+    spark = no_coalesce
+    df = spark.range(0, 1000).select(
+        F.when(F.col("id") < 900, F.lit(7)).otherwise(F.col("id") % 3).cast("long").alias("plan_bucket"),
+        F.col("id").cast("string").alias("v"),
+    )
+    out = spread_buckets(df, rows_per_task=100)
+    assert _tasks_per_bucket(out)[7] > 1
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_no_hot_range_keeps_one_task_per_range(no_coalesce):
+    spark = no_coalesce
+    df = spark.range(0, 50).select((F.col("id") % 5).alias("plan_bucket"), F.col("id").alias("v"))
+    out = spread_buckets(df, rows_per_task=100)
+    assert set(_tasks_per_bucket(out).values()) == {1}
