@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from assaytrail.config import DEFAULT, ReportConfig
 from assaytrail.functions.columns import list_length
-from assaytrail.operators.cells import PACKET_ROW, group_or_one, named_cells, packet_metadata, select_result
+from assaytrail.operators.cells import PACKET_ROW, packet_metadata, select_result
 from assaytrail.operators.measurements import row_alignment, step_contexts, step_urns
 from assaytrail.operators.resolve import packet_rows, packet_slot_samples, resolve_samples
 from assaytrail.operators.status import (
-    reduce_flags,
     sample_status,
     state_char,
     state_flags,
@@ -26,7 +25,7 @@ from assaytrail.operators.status import (
     status_from_task,
     status_periodic,
 )
-from assaytrail.operators.tasks import explode_list, linked_active_tasks, task_executions, task_slots
+from assaytrail.operators.tasks import explode_list, task_executions, task_slots
 from assaytrail.sources.tables import Tables
 
 

@@ -22,7 +22,6 @@ from assaytrail.operators.asof import pick_context_asof
 from assaytrail.operators.cells import PACKET_ROW, named_cells, packet_metadata, select_result
 from assaytrail.operators.resolve import resolve_samples
 from assaytrail.operators.samples import (
-    attach_master,
     sample_attributes,
     scoped_samples,
     workspace_frame,
