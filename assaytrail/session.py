@@ -26,16 +26,20 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), as the session names it.
 
-    When the session names none, a folder under the session's warehouse
-    location is used and registered as the checkpoint folder.
+    A session in one local process may leave it unset: a folder under its
+    warehouse location then serves. On a cluster that folder could lie on one
+    machine only, so a missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.sparkContext.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    return root
 
 
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
@@ -43,16 +47,16 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "assaytrail", f"{job}-{uuid.uuid4().hex}")
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` once as Parquet under the checkpoint folder and read it back.
 
     Used for intermediate frames that several branches of a job reuse: the
     frame is computed once, later stages read compact columnar files with
     column pruning, the lineage (and the logical plan the optimizer must walk)
     is cut at this point, and a lost executor does not force recomputation
-    from the source tables.
+    from the source tables. `options` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = os.path.join(fresh_work_dir(spark, f"stage-{name}"), "data")
-    df.write.mode("overwrite").parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
