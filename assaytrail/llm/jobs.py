@@ -9,6 +9,7 @@ from assaytrail.llm.language import languages_of_held_out
 from assaytrail.llm.mixing import mix_sources
 from assaytrail.llm.near_search import near_neighbours
 from assaytrail.llm.packing import packed_pieces
+from assaytrail.llm.simhash import simhash_groups
 from assaytrail.llm.token_files import token_file_digest
 from assaytrail.llm.token_ids import read_tokenizer
 
@@ -45,3 +46,8 @@ def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty near neighbours of every twentieth of `embeddings`."""
     return near_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all `documents` and the groups that they form."""
+    return simhash_groups(_documents(spark, folder))
