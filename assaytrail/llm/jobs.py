@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaytrail.llm.exact_search import exact_top_k
 from assaytrail.llm.language import languages_of_held_out
+from assaytrail.llm.language_model import scores_of_held_out
 from assaytrail.llm.mixing import mix_sources
 from assaytrail.llm.near_search import near_neighbours
 from assaytrail.llm.packing import packed_pieces
@@ -51,3 +52,8 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all `documents` and the groups that they form."""
     return simhash_groups(_documents(spark, folder))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all `documents` under a model learnt from six sevenths of them."""
+    return scores_of_held_out(_documents(spark, folder))
