@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaytrail.llm.exact_search import exact_top_k
 from assaytrail.llm.language import languages_of_held_out
 from assaytrail.llm.language_model import scores_of_held_out
+from assaytrail.llm.lines import line_report
 from assaytrail.llm.mixing import mix_sources
 from assaytrail.llm.near_search import near_neighbours
 from assaytrail.llm.packing import packed_pieces
@@ -57,3 +58,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all `documents` under a model learnt from six sevenths of them."""
     return scores_of_held_out(_documents(spark, folder))
+
+
+def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each of the `documents` repeat, nearly or exactly, a line that came before."""
+    return line_report(_documents(spark, folder))
