@@ -11,6 +11,7 @@ from assaytrail.llm.lines import line_report
 from assaytrail.llm.mixing import mix_sources
 from assaytrail.llm.near_search import near_neighbours
 from assaytrail.llm.packing import packed_pieces
+from assaytrail.llm.passages import passage_digest
 from assaytrail.llm.simhash import simhash_groups
 from assaytrail.llm.token_files import token_file_digest
 from assaytrail.llm.token_ids import read_tokenizer
@@ -63,3 +64,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of each of the `documents` repeat, nearly or exactly, a line that came before."""
     return line_report(_documents(spark, folder))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each of the `documents` without passages of 50 words that an earlier one has."""
+    return passage_digest(_documents(spark, folder))

@@ -104,3 +104,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Dat
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """The document with the smallest doc_id of each SimHash group, with the columns of `docs`."""
+    groups = stage_table(simhash_groups(docs, shingle, most_bits), "simhash-groups")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
+    kept = docs.join(first.distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("first")), "left_semi")
+    if first.groupBy("first").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id"])
