@@ -47,7 +47,10 @@ def segments(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndar
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     whole = text[: len(least)] == text[window - 1 :]
     new = whole.copy()
-    new[1:] &= ~whole[:-1] | (least[1:] != least[:-1])
+    new[1:] &= ~whole[:-1] | (least[1:] >> np.uint64(16) != least[:-1] >> np.uint64(16))
+    # A text that repeats itself keeps its anchor for long; its segments still end.
+    at = np.arange(len(new))
+    new |= whole & ((at - np.maximum.accumulate(np.where(new, at, 0))) % (window - ANCHOR + 1) == 0)
     begin = np.flatnonzero(new)
     windows = np.add.reduceat(whole.astype(np.int64), begin) if len(begin) else begin
     runs = run_hashes(words, window)

@@ -1,4 +1,4 @@
-"""Whole texts to token ids with a given tokenizer file, memoised by word.
+"""Whole texts to token ids with a given byte-level BPE tokenizer file, memoised by word.
 
 The tokenizers used here never form a token across a single space that has a
 non-space character on both sides, so a text is encoded as the ids of its
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
-
-import numpy as np
+from functools import cache
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces a worker remembers before it starts afresh (about 220 bytes each).
@@ -35,22 +35,60 @@ class _Loose(Exception):
 class _Pieces(dict):
     """Piece -> its ids as little-endian unsigned 32-bit integers; unknown pieces are encoded on first use."""
 
-    def __init__(self, tokenizer, lead: str):
+    def __init__(self, tokenizer, lead: str, start: _Pieces | None = None):
+        from tokenizers.pre_tokenizers import ByteLevel
+
         super().__init__()
         self.tokenizer, self.lead = tokenizer, lead
+        self.start = self if start is None else start  # pieces after a line break have no leading space
+        self.model, self.normalizer = tokenizer.model, tokenizer.normalizer
+        # What the model gets for a leading space: nothing, if the tokenizer drops white space.
+        before = tokenizer.pre_tokenizer.pre_tokenize_str(lead + "a")[0][0]
+        self.mark = before[: -len("a")]
+        self.encode_marks = cache(self.encode)
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Loose
+        letters = piece.rstrip(",.")
+        out = self.encode_word(letters)
+        if not out:
+            return self.encode_other(piece)
+        if len(letters) < len(piece):  # marks after letters are tokens of their own
+            out += self.encode_marks(piece[len(letters) :])
+        return self.remember(piece, out)
+
+    def remember(self, piece: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        out = self.encode(self.lead + piece)
         if len(piece) <= 64:
-            self[piece] = out
-        return out
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode_word(self, piece: str) -> bytes:
+        """Ids of a piece of letters alone, which no tokenizer splits before its model sees it; else nothing.
+
+        The model alone is several times faster than the whole tokenizer.
+        """
+        if not piece.isalpha():
+            return b""
+        if self.normalizer:
+            piece = piece.lower() if piece.isascii() else self.normalizer.normalize_str(piece)
+            if not piece.isalpha():
+                return b""
+        if not piece.isascii():
+            piece = self.bytes.pre_tokenize_str(piece)[0][0]
+        return array("I", [t.id for t in self.model.tokenize(self.mark + piece)]).tobytes()
+
+    def encode_other(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _Loose
+        before, line_break, after = piece.partition("\n")
+        if line_break and not before[-1].isspace() and not after[0].isspace():
+            return self[before] + self.encode_marks("\n") + self.start[after]
+        return self.remember(piece, self.encode(self.lead + piece))
 
 
 class TextEncoder:
@@ -61,7 +99,8 @@ class TextEncoder:
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        self.first, self.rest = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+        self.first = _Pieces(tokenizer, "")
+        self.rest = _Pieces(tokenizer, " ", self.first)
 
     def __call__(self, text: str | None, end: bytes = b"") -> bytes:
         """Ids of the whole text (NULL: none) as little-endian unsigned 32-bit integers, then `end`."""
@@ -72,7 +111,9 @@ class TextEncoder:
             return self.first[pieces[0]] + b"".join(map(self.rest.__getitem__, pieces[1:])) + end
         except _Loose:
             pieces = _BREAK.split(text)
-            return self.first.encode(pieces[0]) + b"".join(self.rest.encode(" " + p) for p in pieces[1:]) + end
+            # Only the text's own edges can still be white space.
+            last = self.rest.encode(" " + pieces.pop()) if len(pieces) > 1 else b""
+            return self.first.encode(pieces[0]) + b"".join(map(self.rest.__getitem__, pieces[1:])) + last + end
 
     def all(self, texts: Iterable[str | None], end: bytes = b"") -> list[bytes]:
         return [self(t, end) for t in texts]
