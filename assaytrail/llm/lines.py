@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaytrail.llm.components import connected_components
@@ -28,6 +28,7 @@ SHINGLE, BANDS, ROWS = 8, 10, 4
 _BINS = BANDS * ROWS
 _SLICE = 2_000_000
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_REMOVED = "lines: removed"
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -220,20 +221,21 @@ def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per document: doc_id, n_lines (with blank ones; NULL text: 0), removed (line numbers from 0)."""
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit("\n")) + 1)
     counted = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), lines.alias("n_lines"))
-    return _join_removed(counted, repeated_lines(docs, similarity)).select("doc_id", "n_lines", "removed")
+    joined = _join_removed(counted, F.col("text_hash"), repeated_lines(docs, similarity))
+    removed = F.coalesce(_REMOVED, F.array().cast("array<int>"))
+    return joined.select("doc_id", "n_lines", removed.alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """`docs` with the repeated lines cut out of column text; all rows and columns stay."""
-    gone = repeated_lines(docs, similarity)
-    joined = _join_removed(docs.withColumn("text_hash", F.xxhash64("text")), gone)
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
-    text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    joined = _join_removed(docs, F.xxhash64("text"), repeated_lines(docs, similarity))
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(_REMOVED, i))
+    text = F.when(F.size(_REMOVED) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(*(f"`{c}`" for c in docs.columns))
 
 
-def _join_removed(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
-    same = (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-    none = F.array().cast("array<int>")
-    return rows.join(gone, same, "left").withColumn("removed", F.coalesce("_removed", none))
+def _join_removed(rows: DataFrame, text_hash: Column, gone: DataFrame) -> DataFrame:
+    """`rows` with the removed line numbers of each (none: NULL) under a name of their own."""
+    gone = gone.toDF("lines: doc_id", "lines: text_hash", _REMOVED)
+    same = (text_hash == F.col("lines: text_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("lines: doc_id"))
+    return rows.join(gone, same, "left")

@@ -127,7 +127,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
 def take_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The mix itself: rows of `docs`, left out or repeated as `mix_sources` says, with the columns of `docs`."""
     copies = mix_sources(docs, share, most, seed).where("copies > 0").select("doc_id", "text_hash", "copies").distinct()
-    rows = docs.withColumn("text_hash", F.xxhash64("text", "source")).alias("d")
-    same = F.expr("d.text_hash = c.text_hash and cast(d.doc_id as bigint) <=> c.doc_id")
-    taken = rows.join(copies.alias("c"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select(*(F.col(f"d.`{c}`") for c in docs.columns))
+    same = F.expr("xxhash64(d.text, d.source) = c.text_hash and cast(d.doc_id as bigint) <=> c.doc_id")
+    each = F.explode(F.sequence(F.lit(1), F.col("c.copies").cast("int")))
+    taken = docs.alias("d").join(copies.alias("c"), same).select("d.*", each)
+    return taken.toDF(*docs.columns, "copy number of the row").drop("copy number of the row")
