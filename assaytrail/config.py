@@ -13,8 +13,8 @@ class ReportConfig:
     batch_prefix: str = "OV_BATCH"
     # Value of the soft-delete flag.
     deleted_flag: str = "Y"
-    # Workspace of reportable samples; None picks the workspace holding most samples.
-    workspace_id: str | None = None
+    # Workspace of reportable samples.
+    workspace_id: str = "73840F1B83DA70EA34D29339C8C018E6"
     # Business ID of the placeholder master sample whose children are not reported.
     planned_master: str = "planned"
     # Manual parameter display name that carries the sample itself, not a result.
@@ -39,9 +39,6 @@ class ReportConfig:
     measurement_type: str = "Data Packet"
     # Context URN prefix of a measurement row that names an execution step.
     context_prefix: str = "urn:pexelement:"
-    # Optional caps kept from the original platform; None means no cap.
-    max_items: int | None = None
-    max_file_bytes: int | None = None
     # Refresh: rows updated at or after mark minus this many minutes count as changed.
     lookback_minutes: int = 10
     # Refresh de-duplication key (report column names).

@@ -67,8 +67,16 @@ def embedded_uuids(c: Column | str) -> Column:
 
 
 def decimal_text(c: Column | str) -> Column:
-    """Shortest plain decimal text: no exponent, no trailing fractional zeros."""
-    s = _col(c).cast("string")
+    """Shortest plain decimal text: no exponent, no trailing fractional zeros.
+
+    Sessions without ANSI mode print numbers below 0.000001 with an exponent;
+    their digits are then written out from the number's last places.
+    """
+    c = _col(c)
+    places = F.lpad((F.abs(c.cast("decimal(38,18)")) * F.lit(10**18).cast("decimal(19,0)")).cast("decimal(18,0)").cast("string"), 18, "0")
+    tiny = F.concat(F.when(c < 0, F.lit("-0.")).otherwise(F.lit("0.")), places)
+    s = c.cast("string")
+    s = F.when(s.contains("E"), tiny).otherwise(s)
     return F.when(
         s.contains("."),
         F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", ""),

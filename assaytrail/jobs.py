@@ -27,12 +27,15 @@ from assaytrail.operators.asof import pick_context_asof as _pick_context_asof
 from assaytrail.operators.resolve import packet_rows, packet_slot_samples as _packet_slot_samples
 from assaytrail.operators.resolve import resolve_samples as _resolve_samples
 from assaytrail.plans import diagnostics as D
+from assaytrail.plans import readings as RD
 from assaytrail.plans import refresh as R
+from assaytrail.plans import specifications as SP
 from assaytrail.plans.packet_first import PacketFirstReport
 from assaytrail.plans.report import (
     ResultReport,
     label_report,
     latest_meter_readings,
+    report_slice,
     zero_screened,
 )
 from assaytrail.plans.report import suppress_zeros as _suppress_zeros
@@ -51,7 +54,8 @@ FIND_TARGETS = (Decimal("12.5"), Decimal("0"))
 TRACE_TERMS = ("moisture",)
 FIELD_LOOKUP = ("meter_number", "2")
 COHORTS = (("S0000000001", "good"), ("S0000000002", "good"), ("S0000000003", "failing"), ("S0000000004", "failing"))
-SPEC_TEST = "Moisture"
+SPEC_TEST, SPEC_PARAMETER = "Moisture check", "MOISTURE"
+OUTDATED_SINCE = dt.datetime(2025, 1, 1)
 SLICE_CHARACTERISTICS = ("Moisture", "ov_meter_reading")
 PREVIEW_ROWS = 20
 
@@ -90,7 +94,10 @@ def suppress_zeros(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manual_results(spark: SparkSession, root: str) -> DataFrame:
-    r = _report(spark, root)
+    return _manual_results(_report(spark, root))
+
+
+def _manual_results(r: ResultReport) -> DataFrame:
     rows = r.manual_rows().join(r.scoped.select(F.col("id").alias("sample_row_id")), "sample_row_id", "left_semi")
     plans = r.t.req_runset.select(F.col("id").alias("plan_row_id"), "runset_id")
     return rows.join(plans, "plan_row_id", "left").select(
@@ -112,33 +119,55 @@ def report_packet_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spec_report(spark: SparkSession, root: str) -> DataFrame:
-    """Manual results of one test with owner and its specification columns.
+    """Moisture values of the moisture checks with the specification limits that apply to them."""
+    return SP.spec_report(load_tables(spark, root), SPEC_TEST, SPEC_PARAMETER)
+
+
+def spec_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Judge all hand-entered numbers, write the failures with their limits, and return the summary."""
+    judged = SP.judged_values(load_tables(spark, root))
+    judged.where(F.col("verdict").isin("low", "high")).write.parquet(f"{fresh_work_dir(spark, 'conformance')}/failures")
+    return SP.conformance(judged)
+
+
+def missing_entries(spark: SparkSession, root: str) -> DataFrame:
+    return SP.missing_entries(load_tables(spark, root), DEFAULT)
+
+
+def instrument_measurements(spark: SparkSession, root: str) -> DataFrame:
+    return RD.instrument_measurements(load_tables(spark, root), DEFAULT)
+
 
-    The source tables carry no specification limits, activities or
-    locations, so those columns are NULL until such tables are supplied.
+def reading_trend(spark: SparkSession, root: str) -> DataFrame:
+    return RD.reading_trend(load_tables(spark, root), DEFAULT)
+
+
+def reconcile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Compare a stored, outdated report of manual results with a fresh one, and list the plans to recompute.
+
+    The outdated report lacks the values entered since the mark and counts open
+    and cancelled tasks as completed.
     """
-    rep = _report(spark, root).manual_branch().where(F.col("characteristic") == SPEC_TEST)
-    return rep.select(
-        "sample_id",
-        "sample_name",
-        "owner",
-        "task_plan_id",
-        "characteristic",
-        "result",
-        "formatted_result",
-        "result_entered",
-        "uom",
-        F.lit(None).cast("decimal(38,18)").alias("target"),
-        F.lit(None).cast("decimal(38,18)").alias("lower_limit"),
-        F.lit(None).cast("decimal(38,18)").alias("upper_limit"),
-        F.lit(None).cast("string").alias("activity"),
-        F.lit(None).cast("string").alias("location"),
+    work, t = fresh_work_dir(spark, "reconcile"), load_tables(spark, root)
+    old = t.override(
+        cor_parameter_value=t.cor_parameter_value.where(F.col("last_updated") <= R.as_ts(OUTDATED_SINCE)),
+        req_task=t.req_task.withColumn(
+            "life_cycle_state",
+            F.when(F.col("life_cycle_state").isin("in progress", "cancelled"), "completed").otherwise(F.col("life_cycle_state")),
+        ),
     )
+    outdated = _manual_results(ResultReport(old, DEFAULT))
+    outdated.write.parquet(f"{work}/stored")
+    stored = spark.read.schema(outdated.schema).parquet(f"{work}/stored")
+    plans = RD.reconcile(stored, _manual_results(ResultReport(t, DEFAULT)))
+    plans.write.parquet(f"{work}/compared")
+    plans = spark.read.schema(plans.schema).parquet(f"{work}/compared")
+    plans.where(~F.col("in_step")).select("runset_id").write.parquet(f"{work}/to_refresh")
+    return plans
 
 
 def slice_report(spark: SparkSession, root: str) -> DataFrame:
-    rep = _report(spark, root).report()
-    return label_report(rep.where(F.col("characteristic").isin(*SLICE_CHARACTERISTICS)))
+    return label_report(report_slice(_report(spark, root).report(), characteristics=SLICE_CHARACTERISTICS))
 
 
 def preview_report(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +186,7 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_report(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "backfill")
-    return SK.backfill(_report(spark, root).report(), f"{work}/report", DEFAULT.refresh_key, DEFAULT.backfill_step)
+    return SK.backfill(_report(spark, root).report(), f"{work}/report", DEFAULT.backfill_step)
 
 
 def compact_report(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +208,7 @@ def changed_plans(spark: SparkSession, root: str) -> DataFrame:
 def _stored_report(spark: SparkSession, root: str, job: str):
     work = fresh_work_dir(spark, job)
     t = load_tables(spark, root)
-    SK.backfill(ResultReport(t, DEFAULT).report(), f"{work}/report", DEFAULT.refresh_key, DEFAULT.backfill_step)
+    SK.backfill(ResultReport(t, DEFAULT).report(), f"{work}/report", DEFAULT.backfill_step)
     return work, t
 
 
@@ -196,7 +225,7 @@ def advance_mark(spark: SparkSession, root: str) -> DataFrame:
     work, t = _stored_report(spark, root, "mark")
     R.advance_mark(spark, f"{work}/state", DEFAULT_MARK)
     R.refresh_report(spark, t, f"{work}/report", f"{work}/state", f"{work}/run", DEFAULT_RUN_START, DEFAULT)
-    return spark.read.schema(R.STATE_SCHEMA).parquet(f"{work}/state")
+    return SK.latest_version(spark, f"{work}/state", R.STATE)[1]
 
 
 def replace_plan_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +233,7 @@ def replace_plan_rows(spark: SparkSession, root: str) -> DataFrame:
     work, t = _stored_report(spark, root, "replace")
     changed = R.changed_plans(t, DEFAULT_MARK, DEFAULT).select(F.col("runset_id").alias("task_plan_id"))
     fresh = R.fresh_rows(t, changed.select(F.col("task_plan_id").alias("runset_id")), DEFAULT)
-    SK.replace_by_key(spark, f"{work}/report", fresh, changed, f"{work}/staging", DEFAULT.backfill_step)
+    SK.replace_by_key(spark, f"{work}/report", fresh, changed, DEFAULT.backfill_step)
     return SK.read_report(spark, f"{work}/report")
 
 
@@ -234,14 +263,12 @@ def stream_plan_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_values(spark: SparkSession, root: str) -> DataFrame:
-    """Write value rows apart by usability (quarantined or usable) and return the quarantined."""
+    """Write whole value rows apart by usability, and return what is quarantined and why."""
     work = fresh_work_dir(spark, "quarantine")
-    t = load_tables(spark, root)
-    flagged = D.orphan_values(t).dropDuplicates(["value_id"])
-    out = flagged.withColumn("usable", F.col("reason").isNull())
-    out.write.mode("overwrite").partitionBy("usable").parquet(f"{work}/values")
-    q = spark.read.parquet(f"{work}/values").where(~F.col("usable"))
-    return q.select("value_id", "parent_identity", "value_key", "reason")
+    flagged = D.orphan_values(load_tables(spark, root)).withColumn("usable", F.col("reason").isNull())
+    flagged.write.partitionBy("usable").parquet(f"{work}/values")
+    q = spark.read.schema(flagged.schema).parquet(f"{work}/values").where(~F.col("usable"))
+    return q.select(F.col("id").alias("value_id"), "parent_identity", "value_key", "reason")
 
 
 # Tasks, slots and status ---------------------------------------------------------
@@ -257,7 +284,7 @@ def task_executions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_list(spark: SparkSession, root: str) -> DataFrame:
-    return TK.explode_list(load_tables(spark, root).req_task, DEFAULT.max_items)
+    return TK.explode_list(load_tables(spark, root).req_task)
 
 
 def task_slots(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +507,7 @@ def match_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_file_text(spark: SparkSession, root: str) -> DataFrame:
-    return FL.read_file_text(load_tables(spark, root).file_content, DEFAULT.max_file_bytes)
+    return FL.read_file_text(load_tables(spark, root).file_content, None)
 
 
 def parse_file_records(spark: SparkSession, root: str) -> DataFrame:
@@ -550,10 +577,10 @@ def check_expectations(spark: SparkSession, root: str) -> DataFrame:
     slots = r.slots.select("execution_id", "global_index", F.col("token").alias("sample_id"))
     steps = t.pex_proc_elem_exec.select(F.col("id").alias("step_id"), F.col("parent_id").alias("execution_id"))
     pr = packet_rows(t.cor_parameter_value, t.pex_proc_elem_exec_param).join(steps, "step_id")
-    expected = pr.join(slots.withColumnRenamed("global_index", "item_index"), ["execution_id", "item_index"]).select("sample_id", "item_index").distinct()
+    slots = slots.withColumnRenamed("global_index", "item_index")
+    place = ["execution_id", "sample_id", "item_index"]
+    expected = pr.join(slots, ["execution_id", "item_index"]).select(*place).distinct()
     sel = C.select_result(t.cor_parameter_value, t.pex_proc_elem_exec_param, DEFAULT).join(steps, "step_id")
-    actual = sel.join(slots.withColumnRenamed("global_index", "item_index"), ["execution_id", "item_index"]).select(
-        "sample_id", "item_index", F.col("value_numeric").cast("string").alias("result")
-    )
+    actual = sel.join(slots, ["execution_id", "item_index"]).groupBy(*place).agg(F.max("value_numeric").alias("result"))
     return D.check_expectations(actual, expected)
 

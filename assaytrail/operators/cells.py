@@ -22,9 +22,18 @@ def group_or_one() -> F.Column:
     """group_index with NULL read as 1."""
     return F.coalesce(F.col("group_index"), F.lit(1)).cast("int")
 
+
 PACKET_ROW = ["step_id", "item_index", "group_index"]
 
 
+def join_packet_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two frames on the packet row; rows without a position match each other."""
+    right = right.withColumnsRenamed({c: f"_{c}" for c in PACKET_ROW})
+    same = F.col("step_id") == F.col("_step_id")
+    same = same & F.col("item_index").eqNullSafe(F.col("_item_index")) & (F.col("group_index") == F.col("_group_index"))
+    return left.join(right, same, how).drop(*[f"_{c}" for c in PACKET_ROW])
+
+
 def distinct_values(values: DataFrame) -> DataFrame:
     """Value rows with exact repeats removed (rows equal in id are copies)."""
     return values.dropDuplicates(["id"])
@@ -218,25 +227,29 @@ def rows_with_field(values: DataFrame, params: DataFrame, field: str, value: str
     """Every cell of the packet rows in which one named field has the given text."""
     cells = named_cells(values, params).withColumn("cell_text", cell_text())
     hits = cells.where((F.col("field_name") == field.strip().lower()) & (F.col("cell_text") == value)).select(*PACKET_ROW).distinct()
-    return cells.join(hits, PACKET_ROW, "left_semi").select(*PACKET_ROW, "param_id", "field_name", "cell_text")
+    return join_packet_rows(cells, hits, "left_semi").select(*PACKET_ROW, "param_id", "field_name", "cell_text")
 
 
 def pair_name_value(values: DataFrame, params: DataFrame, samples: DataFrame) -> DataFrame:
     """Early instrument logic: per step parameter and named sample, greatest string and number.
 
-    The sample is the one whose name a packet row's cells spell; groups with
-    no number are dropped.
+    The sample is the one whose name a packet row's cells spell. The greatest
+    string of a parameter, over its values and the cells holding its field name,
+    serves as the name; groups with no number are dropped.
     """
     cells = collapse_cells(values, params).join(
         params.select(F.col("id").alias("param_id"), F.col("parent_id").alias("step_id")), "param_id"
     )
+    strings = values.groupBy(F.col("parent_identity").alias("param_id")).agg(F.max("value_string").alias("name"))
     names = samples.select(F.col("name").alias("value_string"), "sample_id").distinct()
     row_sample = cells.join(names, "value_string").select("step_id", "item_index", "group_index", "sample_id").distinct()
     return (
         cells.join(row_sample, PACKET_ROW)
         .groupBy("param_id", "sample_id")
-        .agg(F.max("value_string").alias("name"), F.max("value_numeric").alias("result"))
+        .agg(F.max("value_numeric").alias("result"))
         .where(F.col("result").isNotNull())
+        .join(strings, "param_id")
+        .select("param_id", "sample_id", "name", "result")
     )
 
 

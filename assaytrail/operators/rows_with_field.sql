@@ -28,4 +28,4 @@ WITH v AS (
     SELECT DISTINCT step_id, item_index, group_index FROM named WHERE field_name = 'meter_number' AND cell_text = '2'
 )
 SELECT n.step_id, n.item_index, n.group_index, n.param_id, n.field_name, n.cell_text
-FROM named n JOIN hits h ON h.step_id = n.step_id AND h.item_index = n.item_index AND h.group_index = n.group_index
+FROM named n JOIN hits h ON h.step_id = n.step_id AND h.item_index IS NOT DISTINCT FROM n.item_index AND h.group_index = n.group_index

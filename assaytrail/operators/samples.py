@@ -20,29 +20,12 @@ def attach_master(samples: DataFrame) -> DataFrame:
     ).select("id", "sample_id", "master_row_id", "master_sample_id")
 
 
-def main_workspace(samples: DataFrame) -> DataFrame:
-    """One-row frame: the workspace holding most samples (ties to the lowest id)."""
-    counts = samples.where(F.col("workspace_id").isNotNull()).groupBy("workspace_id").count()
-    return counts.orderBy(F.col("count").desc(), F.col("workspace_id").asc()).limit(1).select("workspace_id")
-
-
-def workspace_frame(spark: SparkSession, samples: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    if cfg.workspace_id is not None:
-        schema = StructType([StructField("workspace_id", StringType())])
-        return spark.createDataFrame([(cfg.workspace_id,)], schema)
-    return main_workspace(samples)
-
-
-def scoped_samples(samples: DataFrame, workspace: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Samples of the workspace whose master, if any, is not the planned placeholder.
-
-    `workspace` is a one-row frame, so the restriction is a broadcast semi-join.
-    """
-    with_master = attach_master(samples)
+def scoped_samples(samples: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Samples of the reported workspace whose master, if any, is not the planned placeholder."""
     return (
-        samples.select("id", "workspace_id")
-        .join(F.broadcast(workspace), "workspace_id", "left_semi")
-        .join(with_master, "id")
+        samples.where(F.col("workspace_id") == cfg.workspace_id)
+        .select("id")
+        .join(attach_master(samples), "id")
         .where(~F.col("master_sample_id").eqNullSafe(cfg.planned_master))
         .select("id", "sample_id", "master_sample_id")
     )

@@ -1,8 +1,7 @@
--- Samples of the workspace holding most samples whose master, if found, is
+-- Samples of the reported workspace whose master, if found, is
 -- not the planned placeholder.
 WITH ws AS (
-    SELECT workspace_id FROM sam_sample WHERE workspace_id IS NOT NULL
-    GROUP BY workspace_id ORDER BY count(*) DESC, workspace_id LIMIT 1
+    SELECT '73840F1B83DA70EA34D29339C8C018E6' AS workspace_id
 )
 SELECT s.id, s.sample_id, m.sample_id AS master_sample_id
 FROM sam_sample s LEFT JOIN sam_sample m ON m.id = s.master_sample_id

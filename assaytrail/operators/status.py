@@ -66,8 +66,10 @@ def state_flags(
         "item_index",
         F.coalesce("value_text", "value_string", "value_numeric_text", decimal_text("value_numeric")).alias("text"),
     )
+    named = samples.select(F.col("name").alias("text"), "sample_id")
+    # Few cells spell a sample's name; the others stop here, before any join with steps.
     per_text = (
-        cells.where(F.col("text").isNotNull())
+        cells.join(named.select("text").distinct(), "text", "left_semi")
         .distinct()
         .join(step_params, "parent_identity")
         .join(live_steps, "step_id")
@@ -78,7 +80,6 @@ def state_flags(
             F.bool_or(F.coalesce(F.col("ch") == "D", F.lit(False))).alias("any_d"),
         )
     )
-    named = samples.select(F.col("name").alias("text"), "sample_id")
     return (
         per_text.join(named, "text")
         .groupBy("execution_id", "sample_id")
@@ -150,15 +151,15 @@ def status_by_list_position(
 def status_by_sorted_id(
     tasks: DataFrame, steps: DataFrame, samples: DataFrame, cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
-    """Rival rule: the position is the sample's rank by ID within the execution, ignoring case."""
+    """Rival rule: the position is the sample's rank by ID, as stored, within the execution; state case is ignored."""
     slots = _known_slots(tasks, steps, samples, cfg)
     per_exec = slots.select("execution_id", F.col("token").alias("sample_id")).distinct()
-    w = Window.partitionBy("execution_id").orderBy(F.lower("sample_id"), "sample_id")
+    w = Window.partitionBy("execution_id").orderBy("sample_id")
     ranked = per_exec.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
     return (
         ranked.join(_exec_steps(steps), "execution_id")
         .groupBy("execution_id", "sample_id", "position")
-        .agg(reduce_flags(state_char(F.col("item_states"), F.col("position"))).alias("status"))
+        .agg(reduce_flags(F.upper(state_char(F.col("item_states"), F.col("position")))).alias("status"))
     )
 
 

@@ -48,15 +48,13 @@ def task_executions(tasks: DataFrame, steps: DataFrame) -> DataFrame:
     return links.join(execs, "uuid").select("task_row_id", "task_id", "execution_id")
 
 
-def explode_list(tasks: DataFrame, max_items: int | None = None) -> DataFrame:
+def explode_list(tasks: DataFrame) -> DataFrame:
     """One row per non-empty token of each task's list, with position and list length."""
     out = tasks.where(F.col("sample_list").isNotNull()).select(
         F.col("id").alias("task_row_id"),
         F.posexplode(list_tokens("sample_list")).alias("item_index", "token"),
         list_length("sample_list").alias("list_length"),
     )
-    if max_items is not None:
-        out = out.where(F.col("item_index") < max_items)
     return out.select("task_row_id", F.col("item_index").cast("int"), "token", "list_length")
 
 
@@ -106,8 +104,6 @@ def task_slots(
         "list_length",
         F.posexplode(list_tokens("sample_list")).alias("item_index", "token"),
     )
-    if cfg.max_items is not None:
-        slots = slots.where(F.col("item_index") < cfg.max_items)
     slots = slots.withColumn("item_index", F.col("item_index").cast("int")).withColumn(
         "global_index", (F.col("offset") + F.col("item_index")).cast("int")
     )

@@ -7,6 +7,7 @@ They explain missing or misattributed results.  All run over whole tables;
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from assaytrail.operators.status import (
     sample_status,
     state_char,
     state_flags,
+    status_acceptance_step,
     status_by_list_position,
+    status_by_row_index,
     status_by_sorted_id,
     status_from_task,
     status_periodic,
@@ -48,7 +51,7 @@ def manual_values(params: DataFrame, values: DataFrame, cfg: ReportConfig = DEFA
 def manual_sample_values(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Each manual value with the sample at its position in its own task's list (any task state)."""
     mv = manual_values(t.cor_parameter, t.cor_parameter_value, cfg)
-    tokens = explode_list(t.req_task, cfg.max_items)
+    tokens = explode_list(t.req_task)
     s = t.sam_sample.select(F.col("sample_id").alias("token"), F.col("id").alias("sample_row_id"), "sample_id")
     return (
         mv.select("value_id", "task_row_id", "item_index")
@@ -103,51 +106,38 @@ def describe_packets(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
 def find_value(values: DataFrame, targets: Sequence, tolerance=0) -> DataFrame:
     """Every value cell holding a target number within a tolerance, in its first matching slot.
 
-    The targets are a short literal list, so each row is paired with them by
-    a generator over a literal array inside the scan's stage: no join and no
-    shuffle, one pass over the values, and only rows with a readable number
-    in some slot are expanded.
+    The targets are a short literal list, so each row is compared with their
+    bounds inside the scan's stage; only the few rows that match are then
+    shuffled, to drop repeats.
     """
-    tgt = F.array(*[F.lit(str(x)).cast("decimal(38,18)") for x in targets])
-    tol = F.lit(str(tolerance)).cast("decimal(38,18)")
+    bounds = [(Decimal(str(x)), Decimal(str(x)) - Decimal(str(tolerance)), Decimal(str(x)) + Decimal(str(tolerance))) for x in dict.fromkeys(targets)]
+    names = ("target", "low", "high")
+    listed = F.array(*[F.struct(*[F.lit(str(v)).cast("decimal(38,18)").alias(n) for n, v in zip(names, b)]) for b in bounds])
+    slots = ("value_numeric", "value_numeric_text", "value_text", "value_string")
+    number = {s: F.col(s) if s == "value_numeric" else F.trim(s).try_cast("decimal(38,18)") for s in slots}
     v = values.select(
-        F.col("id").alias("value_id"),
-        "parent_identity",
-        "item_index",
-        "value_key",
-        F.col("value_numeric").alias("s_numeric"),
-        F.trim("value_numeric_text").try_cast("decimal(38,18)").alias("s_numeric_text"),
-        F.trim("value_text").try_cast("decimal(38,18)").alias("s_text"),
-        F.trim("value_string").try_cast("decimal(38,18)").alias("s_string"),
-    ).dropDuplicates(["value_id"])
-    v = v.where(F.coalesce("s_numeric", "s_numeric_text", "s_text", "s_string").isNotNull())
-
-    def near(c):
-        return F.coalesce(F.abs(F.col(c) - F.col("target")) <= tol, F.lit(False))
-
-    slot = (
-        F.when(near("s_numeric"), "value_numeric")
-        .when(near("s_numeric_text"), "value_numeric_text")
-        .when(near("s_text"), "value_text")
-        .when(near("s_string"), "value_string")
-    )
-    return (
-        v.select("*", F.explode(F.array_distinct(tgt)).alias("target"))
-        .where(near("s_numeric") | near("s_numeric_text") | near("s_text") | near("s_string"))
-        .select("value_id", "target", slot.alias("slot"), "parent_identity", "item_index", "value_key")
+        F.col("id").alias("value_id"), "parent_identity", "item_index", "value_key", *[n.alias(s) for s, n in number.items()]
     )
+    v = v.where(F.coalesce(*slots).isNotNull()).select("*", F.inline(listed))
+
+    def near(slot):
+        return F.coalesce(F.col(slot).between(F.col("low"), F.col("high")), F.lit(False))
+
+    slot = F.coalesce(*[F.when(near(s), F.lit(s)) for s in slots]).alias("slot")
+    found = v.select("value_id", "target", slot, "parent_identity", "item_index", "value_key")
+    return found.where(F.col("slot").isNotNull()).dropDuplicates(["value_id", "target"])
 
 
 def orphan_values(t: Tables) -> DataFrame:
-    """Value rows with no parent parameter, or an unpositioned value; other rows are absent."""
+    """Every value row, once per id, with the reason why it is unusable: no_parent, no_position or NULL."""
     task_params = t.cor_parameter.select(F.col("id").alias("parent_identity"), F.lit(True).alias("_tp"))
     step_params = t.pex_proc_elem_exec_param.select(F.col("id").alias("parent_identity"), F.lit(True).alias("_sp"))
-    v = t.cor_parameter_value.select(F.col("id").alias("value_id"), "parent_identity", "value_key", "item_index")
-    j = v.join(task_params, "parent_identity", "left").join(step_params, "parent_identity", "left")
+    values = t.cor_parameter_value.dropDuplicates(["id"])
+    j = values.join(task_params, "parent_identity", "left").join(step_params, "parent_identity", "left")
     reason = F.when(F.col("_tp").isNull() & F.col("_sp").isNull(), F.lit("no_parent")).when(
         (F.col("value_key") == "A") & F.col("item_index").isNull(), F.lit("no_position")
     )
-    return j.select("value_id", "parent_identity", "value_key", reason.alias("reason"))
+    return j.select(*values.columns, reason.alias("reason"))
 
 
 def plan_task_listing(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -226,7 +216,7 @@ def trace_parameters(t: Tables, terms: Sequence[str], cfg: ReportConfig = DEFAUL
         .dropDuplicates(["value_id"])
     )
     tasks = t.req_task.select(F.col("id").alias("task_row_id"), "task_id")
-    tokens = explode_list(t.req_task, cfg.max_items).select("task_row_id", "item_index", "token")
+    tokens = explode_list(t.req_task).select("task_row_id", "item_index", "token")
     s = t.sam_sample.select(F.col("sample_id").alias("token"), "sample_id")
     return (
         v.join(p, "parent_identity")
@@ -394,6 +384,12 @@ def explain_status(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
     from_task = status_from_task(t.req_task, t.sam_sample, cfg).select(
         "task_row_id", "item_index", F.col("status").alias("status_from_task")
     )
+    acceptance = status_acceptance_step(t.req_task, t.pex_proc_elem_exec, t.sam_sample, cfg).select(
+        "execution_id", F.col("sample_id").alias("token"), F.col("status").alias("status_acceptance_step")
+    )
+    by_row = status_by_row_index(t.res_measurementsample, t.pex_proc_elem_exec, t.sam_sample, cfg).select(
+        "execution_id", F.col("sample_id").alias("token"), F.col("status").alias("status_row_index")
+    )
     known = t.sam_sample.select(F.col("sample_id").alias("token")).distinct()
     return (
         slots.join(known, "token", "left_semi")
@@ -418,53 +414,53 @@ def explain_status(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
         .join(by_id, ["execution_id", "token"], "left")
         .join(periodic, ["execution_id", "task_row_id", "token"], "left")
         .join(from_task, ["task_row_id", "item_index"], "left")
+        .join(acceptance, ["execution_id", "token"], "left")
+        .join(by_row, ["execution_id", "token"], "left")
         .drop("token")
     )
 
 
 def entity_history(t: Tables) -> DataFrame:
-    """Time-ordered history per sample: sample updates and state-string updates of its steps.
+    """Dated events per sample, numbered in time order: its own state, and its character in each step's states.
 
-    The tables hold the latest revision of each row, so each row contributes
-    one dated event: the sample's own lifecycle state, and the state
-    character of every step of the executions listing the sample.
+    The tables hold the latest revision of each row, so each row contributes one
+    event. A sample's character stands at its global position in the execution.
     """
-    s = t.sam_sample.select(
+    own = t.sam_sample.select(
         "sample_id",
         F.col("last_updated").alias("event_time"),
         F.lit("sample").alias("event_type"),
         F.col("life_cycle_state").alias("state"),
         F.lit(None).cast("string").alias("step_id"),
     )
-    slots = explode_list(t.req_task).join(
-        task_executions(t.req_task, t.pex_proc_elem_exec).select("task_row_id", "execution_id"), "task_row_id"
-    )
-    steps = t.pex_proc_elem_exec.select(
+    slots = task_slots(t.req_task, t.pex_proc_elem_exec).select("execution_id", "global_index", F.col("token").alias("sample_id"))
+    steps = t.pex_proc_elem_exec.where("item_states is not null").select(
         F.col("id").alias("step_id"), F.col("parent_id").alias("execution_id"), "item_states", "last_updated"
     )
-    st = (
-        slots.join(steps, "execution_id")
-        .join(t.sam_sample.select(F.col("sample_id").alias("token"), "sample_id"), "token")
+    step_events = (
+        slots.join(t.sam_sample.select("sample_id").distinct(), "sample_id", "left_semi")
+        .join(steps, "execution_id")
         .select(
             "sample_id",
             F.col("last_updated").alias("event_time"),
             F.lit("step_state").alias("event_type"),
-            F.col("item_states").alias("state"),
+            state_char(F.col("item_states"), F.col("global_index")).alias("state"),
             "step_id",
         )
         .distinct()
     )
-    return s.unionByName(st)
+    order = Window.partitionBy("sample_id").orderBy("event_time", "event_type", "step_id", "state")
+    return own.unionByName(step_events).withColumn("event", F.row_number().over(order))
 
 
 def check_expectations(actual: DataFrame, expected: DataFrame, expected_count: int | None = None) -> DataFrame:
-    """One pass/fail row per check: the result count, and a value for every expected (sample, position).
+    """One pass/fail row per check: the result count, and a value for every expected sample and position.
 
-    `actual` and `expected` both have sample_id and item_index; `actual` also
-    has result.  Without `expected_count`, the count must equal the number of
+    `actual` and `expected` both have execution_id, sample_id and item_index, once
+    each; `actual` also has result.  Without `expected_count`, the count must equal the number of
     expected rows.
     """
-    keys = ["sample_id", "item_index"]
+    keys = ["execution_id", "sample_id", "item_index"]
     have = actual.where(F.col("result").isNotNull()).select(*keys).distinct()
     missing = expected.select(*keys).join(have, keys, "left_anti").agg(F.count(F.lit(1)).alias("n"))
     counts = (

@@ -44,8 +44,7 @@ WITH active AS (
     FROM cor_parameter_value v JOIN params p ON p.id = v.parent_identity
     WHERE v.value_key = 'A' AND v.value_string IS NOT NULL AND NOT regexp_matches(v.value_string, '^\s*$')
 ), ws AS (
-    SELECT workspace_id FROM sam_sample WHERE workspace_id IS NOT NULL
-    GROUP BY workspace_id ORDER BY count(*) DESC, workspace_id LIMIT 1
+    SELECT '73840F1B83DA70EA34D29339C8C018E6' AS workspace_id
 ), scoped AS (
     SELECT s.id, s.sample_id FROM sam_sample s LEFT JOIN sam_sample m ON m.id = s.master_sample_id
     WHERE s.workspace_id = (SELECT workspace_id FROM ws) AND (m.sample_id IS NULL OR m.sample_id <> 'planned')

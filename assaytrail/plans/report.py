@@ -19,13 +19,9 @@ from pyspark.sql import functions as F
 from assaytrail.config import DEFAULT, ReportConfig
 from assaytrail.functions.columns import decimal_text, fixed_scale_text
 from assaytrail.operators.asof import pick_context_asof
-from assaytrail.operators.cells import PACKET_ROW, named_cells, packet_metadata, select_result
+from assaytrail.operators.cells import PACKET_ROW, join_packet_rows, named_cells, packet_metadata, select_result
 from assaytrail.operators.resolve import resolve_samples
-from assaytrail.operators.samples import (
-    sample_attributes,
-    scoped_samples,
-    workspace_frame,
-)
+from assaytrail.operators.samples import sample_attributes, scoped_samples
 from assaytrail.operators.status import sample_status, state_flags
 from assaytrail.operators.tasks import linked_active_tasks, task_slots
 from assaytrail.sources.files import extract_file_readings, match_files
@@ -135,8 +131,7 @@ class ResultReport:
 
     @cached_property
     def scoped(self) -> DataFrame:
-        ws = workspace_frame(self.t.spark, self.t.sam_sample, self.cfg)
-        return scoped_samples(self.t.sam_sample, ws, self.cfg)
+        return scoped_samples(self.t.sam_sample, self.cfg)
 
     @cached_property
     def sample_dims(self) -> DataFrame:
@@ -194,16 +189,20 @@ class ResultReport:
         )
         return v.join(p, "parent_identity").dropDuplicates(["value_id"])
 
-    def manual_rows(self) -> DataFrame:
-        """Manual values at their local position, per linked execution, with status."""
-        mv = self.manual_values()
-        st = self.status.select(
-            "execution_id", "task_row_id", "item_index", "sample_row_id", "sample_id", "status", "plan_row_id", "task_state", "task_id"
-        )
-        return mv.join(st, ["task_row_id", "item_index"]).join(self.units, "unit", "left")
+    def manual_rows(self, slots: DataFrame | None = None) -> DataFrame:
+        """Manual values with the slot at their local position, per linked execution.
+
+        `slots` defaults to the slots of known samples; the report passes them with status.
+        """
+        if slots is None:
+            known = self.t.sam_sample.select(F.col("sample_id").alias("token"), F.col("id").alias("sample_row_id"))
+            slots = self.slots.join(known, "token").withColumnRenamed("token", "sample_id")
+        extra = [c for c in ("status", "task_state") if c in slots.columns]
+        slots = slots.select("execution_id", "task_row_id", "item_index", "sample_row_id", "sample_id", "plan_row_id", "task_id", *extra)
+        return self.manual_values().join(slots, ["task_row_id", "item_index"]).join(self.units, "unit", "left")
 
     def manual_branch(self) -> DataFrame:
-        rows = self.manual_rows().select(
+        rows = self.manual_rows(self.status).select(
             "sample_row_id",
             "plan_row_id",
             "sample_id",
@@ -227,7 +226,7 @@ class ResultReport:
     def packets(self) -> DataFrame:
         sel = select_result(self.values, self.t.pex_proc_elem_exec_param, self.cfg, cells=self.cells)
         meta = packet_metadata(self.values, self.t.pex_proc_elem_exec_param, cells=self.cells).select(*PACKET_ROW, "packet_sample_id")
-        return sel.join(meta, PACKET_ROW, "left")
+        return join_packet_rows(sel, meta, "left")
 
     def resolved(self) -> DataFrame:
         t = self.t
@@ -326,8 +325,6 @@ class ResultReport:
         t = self.t
         meas = t.res_measurement.join(scope.select(F.col("measurement_id").alias("id")).distinct(), "id", "left_semi")
         files = t.file_content
-        if self.cfg.max_file_bytes is not None:
-            files = files.where(F.length("content") <= self.cfg.max_file_bytes)
         matched = match_files(meas, files).select("file_id").distinct()
         files = files.join(matched.withColumnRenamed("file_id", "id"), "id", "left_semi")
         mrows = scope.select(F.col("row_id").alias("id"), "measurement_id", F.col("instrument_sample_id").alias("sample_id"))
@@ -375,6 +372,21 @@ class ResultReport:
         return self.manual_branch().unionByName(equipment).unionByName(self.file_branch(equipment))
 
 
+def report_slice(report: DataFrame, samples=(), plans=(), characteristics=(), since=None, until=None) -> DataFrame:
+    """Report rows of the given samples, plans and characteristics, entered from `since` to before `until`.
+
+    An empty list, or None, leaves that column open.
+    """
+    for column, wanted in (("sample_id", samples), ("task_plan_id", plans), ("characteristic", characteristics)):
+        if wanted:
+            report = report.where(F.col(column).isin(*wanted))
+    if since is not None:
+        report = report.where(F.col("result_entered") >= F.lit(str(since)).cast("timestamp_ntz"))
+    if until is not None:
+        report = report.where(F.col("result_entered") < F.lit(str(until)).cast("timestamp_ntz"))
+    return report
+
+
 def latest_meter_readings(report: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Collapse meter-reading rows equal in all other columns to the newest entry time.
 
@@ -397,10 +409,11 @@ def suppress_zeros(report: DataFrame, keys=("task_plan_id", "sample_id"), cfg: R
     match and so stay, as do lone zeros.
     """
     keys = list(keys)
+    # A number too large for the decimal type has no value here; it is neither zero nor evidence against one.
     numeric = F.coalesce(is_meter(cfg), F.lit(False)) & F.coalesce(F.col("result").rlike(NUMERIC_TEXT), F.lit(False))
     value = F.col("result").try_cast("decimal(38,18)")
     nonzero = report.where(numeric & (F.abs(value) != 0)).select(*keys).distinct()
-    zero = numeric & (F.abs(value) == 0)
+    zero = numeric & F.coalesce(F.abs(value) == 0, F.lit(False))
     is_zero = report.where(zero)
     rest = report.where(~zero)
     return rest.unionByName(is_zero.join(nonzero, keys, "left_anti").select(*report.columns))

@@ -194,10 +194,10 @@ def name_parts(c) -> dict[str, F.Column]:
 MATCH_REASONS = (
     "EXACT_RECORD_NAME",
     "BASENAME_AFTER_SLASH",
-    "SLASH_AS_WILDCARD",
     "DATE_OPERATOR_TOKEN",
     "PREFIX_BEFORE_SLASH",
     "TOKEN_AFTER_SLASH",
+    "SLASH_AS_WILDCARD",
 )
 
 
@@ -241,8 +241,8 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     pair_rows = (
         rec.join(fl, F.col("_exact") == F.col("file_name")).select(*out_cols, F.lit(1).alias("rank"))
         .unionByName(pairs(2, "r_base_as_stored", "file_name"))
-        .unionByName(pairs(3, "r_base", "f_base", F.col("r_prefix").isNotNull() & F.like(F.col("f_lname"), wildcard)))
-        .unionByName(pairs(4, "r_date_operator", "f_date_operator"))
+        .unionByName(pairs(6, "r_base", "f_base", F.col("r_prefix").isNotNull() & F.like(F.col("f_lname"), wildcard)))
+        .unionByName(pairs(3, "r_date_operator", "f_date_operator"))
     )
     best = pair_rows.groupBy("measurement_id", "file_id").agg(F.min("rank").alias("rank"))
     pair_rows = pair_rows.join(best, ["measurement_id", "file_id", "rank"]).dropDuplicates(["measurement_id", "file_id"])
@@ -268,8 +268,8 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
 
     reasons = F.element_at(F.array(*[F.lit(r) for r in MATCH_REASONS]), F.col("rank"))
     return (
-        pair_rows.unionByName(summary(5, "prefix"))
-        .unionByName(summary(6, "head"))
+        pair_rows.unionByName(summary(4, "prefix"))
+        .unionByName(summary(5, "head"))
         .select("measurement_id", "record_name", reasons.alias("match_reason"), F.col("rank").cast("int"), *out_cols[2:], "candidate_files")
     )
 

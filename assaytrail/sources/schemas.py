@@ -68,9 +68,19 @@ SCHEMAS: dict[str, StructType] = {
         ("id", S), ("name", S), ("mime_type", S), ("file_size", L), ("content", BIN),
         ("date_created", TS), ("last_updated", TS),
     ),
+    "req_activity": _schema(
+        ("task_id", S), ("name", S), ("method_id", S), ("description", S), ("specification_method_id", S),
+    ),
+    "sam_spec_mthd_char": _schema(
+        ("id", S), ("specification_method_id", S), ("parameter_id", S), ("component", S), ("target", DEC),
+        ("lower_limit", DEC), ("upper_limit", DEC),
+    ),
+    "res_location": _schema(("sample_id", S), ("name", S), ("description", S)),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that only the specification reports read.
+SPECIFICATION_TABLES = ("req_activity", "sam_spec_mthd_char", "res_location")
+SOURCE_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in SPECIFICATION_TABLES)
 
 # Surrogate-key columns (32 hex digits) per table; they are upper-cased at load.
 ID_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -86,6 +96,9 @@ ID_COLUMNS: dict[str, tuple[str, ...]] = {
     "res_measurement": ("id", "equipment_id"),
     "res_measurementsample": ("id", "measurement_id", "mapped_sample_id"),
     "file_content": ("id",),
+    "req_activity": ("task_id", "specification_method_id"),
+    "sam_spec_mthd_char": ("id", "specification_method_id", "parameter_id"),
+    "res_location": ("sample_id",),
 }
 
 # Enumerated columns that jobs compare only by equality (or null-safe

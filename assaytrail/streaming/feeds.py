@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaytrail.sources.schemas import ID_COLUMNS, RAW_COLUMNS, SCHEMAS
-from assaytrail.sources.tables import normalise
+from assaytrail.sources.tables import normalise, table_path
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming, normalised read of one table's Parquet files in `folder`."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A streaming, normalised read of one table in `folder`, be it one Parquet file or a folder of part files."""
+    # Given as a pattern, the path may be either; a plain path would have to be a folder.
+    path = table_path(folder, name).removesuffix("t") + "[t]"
+    r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return normalise(r.parquet(folder), ID_COLUMNS.get(name, ()), RAW_COLUMNS.get(name, ()))
+    return normalise(r.parquet(path), ID_COLUMNS.get(name, ()), RAW_COLUMNS.get(name, ()))
 
 
 def write_latest_by_batch(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True):

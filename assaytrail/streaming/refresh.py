@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
 
 from assaytrail.config import DEFAULT, ReportConfig
 from assaytrail.plans.refresh import fresh_rows
-from assaytrail.plans.report import COLUMNS, ResultReport
 from assaytrail.sources.sinks import read_report, replace_by_key, reset_report
 from assaytrail.sources.tables import load_tables
 from assaytrail.streaming.feeds import read_table_stream
@@ -23,21 +21,19 @@ from assaytrail.streaming.readings import value_plans
 
 
 def start_stream_refresh(spark: SparkSession, root: str, target: str, work: str, cfg: ReportConfig = DEFAULT, available_now: bool = True):
-    t = load_tables(spark, root)
-    plan_map = value_plans(t)
     stream = read_table_stream(spark, root, "cor_parameter_value").select("parent_identity")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        plans = batch.join(plan_map, "parent_identity").select("runset_id").distinct()
+        # The map is built anew, so values of tasks added since the last batch reach their plans.
+        t = load_tables(spark, root)
+        plans = batch.distinct().join(value_plans(t), "parent_identity").select("runset_id").distinct()
         path = f"{work}/batches/{batch_id}/plans"
         plans.write.mode("overwrite").parquet(path)
         plans = spark.read.schema(plans.schema).parquet(path)
         if plans.limit(1).count() == 0:
             return
-        fresh = fresh_rows(load_tables(spark, root), plans, cfg)
-        replace_by_key(
-            spark, target, fresh, plans.select(F.col("runset_id").alias("task_plan_id")), f"{work}/batches/{batch_id}/staging", cfg.backfill_step
-        )
+        fresh = fresh_rows(t, plans, cfg)
+        replace_by_key(spark, target, fresh, plans.select(F.col("runset_id").alias("task_plan_id")), cfg.backfill_step)
 
     w = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(per_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -51,9 +47,7 @@ def run_stream_refresh(spark: SparkSession, root: str, work: str, cfg: ReportCon
     shows a restart neither loses nor doubles rows.
     """
     target = f"{work}/report"
-    schema = ResultReport(load_tables(spark, root), cfg, staged=False).report().select(*COLUMNS).schema
-    schema = schema.add(StructField("plan_bucket", LongType()))
-    reset_report(spark, target, schema)
+    reset_report(spark, target)
     for _ in range(2):
         start_stream_refresh(spark, root, target, work, cfg).awaitTermination()
     return read_report(spark, target)

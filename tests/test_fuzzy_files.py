@@ -39,21 +39,21 @@ def _frames(spark):
 def test_pair_reasons_take_the_strongest(spark):
     meas, files = _frames(spark)
     out = fuzzy_file_matches(meas, files)
-    pairs = {(r.measurement_id, r.file_id): r.match_reason for r in out.where("rank <= 4").collect()}
+    pairs = {(r.measurement_id, r.file_id): r.match_reason for r in out.where("rank not in (4, 5)").collect()}
     assert pairs[("M1", "F1")] == "EXACT_RECORD_NAME"
     assert pairs[("M1", "F2")] == "BASENAME_AFTER_SLASH"
     assert pairs[("M2", "F3")] == "EXACT_RECORD_NAME"
     # Case differs, so only the case-insensitive date and operator token matches.
     assert pairs[("M2", "F4")] == "DATE_OPERATOR_TOKEN"
-    assert pairs[("M3", "F5")] == "SLASH_AS_WILDCARD"
+    assert pairs[("M3", "F5")] == "DATE_OPERATOR_TOKEN"
     assert not any(m == "M4" for m, _ in pairs)
     # Each pair appears once.
-    assert out.where("rank <= 4").groupBy("measurement_id", "file_id").count().where("count > 1").count() == 0
+    assert out.where("rank not in (4, 5)").groupBy("measurement_id", "file_id").count().where("count > 1").count() == 0
 
 
 def test_weak_reasons_are_summarised_not_paired(spark):
     meas, files = _frames(spark)
-    rows = fuzzy_file_matches(meas, files).where("rank > 4").collect()
+    rows = fuzzy_file_matches(meas, files).where("rank in (4, 5)").collect()
     by = {(r.measurement_id, r.match_reason): r for r in rows}
     # Files whose folder is line2: F6 only (F5 sits under archive/line2).
     assert by[("M3", "PREFIX_BEFORE_SLASH")].candidate_files == 1
