@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from assaytrail.llm.text import slices
 from assaytrail.llm.token_files import shard_starts
-from assaytrail.llm.token_ids import TextEncoder
+from assaytrail.llm.token_ids import text_encoder
 from assaytrail.session import stage_table
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -29,7 +29,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
     """(shard, doc_id, shard_offset, n_tokens, ids) per document; `ids` are little-endian unsigned 32-bit integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         shard, done = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch):

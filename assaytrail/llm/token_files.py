@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from assaytrail.llm import simple8b
 from assaytrail.llm.text import slices
-from assaytrail.llm.token_ids import TextEncoder
+from assaytrail.llm.token_ids import text_encoder
 from assaytrail.session import fresh_work_dir
 
 SEGMENT = 262_144
@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         shard, done, held, ids = TaskContext.get().partitionId(), 0, 0, []
         texts: list[bytes] = []
 

@@ -12,7 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, lru_cache
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces a worker remembers before it starts afresh (about 220 bytes each).
@@ -117,3 +117,9 @@ class TextEncoder:
 
     def all(self, texts: Iterable[str | None], end: bytes = b"") -> list[bytes]:
         return [self(t, end) for t in texts]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The worker's encoder for this tokenizer; the pieces it remembers serve all tasks that the worker runs."""
+    return TextEncoder(tokenizer_json)
