@@ -12,7 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces a worker remembers before it starts afresh (about 220 bytes each).
@@ -32,15 +32,22 @@ class _Loose(Exception):
     """A piece is empty or begins or ends with white space: the text has wider gaps than single spaces."""
 
 
+def _encode(tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class _Pieces(dict):
-    """Piece -> its ids as little-endian unsigned 32-bit integers; unknown pieces are encoded on first use."""
+    """Piece -> its ids as little-endian unsigned 32-bit integers; unknown pieces are encoded on first use.
+
+    No instance refers to itself, so its memory is free as soon as nobody uses it.
+    """
 
     def __init__(self, tokenizer, lead: str, start: _Pieces | None = None):
         from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-        self.start = self if start is None else start  # pieces after a line break have no leading space
+        self.lead, self.encode = lead, partial(_encode, tokenizer)
+        self.start = start  # for pieces after a line break, which have no leading space; None: this one
         self.model, self.normalizer = tokenizer.model, tokenizer.normalizer
         # What the model gets for a leading space: nothing, if the tokenizer drops white space.
         before = tokenizer.pre_tokenizer.pre_tokenize_str(lead + "a")[0][0]
@@ -64,9 +71,6 @@ class _Pieces(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     def encode_word(self, piece: str) -> bytes:
         """Ids of a piece of letters alone, which no tokenizer splits before its model sees it; else nothing.
 
@@ -87,7 +91,8 @@ class _Pieces(dict):
             raise _Loose
         before, line_break, after = piece.partition("\n")
         if line_break and not before[-1].isspace() and not after[0].isspace():
-            return self[before] + self.encode_marks("\n") + self.start[after]
+            start = self if self.start is None else self.start
+            return self[before] + self.encode_marks("\n") + start[after]
         return self.remember(piece, self.encode(self.lead + piece))
 
 
@@ -121,5 +126,5 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The worker's encoder for this tokenizer; the pieces it remembers serve all tasks that the worker runs."""
+    """The worker's encoder for this tokenizer: faster, as all its tasks share the pieces, but it stays in memory."""
     return TextEncoder(tokenizer_json)

@@ -1,6 +1,8 @@
 """Token ids, Simple-8b, token files and packing: exact round trips."""
 
+import gc
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -94,3 +96,15 @@ def test_empty_tables(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer(FILES[0], os.environ["TOKENIZER_DIR"]) == read_tokenizer(FILES[0])
+
+
+def test_encoder_leaves_no_memory_behind():
+    gc.disable()
+    try:
+        encoder = TextEncoder(read_tokenizer("word_bpe_49k.json"))
+        encoder("some words\nand a line, with  gaps")
+        held = weakref.ref(encoder.rest)
+        del encoder
+        assert held() is None
+    finally:
+        gc.enable()
