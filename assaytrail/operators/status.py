@@ -166,10 +166,13 @@ def status_by_sorted_id(
 def status_periodic(
     tasks: DataFrame, steps: DataFrame, samples: DataFrame, cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
-    """Rival rule: positions i, i+N, i+2N, ... for list length N; strings with `_` are skipped."""
+    """Rival rule: positions i, i+N, i+2N, ... for list length N; strings with `_` are skipped.
+
+    Where no character tells, the status is the sample's own state.
+    """
     slots = _known_slots(tasks, steps, samples, cfg).where(F.col("list_length") > 0)
     st = _exec_steps(steps).where(~F.col("item_states").contains("_"))
-    chars = slots.join(st, "execution_id").select(
+    chars = slots.join(st, "execution_id", "left").select(
         "execution_id",
         "task_row_id",
         F.col("token").alias("sample_id"),
@@ -181,10 +184,14 @@ def status_periodic(
             lambda c: c.isNotNull(),
         ).alias("chars"),
     )
-    return (
+    flags = (
         chars.select("execution_id", "task_row_id", "sample_id", F.explode_outer("chars").alias("ch"))
         .groupBy("execution_id", "task_row_id", "sample_id")
-        .agg(reduce_flags(F.col("ch")).alias("status"))
+        .agg(reduce_flags(F.col("ch")).alias("flag"))
+    )
+    state = samples.groupBy("sample_id").agg(F.max("life_cycle_state").alias("sample_state"))
+    return flags.join(state, "sample_id", "left").select(
+        "execution_id", "task_row_id", "sample_id", F.coalesce("flag", "sample_state").alias("status")
     )
 
 
