@@ -27,6 +27,8 @@ from assaytrail.session import stage_table
 SHINGLE, BANDS, ROWS = 8, 10, 4
 _BINS = BANDS * ROWS
 _SLICE = 2_000_000
+#: Shingles take many times their text's memory, so lines go through them in blocks of about so many bytes.
+_BLOCK = 500_000
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _REMOVED = "lines: removed"
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -84,6 +86,23 @@ def band_keys(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sign_lines(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_keys: bool = True
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """(`line_hashes`, `band_keys`) of all lines; no keys unless asked for."""
+    ids, keys = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)]
+    block = np.cumsum(ends - starts) // _BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(starts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            base = starts[a]
+            hashes, line, first = shingle_hashes(data[base : ends[b - 1]], starts[a:b] - base, ends[a:b] - base)
+            ids.append(line_hashes(hashes, line, first))
+            if with_keys:
+                keys.append(band_keys(hashes, line, b - a))
+    return np.concatenate(ids), np.concatenate(keys) if with_keys else None
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
@@ -96,9 +115,9 @@ def _meetings(docs: DataFrame) -> DataFrame:
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, _, _ = line_spans(data, offsets)
-                hashes, line, first = shingle_hashes(data, starts, ends)
-                ids, once = np.unique(line_hashes(hashes, line, first), return_index=True)
-                keys = band_keys(hashes, line, len(starts))[once].ravel()
+                ids, keys = sign_lines(data, starts, ends)
+                ids, once = np.unique(ids, return_index=True)
+                keys = keys[once].ravel()
                 ids = np.repeat(ids, BANDS)
                 _, leader, group = np.unique(keys, return_index=True, return_inverse=True)
                 center = ids[leader][group]
@@ -153,7 +172,7 @@ def line_texts(docs: DataFrame) -> DataFrame:
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, _, _ = line_spans(data, offsets)
-                ids, once = np.unique(line_hashes(*shingle_hashes(data, starts, ends)), return_index=True)
+                ids, once = np.unique(sign_lines(data, starts, ends, with_keys=False)[0], return_index=True)
                 content = [data[a:b].tobytes() for a, b in zip(starts[once], ends[once])]
                 yield pa.RecordBatch.from_pydict({"line": pa.array(ids), "content": pa.array(content, pa.binary())})
 
@@ -198,7 +217,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, text, number = line_spans(data, offsets)
-                ids, text = line_hashes(*shingle_hashes(data, starts, ends)), pa.array(text)
+                ids, text = sign_lines(data, starts, ends, with_keys=False)[0], pa.array(text)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "line": pa.array(ids),
