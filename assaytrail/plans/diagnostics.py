@@ -280,49 +280,64 @@ def explain_missing(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
     )
 
 
-def compare_alignment(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Rival item indexes of each measurement row and the slot sample each one implies.
+ALIGNMENT_RULES = ("row_index", "ordinal", "from_min", "rank", "dense_rank", "batch_offset", "list_position")
 
-    Each measurement row's step gives its execution; the sample at the
-    execution's global position equal to each rival index is shown beside
-    the row's mapped sample.
-    """
+
+def aligned_rows(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Each measurement row with its mapped sample and the item index that every rule in ALIGNMENT_RULES gives it."""
     rows = t.res_measurementsample
-    al = row_alignment(rows)
-    urn = step_urns(t.pex_proc_elem_exec, cfg).select("context", "execution_id")
-    all_slots = task_slots(t.req_task, t.pex_proc_elem_exec, cfg)
-    slots = all_slots.select("execution_id", "global_index", "token")
-    mapped = rows.dropDuplicates(["id"]).select(F.col("id").alias("row_id"), "mapped_sample_id").join(
-        t.sam_sample.select(F.col("id").alias("mapped_sample_id"), F.col("sample_id").alias("mapped_sample")), "mapped_sample_id", "left"
-    )
-    out = al.join(urn, "context", "left").join(mapped.drop("mapped_sample_id"), "row_id", "left")
-    # Batch offset: the row index plus the rows of the context's earlier measurements.
+    samples = t.sam_sample.select(F.col("id").alias("mapped_sample_id"), F.col("sample_id").alias("mapped_sample"))
+    mapped = rows.dropDuplicates(["id"]).select(F.col("id").alias("row_id"), "mapped_sample_id").join(samples, "mapped_sample_id", "left")
     times = t.res_measurement.select(F.col("id").alias("measurement_id"), F.col("last_updated").alias("measured_at"))
-    per_batch = (
-        al.join(times, "measurement_id", "left")
-        .groupBy("context", "measured_at")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    out = row_alignment(rows).withColumnsRenamed({"by_rank": "rank", "by_dense_rank": "dense_rank"})
+    out = out.join(mapped.drop("mapped_sample_id"), "row_id", "left").join(times, "measurement_id", "left")
+    # Batch offset: the row index plus the rows of the context's earlier measurements.
     earlier = Window.partitionBy("context").orderBy(F.col("measured_at").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     before = F.when(F.col("measured_at").isNotNull(), F.coalesce(F.sum("_n").over(earlier), F.lit(0))).otherwise(0)
-    per_batch = per_batch.withColumn("_before", before).drop("_n")
-    out = (
-        out.join(times, "measurement_id", "left")
-        .join(per_batch, ["context", "measured_at"], "left")
-        .withColumn("by_batch_offset", (F.col("row_index") + F.col("_before")).cast("int"))
-        .drop("_before", "measured_at")
-    )
-    # List position: the mapped sample's first local position in a list of the execution.
-    first_pos = all_slots.groupBy("execution_id", F.col("token").alias("mapped_sample")).agg(
-        F.min("item_index").alias("by_list_position")
-    )
-    out = out.join(first_pos, ["execution_id", "mapped_sample"], "left")
-    for rival in ("row_index", "ordinal", "from_min", "by_rank", "by_dense_rank", "by_batch_offset", "by_list_position"):
-        s = slots.select(
-            "execution_id", F.col("global_index").alias(f"_{rival}"), F.col("token").alias(f"sample_by_{rival}")
-        )
-        out = out.withColumn(f"_{rival}", F.col(rival).cast("int")).join(s, ["execution_id", f"_{rival}"], "left").drop(f"_{rival}")
-    return out
+    per_batch = out.groupBy("context", "measured_at").agg(F.count(F.lit(1)).alias("_n")).select("context", "measured_at", before.alias("_before"))
+    out = out.join(
+        per_batch.withColumnsRenamed({"context": "_context", "measured_at": "_at"}),
+        (F.col("context") == F.col("_context")) & F.col("measured_at").eqNullSafe(F.col("_at")),
+        "left",
+    ).withColumn("batch_offset", F.col("row_index") + F.col("_before"))
+    # List position: where the mapped sample first stands in the lists of the execution's tasks.
+    listed = task_slots(t.req_task, t.pex_proc_elem_exec, cfg).groupBy("execution_id", F.col("token").alias("mapped_sample"))
+    urn = step_urns(t.pex_proc_elem_exec, cfg).select("context", "execution_id")
+    out = out.join(urn, "context", "left").join(
+        listed.agg(F.min("global_index").alias("list_position")), ["execution_id", "mapped_sample"], "left"
+    )
+    return out.select("context", "row_id", "mapped_sample", *(F.col(r).cast("int").alias(r) for r in ALIGNMENT_RULES))
+
+
+def compare_alignment(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Each packet row with the sample listed at its position and the one that every alignment rule implies.
+
+    A rule gives the measurement rows of the packet row's step an item index;
+    the row that gets the packet row's own index (the lowest id of several)
+    implies its mapped sample, `sample_by_<rule>`. `rows_by_<rule>` counts the
+    rows with that index: 0 where the rule finds none, over 1 where it is ambiguous.
+    """
+    rules = F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("item_index")) for r in ALIGNMENT_RULES))
+    placed = aligned_rows(t, cfg).select("context", "row_id", "mapped_sample", F.inline(rules)).where("item_index is not null")
+    implied = []
+    for rule in ALIGNMENT_RULES:
+        own = F.col("rule") == rule
+        implied += [
+            F.min(F.when(own, F.struct("row_id", "mapped_sample")))["mapped_sample"].alias(f"sample_by_{rule}"),
+            F.count_if(own).alias(f"rows_by_{rule}"),
+        ]
+    implied = placed.groupBy("context", "item_index").agg(*implied)
+    listed = task_slots(t.req_task, t.pex_proc_elem_exec, cfg).select(
+        "execution_id", F.col("global_index").alias("item_index"), F.col("token").alias("listed_sample")
+    )
+    return (
+        packet_rows(t.cor_parameter_value, t.pex_proc_elem_exec_param)
+        .join(step_urns(t.pex_proc_elem_exec, cfg), "step_id", "left")
+        .join(listed, ["execution_id", "item_index"], "left")
+        .join(implied, ["context", "item_index"], "left")
+        .na.fill(0, [f"rows_by_{r}" for r in ALIGNMENT_RULES])
+        .select(*PACKET_ROW, "execution_id", "listed_sample", *(f"{p}_by_{r}" for r in ALIGNMENT_RULES for p in ("sample", "rows")))
+    )
 
 
 def compare_cohorts(t: Tables, cohorts: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
