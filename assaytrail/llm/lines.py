@@ -210,7 +210,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = stage_table(texts, "line-texts", compression="zstd")
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
     both = both.join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
-    groups = connected_components(similar_pairs(both.select("a", "b", "x", "y"), similarity))
+    # Written first, so that a task never holds one Python worker for checking and another for joining links.
+    similar = stage_table(similar_pairs(both.select("a", "b", "x", "y"), similarity), "similar-lines")
+    groups = connected_components(similar)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

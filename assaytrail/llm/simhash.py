@@ -11,6 +11,7 @@ together are then checked bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from assaytrail.session import stage_table
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE = 256 * np.arange(8)
 _EVEN = 0x5555555555555555
+#: Shingles of a text that are hashed at once, so that very long texts take little memory.
+_AT_ONCE = 20_000
 
 
 def _signed(bits: int) -> int:
@@ -41,9 +44,13 @@ def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
     if not words:
         return 0
     runs = zip(*(words[i:] for i in range(shingle))) if len(words) > shingle else [words]
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(r), seed) for r in runs], "<u8")
-    seen = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE).ravel(), minlength=2048).reshape(8, 256)
-    return int.from_bytes(np.packbits((seen @ _BITS).ravel() * 2 > len(hashes), bitorder="little").tobytes(), "little")
+    seen, total = np.zeros(2048, np.int64), 0
+    for block in batched(runs, _AT_ONCE):
+        hashes = np.array([xxhash.xxh64_intdigest(b" ".join(r), seed) for r in block], "<u8")
+        seen += np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE).ravel(), minlength=2048)
+        total += len(hashes)
+    ones = (seen.reshape(8, 256) @ _BITS).ravel()
+    return int.from_bytes(np.packbits(ones * 2 > total, bitorder="little").tobytes(), "little")
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
