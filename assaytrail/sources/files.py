@@ -156,12 +156,11 @@ def locate_files(measurements: DataFrame, files: DataFrame, preview_chars: int =
             )
         ).alias("_key"),
     )
-    t = read_file_text(files).join(files.select(F.col("id").alias("file_id"), "file_size"), "file_id")
-    f = t.select(
-        "file_id",
+    f = files.select(
+        F.col("id").alias("file_id"),
         F.col("name").alias("file_name"),
         "file_size",
-        F.substring("text", 1, preview_chars).alias("preview"),
+        F.substring(decoded_text("content"), 1, preview_chars).alias("preview"),
         F.lower("name").alias("_key"),
     )
     return m.join(f, "_key").select("measurement_id", "record_name", "file_id", "file_name", "file_size", "preview").dropDuplicates(

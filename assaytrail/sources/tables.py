@@ -86,15 +86,17 @@ def load_summary(spark: SparkSession, root: str, names: Iterable[str] = SOURCE_T
 
     rows_read counts every row, distinct_first the distinct non-null values of
     the first column, repeated_rows the rows beyond the distinct whole rows and
-    null_first the rows with a NULL first column.  One grouping over all
-    columns per table gives all four, so each table is scanned once.
+    null_first the rows with a NULL first column.  One grouping by the first
+    column and a digest of the row gives all four, so each table is scanned once
+    and file contents are never shuffled.
     """
     tables = load_tables(spark, root)
     parts = []
     for name in names:
         raw = read_raw(spark, root, name)
         first = raw.columns[0]
-        grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        whole = F.sha2(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), 256).alias("_row")
+        grouped = raw.select(first, whole).groupBy(first, "_row").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             grouped.agg(
                 F.sum("_n").alias("rows_read"),
