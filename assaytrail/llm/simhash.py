@@ -54,16 +54,17 @@ def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) of whole texts (NULL: no words); the long holds the 64 bits as they are."""
+    """(doc_id, text_hash, fingerprint long) of whole texts (NULL: no words); the long holds the 64 bits as they are."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 texts = part.column("text").to_pylist()
                 found = np.array([fingerprint((t or "").encode(), shingle) for t in texts], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+                yield part.select(["doc_id", "text_hash"]).append_column("fingerprint", pa.array(found.view(np.int64)))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def near_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
@@ -91,33 +92,46 @@ def near_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
     return cells.join(probes, met & close & (F.col("to.step") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """`fingerprints` of `docs`, and (fingerprint, component): the smallest fingerprint that each one reaches."""
+    prints = stage_table(fingerprints(docs, shingle), "fingerprints")
+    distinct = stage_table(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    links = near_fingerprints(distinct.withColumn("node", F.col("fingerprint")), most_bits)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    groups = distinct.join(components, "fingerprint", "left")
+    return prints, groups.select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
     """Each document's fingerprint and group: doc_id, fingerprint (16 hex digits), component_id.
 
     Groups are the connected components of links at up to `most_bits` differing
-    bits; component_id is the smallest doc_id reachable. Texts without words
+    bits; component_id is the smallest doc_id in the group. Texts without words
     (NULL, empty) have fingerprint 0 and link like any other. Equal fingerprints
     count as one node, so copies are never paired. Repeated doc_ids are kept as
-    rows; a NULL doc_id counts as smaller than all others in its group.
+    rows and link nothing; a NULL doc_id counts as smaller than all others in its
+    group.
     """
-    prints = stage_table(fingerprints(docs, shingle), "fingerprints")
-    # NULL ids stand below every id while groups are formed.
-    node = F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("node")
-    distinct = stage_table(prints.groupBy("fingerprint").agg(node), "distinct-fingerprints")
-    components = connected_components(near_fingerprints(distinct, most_bits))
-    groups = distinct.join(components, "node", "left").select(
-        "fingerprint", F.nullif(F.coalesce("component", "node"), F.lit(-(1 << 63))).alias("component_id")
-    )
-    return prints.join(groups, "fingerprint").select(
+    prints, groups = _grouped(docs, shingle, most_bits)
+    least = prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id")).alias("least"))
+    named = stage_table(groups.join(least, "fingerprint"), "fingerprint-groups")
+    labels = named.groupBy("component").agg(F.min("least").alias("label"))
+    labels = named.join(labels, "component").select("fingerprint", F.col("label.doc_id").alias("component_id"))
+    return prints.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each SimHash group, with the columns of `docs`."""
-    groups = stage_table(simhash_groups(docs, shingle, most_bits), "simhash-groups")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    kept = docs.join(first.distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("first")), "left_semi")
-    if first.groupBy("first").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id (NULL first) of each SimHash group, with the columns of `docs`.
+
+    Documents are told apart by doc_id and text, so ids may be missing or repeated.
+    """
+    prints, groups = _grouped(docs, shingle, most_bits)
+    rows = prints.groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    least = rows.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash", "copies")).alias("least"))
+    first = groups.join(least, "fingerprint").groupBy("component").agg(F.min("least").alias("first"))
+    first = stage_table(first.select("first.*"), "first-of-group").toDF("first_id", "first_hash", "copies")
+    same = (F.xxhash64("text") == F.col("first_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("first_id"))
+    kept = docs.join(first, same, "left_semi")
+    return kept if first.where("copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -141,6 +141,14 @@ def test_simhash_equals_brute_force(docs, corpus):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(_words(rng, 40)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (9, a)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (7, c), (7, d)])
+
+
 @pytest.mark.parametrize("most_bits", [0, 1, 3, 5])
 def test_no_close_fingerprints_are_missed(spark, most_bits):
     rng = np.random.default_rng(most_bits)
