@@ -3,17 +3,16 @@
 Lines are compared by the Jaccard similarity of their shingles (runs of eight
 bytes). A signature holds the smallest shingle hash of each of 40 bins; bands of
 four bins give ten keys, and similar lines share one with high probability.
-Lines that meet under a key are checked exactly, links that hold are joined by
-union-find, and every component keeps its first line.
 
-Lines never meet in pairs of everyone with everyone: under each key they are
-compared with one of them. Tasks do so for their own lines first, so a common
-line sends one row per task and key.
+All distinct lines under a key meet. Crowded keys are dealt out as pairs of
+chunks, so that every two lines still meet somewhere. Links that hold are joined
+by union-find, and every component keeps its first line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,10 @@ _BINS = BANDS * ROWS
 _SLICE = 2_000_000
 #: Shingles take many times their text's memory, so lines go through them in blocks of about so many bytes.
 _BLOCK = 500_000
+#: Bytes of one key's lines that meet in one group; more are cut into chunks of half the size, and every two chunks meet.
+GROUP_BYTES = 2_000_000
+#: Lines of a group up to which each is compared with each.
+_FEW = 8
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _REMOVED = "lines: removed"
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -50,12 +53,12 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, line, first): all shingles of all lines, the line of each, and each line's first; short lines have one."""
     padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)])
-    lanes = np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
+    lanes = np.ndarray((len(data) + 1,), f"<u{SHINGLE}", padded, 0, (1,))
     sizes = ends - starts
     counts = np.maximum(sizes - SHINGLE + 1, 1)
     first = np.cumsum(counts) - counts
     line = np.repeat(np.arange(len(starts)), counts)
-    found = lanes[np.arange(len(line)) + np.repeat(starts - first, counts)]
+    found = lanes[np.arange(len(line)) + np.repeat(starts - first, counts)].astype(np.uint64)
     short = np.flatnonzero(sizes < SHINGLE)
     found[first[short]] &= (np.uint64(1) << (8 * sizes[short]).astype(np.uint64)) - np.uint64(1)
     return mix(found * _K1), line, first
@@ -107,8 +110,8 @@ def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
-def _meetings(docs: DataFrame) -> DataFrame:
-    """(key, line, center): lines under their band keys, or (center given) with the line they met in their task."""
+def line_groups(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Distinct (meeting, line): the lines that share a band key, by hash; equal groups of several keys are one."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,51 +120,50 @@ def _meetings(docs: DataFrame) -> DataFrame:
                 starts, ends, _, _ = line_spans(data, offsets)
                 ids, keys = sign_lines(data, starts, ends)
                 ids, once = np.unique(ids, return_index=True)
-                keys = keys[once].ravel()
-                ids = np.repeat(ids, BANDS)
-                _, leader, group = np.unique(keys, return_index=True, return_inverse=True)
-                center = ids[leader][group]
-                led = center != ids
-                pairs = np.unique(np.stack([ids[led], center[led]], 1), axis=0)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        # Settled meetings go anywhere; their own hash spreads them.
-                        "key": pa.array(np.concatenate([keys[leader], pairs[:, 0]])),
-                        "line": pa.array(np.concatenate([ids[leader], pairs[:, 0]])),
-                        "center": pa.array(
-                            np.concatenate([np.zeros(len(leader), np.int64), pairs[:, 1]]),
-                            mask=np.arange(len(leader) + len(pairs)) < len(leader),
-                        ),
-                    }
-                )
+                columns = keys[once].ravel(), np.repeat(ids, BANDS), np.repeat((ends - starts)[once].astype(np.int32), BANDS)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "line", "size"])
+
+    def close(key: np.ndarray, line: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The groups of whole keys; all arrays are sorted by key, then line."""
+        if not len(key):
+            return
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
+        key, line, size = key[new], line[new], size[new].astype(np.int64)
+        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        members, weight = np.diff(np.append(begin, len(key))), np.add.reduceat(size, begin)
+        name = mix(np.add.reduceat(mix(line.view(np.uint64) + _K1), begin))
+        fits = np.repeat((members > 1) & (weight <= group_bytes), members)
+        yield _members(np.repeat(name, members)[fits], line[fits])
+        for k in np.flatnonzero((members > 1) & (weight > group_bytes)):
+            run = slice(begin[k], begin[k] + members[k])
+            chunk = np.cumsum(size[run]) // (group_bytes // 2)
+            chunks = np.split(line[run], np.flatnonzero(np.diff(chunk)) + 1)
+            for pair in combinations(chunks, 2) if len(chunks) > 1 else [chunks]:
+                both = np.concatenate(pair)
+                yield _members(np.repeat(mix(np.add.reduce(mix(both.view(np.uint64) + _K1), keepdims=True)), len(both)), both)
 
-    return docs.select("text").mapInArrow(sign, "key long, line long, center long")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # rows of the last key, which may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                rows = [np.asarray(c) for c in batch.columns]
+                cut = int(np.searchsorted(rows[0], rows[0][-1]))
+                if held and (cut or held[-1][0][-1] != rows[0][-1]):
+                    yield from close(*map(np.concatenate, zip(*held, [c[:cut] for c in rows])))
+                    held = []
+                elif cut:
+                    yield from close(*(c[:cut] for c in rows))
+                held.append([c[cut:] for c in rows])
+        if held:
+            yield from close(*map(np.concatenate, zip(*held)))
 
+    rows = docs.select("text").mapInArrow(sign, "key long, line long, size int")
+    rows = rows.repartition("key").sortWithinPartitions("key", "line")
+    return rows.mapInArrow(meet, "meeting long, line long").distinct()
 
-def candidate_pairs(docs: DataFrame) -> DataFrame:
-    """Distinct (a, b) of lines that share a band key with the first line under it, by hash."""
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_line = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, line = np.asarray(batch.column("key")), np.asarray(batch.column("line"))
-            settled = np.asarray(batch.column("center").is_valid())
-            center = np.asarray(batch.column("center").fill_null(0))
-            new = np.concatenate([[True], key[1:] != key[:-1]])
-            head = line[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-            if key[0] == last_key:
-                head[key == last_key] = last_line
-            last_key, last_line = key[-1], head[-1]
-            other = np.where(settled, center, head)
-            pair = other != line
-            a, b = np.minimum(line, other)[pair], np.maximum(line, other)[pair]
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
-
-    # Settled rows stand before open ones of the same key only by chance of equal hashes; both stay right.
-    rows = _meetings(docs).repartition("key").sortWithinPartitions("key", F.col("center").asc_nulls_first(), "line")
-    return rows.mapInArrow(meet, "a long, b long").distinct()
+def _members(meeting: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"meeting": pa.array(meeting.view(np.int64)), "line": pa.array(line)})
 
 
 def line_texts(docs: DataFrame) -> DataFrame:
@@ -179,39 +181,131 @@ def line_texts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "line long, content binary")
 
 
-def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
-    """(a, b) of those (a, b, x, y) whose contents x and y have a Jaccard similarity of `similarity` or more."""
+def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs that begin at `first`, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
-    def shingles(line: bytes) -> set[bytes]:
-        return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = shingles(x.as_py()), shingles(y.as_py())
-                both = len(x & y)
-                keep.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(verify, "a long, b long")
+def similar_in_groups(contents: list[bytes], group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (by position) that join all lines of a group which pairs at `similarity` or more connect.
 
+    `group` is sorted. No pair is left out but those of lines that are linked already.
+    """
+    ends = np.cumsum([len(c) for c in contents])
+    starts = np.concatenate([[0], ends[:-1]])
+    hashes, line, _ = shingle_hashes(np.frombuffer(b"".join(contents), np.uint8), starts, ends)
+    begin = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    members = np.diff(np.append(begin, len(group)))
+    _, token, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    entries = np.unique(line * len(count) + rank[token])  # each line's distinct shingles, rare ones first
+    line, token = np.divmod(entries, len(count))
+    sizes = np.bincount(line, minlength=len(group))
+    first = np.cumsum(sizes) - sizes
+
+    def alike(both: np.ndarray, x: np.ndarray | int, y: np.ndarray) -> np.ndarray:
+        return both >= similarity * (sizes[x] + sizes[y] - both)
+
+    few = np.repeat(members <= _FEW, members)
+    x = [np.flatnonzero(few[d:] & (group[d:] == group[:-d])) for d in range(1, min(_FEW, len(group)))]
+    y = np.concatenate([np.zeros(0, np.int64), *(a + d for d, a in enumerate(x, 1))])
+    x = np.concatenate([np.zeros(0, np.int64), *x])
+    close = alike(np.minimum(sizes[x], sizes[y]), x, y)  # by their lengths
+    x, y = x[close], y[close]
+    links = []
+    for a in range(0, len(x), 5000):
+        p, q = x[a : a + 5000], y[a : a + 5000]
+        wanted = np.repeat(q, sizes[p]) * len(count) + token[_runs(first[p], sizes[p])]
+        found = entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted
+        similar = alike(np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[p]) - sizes[p]), p, q)
+        links.append((p[similar], q[similar]))
+
+    marked = np.zeros(len(count), bool)
+    for low, size in zip(begin[members > _FEW], members[members > _FEW]):
+        links += _links_of_crowd(int(low), int(low + size), token, first, sizes, marked, alike, similarity)
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(k[i] for k in links)]) for i in (0, 1))
+
+
+def _links_of_crowd(low, high, token, first, sizes, marked, alike, similarity) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links among lines `low` to `high`.
+
+    Similar lines share one of their rarest shingles (the prefix), so a line meets
+    those filed under its own. The line with the most common shingles goes first:
+    copies with edits of their own all hang on the original. Lines linked to it
+    needn't ask again, as all others ask them.
+    """
+    own = slice(first[low], first[high - 1] + sizes[high - 1])
+    prefix = sizes[low:high] - np.ceil(similarity * sizes[low:high] - 1e-9).astype(np.int64) + 1
+    filed = token[_runs(first[low:high], prefix)]
+    order = np.argsort(filed, kind="stable")
+    filed, holder = filed[order], np.repeat(np.arange(low, high), prefix)[order]
+    _, which, count = np.unique(token[own], return_inverse=True, return_counts=True)
+    common = np.add.reduceat(count[which], first[low:high] - first[low]) / sizes[low:high]
+    part, links = np.arange(low, high), []
+    turn = low + np.argsort(-common, kind="stable")
+    center = turn[0]
+    for x in turn:
+        if x != center and part[x - low] == part[center - low]:
+            continue
+        mine = token[first[x] : first[x] + sizes[x]]
+        a, b = (np.searchsorted(filed, mine[: prefix[x - low]], side) for side in ("left", "right"))
+        met = np.unique(holder[_runs(a, b - a)])
+        met = met[part[met - low] != part[x - low]]
+        met = met[alike(np.minimum(sizes[x], sizes[met]), x, met)]
+        if not len(met):
+            continue
+        marked[mine] = True
+        both = np.add.reduceat(marked[token[_runs(first[met], sizes[met])]].astype(np.int64), np.cumsum(sizes[met]) - sizes[met])
+        marked[mine] = False
+        met = met[alike(both, x, met)]
+        if len(met):
+            links.append((np.full(len(met), x), met))
+            part[np.isin(part, part[met - low])] = part[x - low]
+    return links
+
+
+def similar_lines(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between similar lines that meet, from (meeting, line, content)."""
+
+    def link(rows: pa.Table) -> pa.RecordBatch:
+        line = np.asarray(rows.column("line"))
+        a, b = similar_in_groups(rows.column("content").to_pylist(), np.asarray(rows.column("meeting")), similarity)
+        return pa.RecordBatch.from_pydict({"a": pa.array(line[a]), "b": pa.array(line[b])})
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in slices(batch, "content", _BLOCK):
+                meeting = np.asarray(part.column("meeting"))
+                if size >= _BLOCK:
+                    cut = int(np.searchsorted(meeting, held[-1].column("meeting")[-1].as_py(), "right"))
+                    held.append(part.slice(0, cut))
+                    if cut == len(meeting):
+                        continue
+                    yield link(pa.Table.from_batches(held))
+                    held, size, part = [], 0, part.slice(cut)
+                held.append(part)
+                size += part.column("content").nbytes
+        if held:
+            yield link(pa.Table.from_batches(held))
+
+    rows = members.select("meeting", "line", "content").repartition("meeting").sortWithinPartitions("meeting")
+    return rows.mapInArrow(verify, "a long, b long")
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(doc_id, text_hash, removed): for each document with repeated lines, the numbers of those that go.
 
     The first of each component of similar lines stays: the smallest doc_id (NULL
     first), then the smallest line number. Lines of white space alone are no
     lines. Rows equal in doc_id and text count as one document.
     """
-    pairs = stage_table(candidate_pairs(docs), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = line_texts(docs).join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
-    texts = stage_table(texts, "line-texts", compression="zstd")
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
-    both = both.join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
+    members = stage_table(line_groups(docs, group_bytes), "line-groups")
+    texts = line_texts(docs).join(members.select("line").distinct(), "line", "left_semi")
+    texts = stage_table(texts.groupBy("line").agg(F.first("content").alias("content")), "line-texts", compression="zstd")
     # Written first, so that a task never holds one Python worker for checking and another for joining links.
-    similar = stage_table(similar_pairs(both.select("a", "b", "x", "y"), similarity), "similar-lines")
+    similar = stage_table(similar_lines(members.join(texts, "line"), similarity), "similar-lines")
     groups = connected_components(similar)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from assaytrail.llm.components import connected_components
-from assaytrail.llm.lines import SHINGLE, drop_repeated_lines, line_report
+from assaytrail.llm.lines import GROUP_BYTES, SHINGLE, drop_repeated_lines, line_report, repeated_lines
 from assaytrail.llm.passages import drop_repeated_passages, passage_digest
 from assaytrail.llm.simhash import keep_one_per_group, near_fingerprints, simhash_groups
 
@@ -107,6 +107,26 @@ def test_lines_equal_brute_force(docs, corpus):
     assert got <= wanted and len(got) >= 0.95 * len(wanted) > 20
 
 
+def _edited(rng, line, edits):
+    line = list(line)
+    for at in rng.sample(range(len(line)), edits):
+        line[at] = rng.choice("0123456789")
+    return "".join(line)
+
+
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 20_000])
+def test_copies_with_edits_of_their_own_all_go(spark, group_bytes):
+    """Made-up copies are like their original, but seldom like each other; the original comes late."""
+    rng = random.Random(4)
+    original = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200))
+    lines = [_edited(rng, original, 16 // SHINGLE) for _ in range(600)]
+    lines.insert(400, original)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(5)
+    expected = _expected_lines(list(enumerate(lines)))
+    assert len(expected) == 600
+    assert len(repeated_lines(rows, group_bytes=group_bytes).collect()) >= 0.98 * len(expected)
+
+
 def test_cut_text_keeps_columns_and_rows(docs, corpus):
     out = drop_repeated_lines(docs)
     removed = {r.doc_id: r.removed for r in line_report(docs).collect()}
