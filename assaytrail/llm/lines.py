@@ -1,8 +1,9 @@
 """Fuzzy line deduplication: of all lines that are nearly the same, the first one stays.
 
-Lines are compared by the Jaccard similarity of their shingles (runs of eight
-bytes). A signature holds the smallest shingle hash of each of 40 bins; bands of
-four bins give ten keys, and similar lines share one with high probability.
+Lines are compared by the Jaccard similarity of their shingles (runs of four
+bytes, so that one changed character leaves a line of 40 bytes similar). A
+signature holds the smallest shingle hash of each of 40 bins; bands of four bins
+give ten keys, and similar lines share one with high probability.
 
 All distinct lines under a key meet. Crowded keys are dealt out as pairs of
 chunks, so that every two lines still meet somewhere. Links that hold are joined
@@ -23,13 +24,13 @@ from assaytrail.llm.components import connected_components
 from assaytrail.llm.text import mix, slices, text_bytes
 from assaytrail.session import stage_table
 
-SHINGLE, BANDS, ROWS = 8, 10, 4
+SHINGLE, BANDS, ROWS = 4, 10, 4
 _BINS = BANDS * ROWS
 _SLICE = 2_000_000
 #: Shingles take many times their text's memory, so lines go through them in blocks of about so many bytes.
 _BLOCK = 500_000
-#: Bytes of one key's lines that meet in one group; more are cut into chunks of half the size, and every two chunks meet.
-GROUP_BYTES = 2_000_000
+#: Shingles of the lines that meet in one group; more are cut into chunks of half the size, and every two chunks meet.
+GROUP_SHINGLES = 2_000_000
 #: Lines of a group up to which each is compared with each.
 _FEW = 8
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -89,11 +90,18 @@ def band_keys(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def shingle_counts(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """How many distinct shingles each of up to a million lines has, by 44 bits of their hashes."""
+    found = np.sort(line.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
+    new = np.concatenate([[True], found[1:] != found[:-1]])
+    return np.bincount((found[new] >> np.uint64(44)).astype(np.int64), minlength=lines).astype(np.int32)
+
+
 def sign_lines(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_keys: bool = True
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """(`line_hashes`, `band_keys`) of all lines; no keys unless asked for."""
-    ids, keys = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(`line_hashes`, `band_keys`, `shingle_counts`) of all lines; the last two are empty unless asked for."""
+    ids, keys, counts = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int32)]
     block = np.cumsum(ends - starts) // _BLOCK
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(starts)]
     for a, b in zip(cuts, cuts[1:]):
@@ -103,40 +111,45 @@ def sign_lines(
             ids.append(line_hashes(hashes, line, first))
             if with_keys:
                 keys.append(band_keys(hashes, line, b - a))
-    return np.concatenate(ids), np.concatenate(keys) if with_keys else None
+                counts.append(shingle_counts(hashes, line, b - a))
+    return np.concatenate(ids), np.concatenate(keys), np.concatenate(counts)
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
-def line_groups(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """Distinct (meeting, line): the lines that share a band key, by hash; equal groups of several keys are one."""
+def line_groups(docs: DataFrame, similarity: float, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
+    """Distinct (meeting, line): the lines that share a band key, by hash; equal groups of several keys are one.
+
+    A key's lines part where the next longer one has too many shingles to be similar to any before it.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, _, _ = line_spans(data, offsets)
-                ids, keys = sign_lines(data, starts, ends)
+                ids, keys, counts = sign_lines(data, starts, ends)
                 ids, once = np.unique(ids, return_index=True)
-                columns = keys[once].ravel(), np.repeat(ids, BANDS), np.repeat((ends - starts)[once].astype(np.int32), BANDS)
+                columns = keys[once].ravel(), np.repeat(ids, BANDS), np.repeat(counts[once], BANDS)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "line", "size"])
 
     def close(key: np.ndarray, line: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The groups of whole keys; all arrays are sorted by key, then line."""
+        """The groups of whole keys; all arrays are sorted by key, size and line."""
         if not len(key):
             return
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
         key, line, size = key[new], line[new], size[new].astype(np.int64)
-        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        # One shingle more or less: counts by part of a hash may miss one.
+        begin = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (similarity * size[1:] > size[:-1] + 1)]))
         members, weight = np.diff(np.append(begin, len(key))), np.add.reduceat(size, begin)
         name = mix(np.add.reduceat(mix(line.view(np.uint64) + _K1), begin))
-        fits = np.repeat((members > 1) & (weight <= group_bytes), members)
+        fits = np.repeat((members > 1) & (weight <= group_shingles), members)
         yield _members(np.repeat(name, members)[fits], line[fits])
-        for k in np.flatnonzero((members > 1) & (weight > group_bytes)):
+        for k in np.flatnonzero((members > 1) & (weight > group_shingles)):
             run = slice(begin[k], begin[k] + members[k])
-            chunk = np.cumsum(size[run]) // (group_bytes // 2)
+            chunk = np.cumsum(size[run]) // (group_shingles // 2)
             chunks = np.split(line[run], np.flatnonzero(np.diff(chunk)) + 1)
             for pair in combinations(chunks, 2) if len(chunks) > 1 else [chunks]:
                 both = np.concatenate(pair)
@@ -158,7 +171,7 @@ def line_groups(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
             yield from close(*map(np.concatenate, zip(*held)))
 
     rows = docs.select("text").mapInArrow(sign, "key long, line long, size int")
-    rows = rows.repartition("key").sortWithinPartitions("key", "line")
+    rows = rows.repartition("key").sortWithinPartitions("key", "size", "line")
     return rows.mapInArrow(meet, "meeting long, line long").distinct()
 
 
@@ -294,14 +307,14 @@ def similar_lines(members: DataFrame, similarity: float) -> DataFrame:
     return rows.mapInArrow(verify, "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """(doc_id, text_hash, removed): for each document with repeated lines, the numbers of those that go.
 
     The first of each component of similar lines stays: the smallest doc_id (NULL
     first), then the smallest line number. Lines of white space alone are no
     lines. Rows equal in doc_id and text count as one document.
     """
-    members = stage_table(line_groups(docs, group_bytes), "line-groups")
+    members = stage_table(line_groups(docs, similarity, group_shingles), "line-groups")
     texts = line_texts(docs).join(members.select("line").distinct(), "line", "left_semi")
     texts = stage_table(texts.groupBy("line").agg(F.first("content").alias("content")), "line-texts", compression="zstd")
     # Written first, so that a task never holds one Python worker for checking and another for joining links.

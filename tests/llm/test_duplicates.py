@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from assaytrail.llm.components import connected_components
-from assaytrail.llm.lines import GROUP_BYTES, SHINGLE, drop_repeated_lines, line_report, repeated_lines
+from assaytrail.llm.lines import GROUP_SHINGLES, SHINGLE, drop_repeated_lines, line_report, repeated_lines
 from assaytrail.llm.passages import drop_repeated_passages, passage_digest
 from assaytrail.llm.simhash import keep_one_per_group, near_fingerprints, simhash_groups
 
@@ -114,8 +114,8 @@ def _edited(rng, line, edits):
     return "".join(line)
 
 
-@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 20_000])
-def test_copies_with_edits_of_their_own_all_go(spark, group_bytes):
+@pytest.mark.parametrize("group_shingles", [GROUP_SHINGLES, 20_000])
+def test_copies_with_edits_of_their_own_all_go(spark, group_shingles):
     """Made-up copies are like their original, but seldom like each other; the original comes late."""
     rng = random.Random(4)
     original = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200))
@@ -124,7 +124,16 @@ def test_copies_with_edits_of_their_own_all_go(spark, group_bytes):
     rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(5)
     expected = _expected_lines(list(enumerate(lines)))
     assert len(expected) == 600
-    assert len(repeated_lines(rows, group_bytes=group_bytes).collect()) >= 0.98 * len(expected)
+    assert len(repeated_lines(rows, group_shingles=group_shingles).collect()) >= 0.98 * len(expected)
+
+
+def test_short_lines_with_one_edit_go(spark):
+    """Made-up lines of 40 to 70 bytes, each followed by a copy with one other character."""
+    rng = random.Random(6)
+    lines = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n)) for n in range(40, 71) for _ in range(5)]
+    texts = [f"{x}\n{_edited(rng, x, 1)}" for x in lines]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(r.removed == [1] for r in line_report(rows).collect()) >= 0.98 * len(lines)
 
 
 def test_cut_text_keeps_columns_and_rows(docs, corpus):
