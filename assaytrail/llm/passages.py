@@ -9,6 +9,10 @@ shards by anchor, so equal windows meet in one shard.
 A shard builds an FM-index of its segments and streams them through it from
 their last word to the first. Where the match is a window long, the range of the
 index holds every place of that window, and with it the first document.
+
+An anchor with very many segments belongs to a passage that as many documents
+have in different surroundings. Its windows don't go to a shard: they are grouped
+by their hashes, which Spark combines in each task before any of them move.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaytrail.llm.fm_index import FmIndex
@@ -25,7 +29,7 @@ from assaytrail.llm.text import mix, run_hashes, slices, span_hashes, text_bytes
 from assaytrail.session import stage_table
 
 ANCHOR = 16
-#: Words that a shard indexes, about, and segments of one anchor beyond which its windows are spread one by one.
+#: Words that a shard indexes, about, and segments of one anchor beyond which its windows are grouped by hash instead.
 SHARD_WORDS, ANCHOR_SEGMENTS = 300_000, 10_000
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _NULL_ID = -(1 << 63)
@@ -128,51 +132,74 @@ def first_documents(words: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, wi
 
 def shared_windows(docs: DataFrame, window: int, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
     """(doc_id, text_hash, starts): the windows of each document that a smaller doc_id has too, by first word."""
-    owner = F.coalesce("doc_id", F.lit(_NULL_ID))
+
+    def owner_of(doc_id: str) -> Column:
+        return F.coalesce(doc_id, F.lit(_NULL_ID))
+
+    owner = owner_of("doc_id")
     anchors = find_segments(docs, window).groupBy("anchor").agg(F.min(owner).alias("a"), F.max(owner).alias("b"))
     places = find_segments(docs, window).join(anchors.where("a < b").select("anchor"), "anchor", "left_semi")
     places = stage_table(places, "passage-places")
     place = F.struct(owner.alias("owner"), "doc_id", "text_hash", "start", "windows")
     distinct = stage_table(places.groupBy("anchor", "segment").agg(F.min(place).alias("place")), "passage-segments")
-    total = distinct.agg(F.sum(F.col("place.windows") + window - 1)).first()[0] or 0
+    crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_segments).select("anchor")
+    crowded = stage_table(crowded, "crowded-anchors")
+    few = distinct.join(crowded, "anchor", "left_anti")
+    total = few.agg(F.sum(F.col("place.windows") + window - 1)).first()[0] or 0
     shards = max(1, total // SHARD_WORDS)
 
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_segments).withColumn("crowded", F.lit(True))
-    wanted = distinct.join(crowded.select("anchor", "crowded"), "anchor", "left").groupBy("place.doc_id", "place.text_hash")
-    wanted = wanted.agg(F.collect_list(F.struct("anchor", "segment", "place.start", "place.windows", "crowded")).alias("wanted"))
+    def with_texts(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("place.doc_id", "place.text_hash")
+        wanted = wanted.agg(F.collect_list(F.struct("anchor", "segment", "place.start", "place.windows")).alias("wanted"))
+        same = F.col("d.text_hash").eqNullSafe(F.col("w.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
+        return docs.alias("d").join(wanted.alias("w"), same).select(owner_of("d.doc_id").alias("owner"), "text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                data, starts, ends, first, words = _hashed_words(part.column("text"))
-                runs = run_hashes(words, window)
+                data, starts, ends, first, _ = _hashed_words(part.column("text"))
                 rows = []
-                for doc_id, begin, segments_of in zip(part.column("doc_id").to_pylist(), first, part.column("wanted").to_pylist()):
+                for doc_id, begin, segments_of in zip(part.column("owner").to_pylist(), first, part.column("wanted").to_pylist()):
                     for s in segments_of:
                         a = begin + s["start"]
-                        pieces = [(s["anchor"], 0, s["windows"])]
-                        if s["crowded"]:  # equal windows meet by their own hash
-                            pieces = [(int(runs[a + i] >> np.uint64(1)), i, 1) for i in range(s["windows"])]
-                        for key, i, n in pieces:
-                            content = data[starts[a + i] : ends[a + i + n + window - 2]].tobytes()
-                            rows.append((key % shards, s["segment"], i, _NULL_ID if doc_id is None else doc_id, content))
-                columns = list(zip(*rows)) or [()] * 5
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-                names = ("shard", "segment", "skip", "owner", "content")
+                        content = data[starts[a] : ends[a + s["windows"] + window - 2]].tobytes()
+                        rows.append((s["anchor"] % shards, s["segment"], doc_id, content))
+                columns = list(zip(*rows)) or [()] * 4
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                names = ("shard", "segment", "owner", "content")
                 yield pa.RecordBatch.from_pydict({n: pa.array(c, t) for n, c, t in zip(names, columns, types)})
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                _, _, _, first, words = _hashed_words(part.column("text"))
+                runs = run_hashes(words, window).view(np.int64)
+                for doc_id, begin, segments_of in zip(part.column("owner").to_pylist(), first, part.column("wanted").to_pylist()):
+                    counts = np.array([s["windows"] for s in segments_of])
+                    skip = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+                    at = begin + np.repeat([s["start"] for s in segments_of], counts) + skip
+                    columns = {
+                        "segment": pa.array(np.repeat([s["segment"] for s in segments_of], counts)),
+                        "skip": pa.array(skip),
+                        "owner": pa.array(np.full(len(at), doc_id, np.int64)),
+                        "run": pa.array(runs[at]),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks()
         data, starts, ends, first, words = _hashed_words(pa.concat_arrays(shard.column("content").chunks))
         firsts = first_documents(words, first[1:], np.asarray(shard.column("owner")), window)
-        return pa.table(
-            {"segment": shard.column("segment"), "skip": shard.column("skip"), "firsts": pa.array(firsts, pa.list_(pa.int64()))}
-        )
-
-    same = F.col("d.text_hash").eqNullSafe(F.col("w.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
-    cuts = docs.alias("d").join(wanted.alias("w"), same).select("d.doc_id", "text", "wanted")
-    cuts = cuts.mapInArrow(cut, "shard long, segment long, skip int, owner long, content binary")
-    found = cuts.groupBy("shard").applyInArrow(search, "segment long, skip int, firsts array<long>")
+        return pa.table({"segment": shard.column("segment"), "firsts": pa.array(firsts, pa.list_(pa.int64()))})
+
+    cuts = with_texts(few).mapInArrow(cut, "shard long, segment long, owner long, content binary")
+    found = cuts.groupBy("shard").applyInArrow(search, "segment long, firsts array<long>")
+    found = found.select("segment", F.lit(0).alias("skip"), "firsts")
+    if not crowded.isEmpty():
+        runs = with_texts(distinct.join(crowded, "anchor", "left_semi"))
+        runs = stage_table(runs.mapInArrow(spell, "segment long, skip int, owner long, run long"), "passage-runs")
+        least = runs.groupBy("run").agg(F.min("owner").alias("first"))
+        found = found.union(runs.join(least, "run").select("segment", "skip", F.array("first")))
     found = stage_table(found, "passage-firsts")
 
     seen = F.transform("firsts", lambda f, i: F.when(f < owner, F.col("start") + F.col("skip") + i))

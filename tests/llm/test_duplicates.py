@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from assaytrail.llm.components import connected_components
 from assaytrail.llm.lines import GROUP_SHINGLES, SHINGLE, drop_repeated_lines, line_report, repeated_lines
@@ -67,6 +69,23 @@ def test_crowded_anchors_give_the_same(docs, corpus):
     assert found == {k: v[:2] for k, v in _expected_passages(corpus).items()}
 
 
+def test_no_index_holds_a_crowded_passage(spark, monkeypatch):
+    """Made-up documents share 60 words between words of their own."""
+    rng, sizes, apply = random.Random(9), [], GroupedData.applyInArrow
+    passage = _words(rng, 60)
+    texts = [" ".join([*_words(rng, 40), *passage, *_words(rng, 40)]) for _ in range(200)]
+
+    def measured(self, *args):
+        sizes.append(self._df.groupBy("shard").agg(F.sum(F.length("content")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return apply(self, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in drop_repeated_passages(rows, anchor_segments=20).collect()}
+    assert found == {k: v[1] for k, v in _expected_passages(list(enumerate(texts))).items()}
+    assert len(sizes) == 1 and sizes[0] < 20 * 100 * len(" ".join(passage)) / 60
+
+
 def test_rows_with_one_id_keep_their_words(spark):
     text = " ".join(map(str, range(80)))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
