@@ -21,7 +21,7 @@ _BLOCK_COLUMNS = "ids binary, matrix binary"
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(id long, vector array<double>) of rows that have both, without NULL, NaN or infinite components.
 
-    Vectors shorter than the longest one are left out: they can't be compared.
+    Shorter vectors are filled up with zeros to the longest one, which leaves all inner products as they are.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -29,7 +29,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
         F.col("id").isNotNull() & (F.size("vector") > 0) & finite
     )
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
-    return usable.where(F.size("vector") == width)
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
+    return usable.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")).otherwise(filled))
 
 
 def to_blocks(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray] = lambda m: m) -> DataFrame:

@@ -19,14 +19,15 @@ from assaytrail.llm.near_search import near_neighbours
 
 @pytest.fixture(scope="module")
 def vectors(spark):
-    """Made-up vectors in clusters, with copies, and rows that can't take part."""
+    """Made-up vectors in clusters, with copies, a shorter and a longer one, and rows that can't take part."""
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(12, 16))
     rows = [(i, (centers[i % 12] + 0.4 * rng.normal(size=16)).astype(np.float32).tolist()) for i in range(2000)]
     rows += [(2000 + i, rows[0][1]) for i in range(300)]
-    odd = [(5001, None), (5002, []), (5003, [None] * 16), (5100, [float("nan")] * 16), (None, rows[1][1]), (5200, [1.0])]
+    odd = [(5001, None), (5002, []), (5003, [None] * 16), (5100, [float("nan")] * 16), (None, rows[1][1])]
+    rows += [(5200, [1.0]), (5300, [*rows[2][1], 0.5])]
     frame = spark.createDataFrame([(i, v, 0) for i, v in rows + odd], "vec_id long, embedding array<float>, rank int")
-    return rows, frame.repartition(3)
+    return [(i, v + [0.0] * (17 - len(v))) for i, v in rows], frame.repartition(3)
 
 
 def _nearest(matrix, ids, every, k):
