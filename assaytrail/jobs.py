@@ -528,6 +528,10 @@ def fuzzy_file_matches(spark: SparkSession, root: str) -> DataFrame:
     return FL.fuzzy_file_matches(t.res_measurement, t.file_content)
 
 
+def files_by_name_part(spark: SparkSession, root: str) -> DataFrame:
+    return FL.files_by_name_part(load_tables(spark, root).file_content)
+
+
 def audit_file_lines(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return FL.audit_file_lines(t.res_measurementsample, t.res_measurement, t.file_content)

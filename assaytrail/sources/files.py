@@ -210,8 +210,9 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     the date-and-operator token) list each candidate file once, under its
     strongest reason.  The two weak reasons (the folder before the slash,
     the token before the first underscore) are shared by many files, so
-    they are summarised per record: the number of such files and the newest
-    of them.  rank is the reason's place in MATCH_REASONS, from 1.
+    they are summarised per record: the number of such files, the newest of
+    them and the shared name_part, under which files_by_name_part lists them
+    all.  name_part is NULL for the pair reasons.  rank is the reason's place in MATCH_REASONS, from 1.
     """
     rp = name_parts("record_name")
     rec = measurements.where(F.col("record_name").isNotNull()).select(
@@ -245,7 +246,7 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     )
     best = pair_rows.groupBy("measurement_id", "file_id").agg(F.min("rank").alias("rank"))
     pair_rows = pair_rows.join(best, ["measurement_id", "file_id", "rank"]).dropDuplicates(["measurement_id", "file_id"])
-    pair_rows = pair_rows.withColumn("candidate_files", F.lit(1).cast("long"))
+    pair_rows = pair_rows.withColumn("candidate_files", F.lit(1).cast("long")).withColumn("name_part", F.lit(None).cast("string"))
 
     def summary(rank, part):
         newest = F.max(F.struct("date_created", "file_id", "file_name", "file_size"))
@@ -263,21 +264,35 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
             F.col("n.date_created").alias("date_created"),
             F.lit(rank).alias("rank"),
             "candidate_files",
+            F.col("_part").alias("name_part"),
         )
 
     reasons = F.element_at(F.array(*[F.lit(r) for r in MATCH_REASONS]), F.col("rank"))
     return (
         pair_rows.unionByName(summary(4, "prefix"))
         .unionByName(summary(5, "head"))
-        .select("measurement_id", "record_name", reasons.alias("match_reason"), F.col("rank").cast("int"), *out_cols[2:], "candidate_files")
+        .select("measurement_id", "record_name", reasons.alias("match_reason"), F.col("rank").cast("int"), *out_cols[2:], "candidate_files", "name_part")
     )
 
 
+def files_by_name_part(files: DataFrame) -> DataFrame:
+    """Every stored file under the name parts that the weak reasons of fuzzy_file_matches compare.
+
+    One row per file and reason; joined to a record's row by match_reason and
+    name_part, they are all of its candidates.
+    """
+    parts = name_parts("name")
+    reasons = [F.struct(F.lit(MATCH_REASONS[r - 1]).alias("match_reason"), parts[p].alias("name_part")) for r, p in ((4, "prefix"), (5, "head"))]
+    listed = files.select(F.inline(F.array(*reasons)), F.col("id").alias("file_id"), F.col("name").alias("file_name"), "file_size", "date_created")
+    return listed.where(F.col("name_part").isNotNull())
+
+
 __all__ = [
     "audit_file_lines",
     "extract_file_readings",
     "fuzzy_file_matches",
     "file_lines",
+    "files_by_name_part",
     "locate_files",
     "match_files",
     "parse_file_records",

@@ -6,7 +6,7 @@ folder/OV_<date>_op<n>_<seq>.csv convention.
 
 import datetime as dt
 
-from assaytrail.sources.files import fuzzy_file_matches
+from assaytrail.sources.files import files_by_name_part, fuzzy_file_matches
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -62,3 +62,16 @@ def test_weak_reasons_are_summarised_not_paired(spark):
     head = by[("M1", "TOKEN_AFTER_SLASH")]
     assert head.candidate_files == 5
     assert len([r for r in rows if r.measurement_id == "M1" and r.match_reason == "TOKEN_AFTER_SLASH"]) == 1
+
+
+def test_all_files_of_a_weak_reason_can_be_reached(spark):
+    meas, files = _frames(spark)
+    rows = fuzzy_file_matches(meas, files).where("rank in (4, 5)")
+    listed = rows.select("measurement_id", "match_reason", "name_part", "candidate_files").join(
+        files_by_name_part(files), ["match_reason", "name_part"]
+    )
+    found = {}
+    for r in listed.collect():
+        found.setdefault((r.measurement_id, r.match_reason, r.candidate_files), set()).add(r.file_id)
+    assert len(found) == rows.count() and all(n == len(ids) for (_, _, n), ids in found.items())
+    assert len(found["M1", "TOKEN_AFTER_SLASH", 5]) == 5
