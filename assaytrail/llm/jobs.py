@@ -12,7 +12,10 @@ from assaytrail.llm.mixing import mix_sources
 from assaytrail.llm.near_search import near_neighbours
 from assaytrail.llm.packing import packed_pieces
 from assaytrail.llm.passages import passage_digest
+from assaytrail.llm.phrases import mine_phrases
+from assaytrail.llm.ranked_search import rank_documents
 from assaytrail.llm.simhash import simhash_groups
+from assaytrail.llm.sketches import compare_editions
 from assaytrail.llm.token_files import token_file_digest
 from assaytrail.llm.token_ids import read_tokenizer
 
@@ -69,3 +72,18 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each of the `documents` without passages of 50 words that an earlier one has."""
     return passage_digest(_documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each text of `benchmark` best, ranked by their shared words."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language in `documents` whose words belong together most."""
+    return mine_phrases(_documents(spark, folder))
+
+
+def edition_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraph fingerprints of all `documents`, compared with an edited text and with the next document."""
+    return compare_editions(_documents(spark, folder))
