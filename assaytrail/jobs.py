@@ -26,6 +26,7 @@ from assaytrail.operators import tasks as TK
 from assaytrail.operators.asof import pick_context_asof as _pick_context_asof
 from assaytrail.operators.resolve import packet_rows, packet_slot_samples as _packet_slot_samples
 from assaytrail.operators.resolve import resolve_samples as _resolve_samples
+from assaytrail.plans import changes as CH
 from assaytrail.plans import diagnostics as D
 from assaytrail.plans import readings as RD
 from assaytrail.plans import refresh as R
@@ -41,10 +42,12 @@ from assaytrail.plans.report import (
 from assaytrail.plans.report import suppress_zeros as _suppress_zeros
 from assaytrail.session import fresh_work_dir
 from assaytrail.sources import files as FL
+from assaytrail.sources import links as LK
 from assaytrail.sources import sinks as SK
 from assaytrail.sources.tables import load_summary, load_tables
 from assaytrail.streaming import feeds as SF
 from assaytrail.streaming import readings as SR
+from assaytrail.streaming import refresh as SRF
 
 # Default change mark of the refresh jobs, and the run start they record.
 DEFAULT_MARK = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -238,10 +241,24 @@ def replace_plan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from assaytrail.streaming.refresh import run_stream_refresh
-
     work = fresh_work_dir(spark, "stream_refresh")
-    return run_stream_refresh(spark, root, work, DEFAULT)
+    return SRF.run_stream_refresh(spark, root, work, DEFAULT)
+
+
+def link_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index the tasks and steps from before the mark, update it with the later ones, and return all links."""
+    work, t = fresh_work_dir(spark, "links"), load_tables(spark, root)
+    early = F.col("last_updated") < R.as_ts(OUTDATED_SINCE)
+    for rows in (early, ~early):
+        LK.update_links(f"{work}/index", t.req_task.where(rows), t.pex_proc_elem_exec.where(rows))
+    return LK.with_plan_ids(LK.read_links(spark, f"{work}/index"), t.req_runset)
+
+
+def stream_change_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the stored report from all changed rows, and say how many of each kind reached each plan."""
+    work = fresh_work_dir(spark, "stream_notices")
+    SRF.run_stream_refresh(spark, root, work, DEFAULT)
+    return CH.summarise_reach(SRF.read_reached(spark, work))
 
 
 def stream_latest_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -1,45 +1,70 @@
-"""Streaming refresh: value deliveries drive per-plan replacement of report rows.
+"""Streaming refresh: changed rows of six tables drive the replacement of their plans' report rows.
 
-Only the change notices are streamed.  Each micro-batch maps its values to
-the plans they reach, recomputes those plans from the current source tables
-and replaces their rows.  The replacement is idempotent per plan, so a batch
-replayed from the checkpoint after a failure leaves the same table: no loss,
-no doubling.  There is no stream-stream join and no keyed state.
+Plans, tasks, samples, parameters, values and steps are read as streams of changed
+rows and merged into one feed of notices with one checkpoint. Each micro-batch
+traces its notices to plans, recomputes those plans from the current source
+tables and replaces their rows. Notices and rows are both replaced by batch or
+plan, so a batch replayed from the checkpoint after a failure leaves the same
+tables: no loss, no doubling. There is no stream-stream join and no keyed state.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from assaytrail.config import DEFAULT, ReportConfig
+from assaytrail.plans.changes import NOTICE_KEYS, notices, reached_plans
 from assaytrail.plans.refresh import fresh_rows
 from assaytrail.sources.sinks import read_report, replace_by_key, reset_report
 from assaytrail.sources.tables import load_tables
 from assaytrail.streaming.feeds import read_table_stream
-from assaytrail.streaming.readings import value_plans
 
+REACHED = "runset_id string, kind string, row_id string, last_updated timestamp_ntz"
+
+
+def change_feed(spark: SparkSession, feed: str) -> DataFrame:
+    """One stream of notices from the changed rows of all six tables in folder `feed`."""
+    return reduce(DataFrame.unionByName, (notices(name, read_table_stream(spark, feed, name)) for name in NOTICE_KEYS))
 
-def start_stream_refresh(spark: SparkSession, root: str, target: str, work: str, cfg: ReportConfig = DEFAULT, available_now: bool = True):
-    stream = read_table_stream(spark, root, "cor_parameter_value").select("parent_identity")
+
+def start_stream_refresh(
+    spark: SparkSession,
+    root: str,
+    target: str,
+    work: str,
+    cfg: ReportConfig = DEFAULT,
+    available_now: bool = True,
+    feed: str | None = None,
+) -> StreamingQuery:
+    """Follow the changed rows that arrive in `feed` (default: `root`) and keep the report at `target` current.
+
+    `root` holds the source tables as they are now. What was reached is kept under
+    `work`, for `read_reached`.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The map is built anew, so values of tasks added since the last batch reach their plans.
+        # Links are found anew, so changes of tasks added since the last batch reach their plans.
         t = load_tables(spark, root)
-        plans = batch.distinct().join(value_plans(t), "parent_identity").select("runset_id").distinct()
-        path = f"{work}/batches/{batch_id}/plans"
-        plans.write.mode("overwrite").parquet(path)
-        plans = spark.read.schema(plans.schema).parquet(path)
-        if plans.limit(1).count() == 0:
-            return
-        fresh = fresh_rows(t, plans, cfg)
-        replace_by_key(spark, target, fresh, plans.select(F.col("runset_id").alias("task_plan_id")), cfg.backfill_step)
-
-    w = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(per_batch)
+        path = f"{work}/reached/batch={batch_id}"
+        reached_plans(batch, t).write.mode("overwrite").parquet(path)
+        plans = spark.read.schema(REACHED).parquet(path).select("runset_id").distinct()
+        if not plans.isEmpty():
+            replace_by_key(spark, target, fresh_rows(t, plans, cfg), plans.select(F.col("runset_id").alias("task_plan_id")), cfg.backfill_step)
+
+    w = change_feed(spark, feed or root).writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(per_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def read_reached(spark: SparkSession, work: str) -> DataFrame:
+    """Every plan that a changed row has reached so far: runset_id, kind, row_id, last_updated."""
+    return spark.read.schema(REACHED).parquet(f"{work}/reached").distinct()
+
+
 def run_stream_refresh(spark: SparkSession, root: str, work: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Create an empty report table, run the stream to the end of the available feed, twice.
 
