@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from assaytrail.config import DEFAULT
 from assaytrail.operators import cells as C
+from assaytrail.operators import field_names as FD
+from assaytrail.operators import history as H
 from assaytrail.operators import measurements as M
 from assaytrail.operators import samples as SM
 from assaytrail.operators import status as ST
@@ -28,6 +30,7 @@ from assaytrail.operators.resolve import packet_rows, packet_slot_samples as _pa
 from assaytrail.operators.resolve import resolve_samples as _resolve_samples
 from assaytrail.plans import changes as CH
 from assaytrail.plans import diagnostics as D
+from assaytrail.plans import funnel as FN
 from assaytrail.plans import readings as RD
 from assaytrail.plans import refresh as R
 from assaytrail.plans import specifications as SP
@@ -40,11 +43,15 @@ from assaytrail.plans.report import (
     zero_screened,
 )
 from assaytrail.plans.report import suppress_zeros as _suppress_zeros
-from assaytrail.session import fresh_work_dir
+from assaytrail.session import fresh_work_dir, stage_table
+from assaytrail.sources import exports as EX
 from assaytrail.sources import files as FL
 from assaytrail.sources import links as LK
+from assaytrail.sources import profiles as PF
 from assaytrail.sources import sinks as SK
-from assaytrail.sources.tables import load_summary, load_tables
+from assaytrail.sources import text_index as TX
+from assaytrail.sources.schemas import SCHEMAS
+from assaytrail.sources.tables import load_summary, load_tables, read_raw
 from assaytrail.streaming import feeds as SF
 from assaytrail.streaming import readings as SR
 from assaytrail.streaming import refresh as SRF
@@ -56,6 +63,7 @@ DEFAULT_RUN_START = dt.datetime(2026, 3, 1, 0, 0, 0)
 FIND_TARGETS = (Decimal("12.5"), Decimal("0"))
 TRACE_TERMS = ("moisture",)
 FIELD_LOOKUP = ("meter_number", "2")
+TEXT_TERMS = ["odour", "LOT-0001", "14.1", "x"]
 COHORTS = (("S0000000001", "good"), ("S0000000002", "good"), ("S0000000003", "failing"), ("S0000000004", "failing"))
 SPEC_TEST, SPEC_PARAMETER = "Moisture check", "MOISTURE"
 OUTDATED_SINCE = dt.datetime(2025, 1, 1)
@@ -180,6 +188,21 @@ def preview_report(spark: SparkSession, root: str) -> DataFrame:
     return label_report(rep.orderBy(*order).limit(PREVIEW_ROWS))
 
 
+def export_results(spark: SparkSession, root: str) -> DataFrame:
+    """All hand-entered results in one order with gapless row numbers, written as files that continue each other."""
+    path = f"{fresh_work_dir(spark, 'export')}/rows"
+    return EX.numbered_export(manual_results(spark, root), ["runset_id", "sample_id", "characteristic", "result_entered", "value_id"], path)
+
+
+def resumable_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all hand-entered results in eight groups of plan ranges, broken off after four and continued."""
+    path = f"{fresh_work_dir(spark, 'load')}/results"
+    rows = stage_table(manual_results(spark, root), "manual-results")
+    EX.load_in_groups(rows, path, stop_after=4)
+    EX.load_in_groups(rows, path)
+    return EX.loaded_ranges(EX.read_loaded(spark, path, rows.schema))
+
+
 # Storage and refresh ---------------------------------------------------------
 
 
@@ -437,6 +460,17 @@ def render_results(spark: SparkSession, root: str) -> DataFrame:
     return C.render_results(load_tables(spark, root).cor_parameter_value)
 
 
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.value_history(load_tables(spark, root).cor_parameter_value)
+
+
+def packet_field_names(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return FD.packet_field_names(
+        t.cor_parameter_value, t.pex_proc_elem_exec_param, t.pex_proc_elem_exec, t.res_measurement, t.res_measurementsample, DEFAULT
+    )
+
+
 def rows_with_field(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return C.rows_with_field(t.cor_parameter_value, t.pex_proc_elem_exec_param, *FIELD_LOOKUP)
@@ -566,6 +600,18 @@ def describe_packets(spark: SparkSession, root: str) -> DataFrame:
     return D.describe_packets(load_tables(spark, root), DEFAULT)
 
 
+def find_text(spark: SparkSession, root: str) -> DataFrame:
+    """Index the texts of all value cells, and look some up."""
+    index = f"{fresh_work_dir(spark, 'text-index')}/index"
+    TX.build_text_index(read_raw(spark, root, "cor_parameter_value"), index)
+    return TX.find_text(spark, index, TEXT_TERMS)
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, distinct values, range and most frequent value of every column of every source table, as stored."""
+    return PF.profile_tables({name: read_raw(spark, root, name) for name in SCHEMAS})
+
+
 def trace_parameters(spark: SparkSession, root: str) -> DataFrame:
     return D.trace_parameters(load_tables(spark, root), TRACE_TERMS, DEFAULT)
 
@@ -582,9 +628,25 @@ def plan_task_listing(spark: SparkSession, root: str) -> DataFrame:
     return D.plan_task_listing(load_tables(spark, root), DEFAULT)
 
 
+def _funnel(r: ResultReport) -> DataFrame:
+    t = r.t
+    resolved = _resolve_samples(r.packets(), t.pex_proc_elem_exec, r.slots, t.res_measurementsample, t.sam_sample, DEFAULT)
+    results = C.select_result(t.cor_parameter_value, t.pex_proc_elem_exec_param, DEFAULT)
+    return stage_table(FN.attribution_funnel(t, resolved, r.slots, results, DEFAULT), "funnel")
+
+
+def attribution_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Where each sample without an instrument reading is lost; what sets such samples apart is written to a table."""
+    funnel = _funnel(_report(spark, root))
+    FN.stage_summary(funnel).write.parquet(f"{fresh_work_dir(spark, 'funnel')}/stages")
+    return funnel
+
+
 def compare_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    cohorts = spark.createDataFrame(list(COHORTS), "sample_id string, cohort string")
-    return D.compare_cohorts(load_tables(spark, root), cohorts, DEFAULT)
+    """All samples with an instrument reading beside all without one, with each of their measurement rows."""
+    r = _report(spark, root)
+    cohorts = _funnel(r).select("sample_id", F.when(F.col("has_reading"), "good").otherwise("failing").alias("cohort")).distinct()
+    return D.compare_cohorts(r.t, cohorts, r.slots, DEFAULT)
 
 
 def entity_history(spark: SparkSession, root: str) -> DataFrame:

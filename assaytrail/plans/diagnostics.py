@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaytrail.config import DEFAULT, ReportConfig
-from assaytrail.functions.columns import list_length
+from assaytrail.functions.columns import join_any_key, list_length
 from assaytrail.operators.cells import PACKET_ROW, packet_metadata, select_result
 from assaytrail.operators.measurements import row_alignment, step_contexts, step_urns
 from assaytrail.operators.resolve import packet_rows, packet_slot_samples, resolve_samples
@@ -340,25 +340,25 @@ def compare_alignment(t: Tables, cfg: ReportConfig = DEFAULT) -> DataFrame:
     )
 
 
-def compare_cohorts(t: Tables, cohorts: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def compare_cohorts(t: Tables, cohorts: DataFrame, slots: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Cohorts of samples side by side through each attribution stage.
 
-    `cohorts` has sample_id and cohort.  Samples with no measurement keep a
-    row with NULL measurement columns.
+    `cohorts` has sample_id and cohort. A sample's measurement rows are those mapped
+    to it and those that carry its ID or name as typed, since failing samples are
+    often the unmapped ones. Samples with no measurement keep a row with NULL
+    measurement columns.
     """
-    s = t.sam_sample.select(F.col("id").alias("sample_row_id"), "sample_id").join(cohorts, "sample_id")
-    slots = task_slots(t.req_task, t.pex_proc_elem_exec, cfg)
+    s = t.sam_sample.select(F.col("id").alias("sample_row_id"), "sample_id", "name").join(cohorts, "sample_id")
     listed = slots.groupBy(F.col("token").alias("sample_id")).agg(
         F.count(F.lit(1)).alias("slots"), F.min("global_index").alias("first_global_index")
     )
-    meas = (
-        t.res_measurementsample.dropDuplicates(["id"])
-        .select(F.col("mapped_sample_id").alias("sample_row_id"), F.col("id").alias("row_id"), "measurement_id", "context", "row_index", F.col("sample_id").alias("instrument_sample_id"))
+    meas = t.res_measurementsample.dropDuplicates(["id"]).select(
+        F.col("id").alias("row_id"), "measurement_id", "context", "row_index", "mapped_sample_id", F.col("sample_id").alias("instrument_sample_id")
     )
+    keys = [("sample_row_id", "mapped_sample_id"), ("sample_id", "instrument_sample_id"), ("name", "instrument_sample_id")]
     ctx = step_urns(t.pex_proc_elem_exec, cfg).select("context", "step_id", "execution_id")
     return (
-        s.join(listed, "sample_id", "left")
-        .join(meas, "sample_row_id", "left")
+        join_any_key(s.join(listed, "sample_id", "left"), meas, keys, "sample_row_id", "row_id", "left")
         .join(ctx, "context", "left")
         .select(
             "cohort",
@@ -369,9 +369,9 @@ def compare_cohorts(t: Tables, cohorts: DataFrame, cfg: ReportConfig = DEFAULT)
             "measurement_id",
             "row_index",
             "instrument_sample_id",
+            (F.col("mapped_sample_id") == F.col("sample_row_id")).alias("mapped"),
             "step_id",
             "execution_id",
-            (F.col("instrument_sample_id") == F.col("sample_id")).alias("typed_id_matches"),
         )
     )
 

@@ -68,6 +68,10 @@ SCHEMAS: dict[str, StructType] = {
         ("id", S), ("name", S), ("mime_type", S), ("file_size", L), ("content", BIN),
         ("date_created", TS), ("last_updated", TS),
     ),
+    "file_metadata": _schema(
+        ("id", S), ("name", S), ("storage_type", S), ("mime_type", S), ("file_size", L), ("date_created", TS),
+        ("last_updated", TS),
+    ),
     "req_activity": _schema(
         ("task_id", S), ("name", S), ("method_id", S), ("description", S), ("specification_method_id", S),
     ),
@@ -80,7 +84,9 @@ SCHEMAS: dict[str, StructType] = {
 
 # Tables that only the specification reports read.
 SPECIFICATION_TABLES = ("req_activity", "sam_spec_mthd_char", "res_location")
-SOURCE_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in SPECIFICATION_TABLES)
+# The list of files kept outside the database, which no report reads.
+OUTSIDE_FILES = "file_metadata"
+SOURCE_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in (*SPECIFICATION_TABLES, OUTSIDE_FILES))
 
 # Surrogate-key columns (32 hex digits) per table; they are upper-cased at load.
 ID_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -96,6 +102,7 @@ ID_COLUMNS: dict[str, tuple[str, ...]] = {
     "res_measurement": ("id", "equipment_id"),
     "res_measurementsample": ("id", "measurement_id", "mapped_sample_id"),
     "file_content": ("id",),
+    "file_metadata": ("id",),
     "req_activity": ("task_id", "specification_method_id"),
     "sam_spec_mthd_char": ("id", "specification_method_id", "parameter_id"),
     "res_location": ("sample_id",),
