@@ -9,6 +9,8 @@ applied only to rows the earlier tiers missed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +54,13 @@ def resolve_samples(
     mrows: DataFrame,
     samples: DataFrame,
     cfg: ReportConfig = DEFAULT,
+    stage: Callable[[DataFrame, str], DataFrame] = lambda df, _: df,
 ) -> DataFrame:
     """Cascade attribution of packet rows.
 
+    The first tier settles most rows, and only the rest goes on to the others.
+    `stage` may write the first tier's result, which is read twice, and read it back.
+
     `packets` has step_id, item_index, group_index and packet_sample_id (and
     may carry more columns, which pass through).  Output adds execution_id,
     sample_row_id, sample_id, tier (1, 2, 3 or 0), task_row_id (the tier's
@@ -81,47 +87,40 @@ def resolve_samples(
     p = p.join(
         s_bid.select(F.col("_bid").alias("slot_token"), F.col("_rid").alias("s1_row_id")), "slot_token", "left"
     )
-    # Tier 2: first mapped sample at this row index in the step's context.
-    fm = first_mapping(mrows).select(
-        F.col("context").alias("_ctx"), F.col("row_index").alias("_ri"), F.col("mapped_sample_id").alias("_mapped")
-    )
-    p = p.join(fm, (p.context == fm._ctx) & (p.item_index == fm._ri) & p.s1_row_id.isNull(), "left").drop("_ctx", "_ri")
-    s2 = samples.select(F.col("id").alias("_mapped"), F.col("sample_id").alias("s2_sample_id"))
-    p = p.join(s2, "_mapped", "left").withColumn("s2_row_id", F.when(F.col("s2_sample_id").isNotNull(), F.col("_mapped"))).drop("_mapped")
-    t2 = sl.select(
-        F.col("execution_id").alias("_ex"), F.col("token").alias("_tok"), F.col("task_row_id").alias("t2_task_row_id")
+    p = stage(p, "first-tier")
+    settled = p.where("s1_row_id is not null").select(
+        *packets.columns,
+        "execution_id",
+        "slot_task_row_id",
+        F.col("slot_task_row_id").alias("task_row_id"),
+        F.lit(None).cast("string").alias("t2_task_row_id"),
+        F.col("s1_row_id").alias("sample_row_id"),
+        F.col("slot_token").alias("sample_id"),
+        F.lit(1).alias("tier"),
     )
-    p = p.join(
-        t2,
-        (p.execution_id == t2._ex) & (p.s2_sample_id == t2._tok) & p.s1_row_id.isNull(),
-        "left",
-    ).drop("_ex", "_tok")
+    rest = p.where("s1_row_id is null").drop("s1_row_id", "slot_token")
+
+    # Tier 2: first mapped sample at this row index in the step's context.
+    mapped = first_mapping(mrows).join(samples.select(F.col("id").alias("mapped_sample_id"), F.col("sample_id").alias("s2_sample_id")), "mapped_sample_id")
+    mapped = mapped.select("context", F.col("row_index").alias("item_index"), F.col("mapped_sample_id").alias("s2_row_id"), "s2_sample_id")
+    rest = rest.join(mapped, ["context", "item_index"], "left")
+    listing = sl.select("execution_id", F.col("token").alias("s2_sample_id"), F.col("task_row_id").alias("t2_task_row_id"))
+    rest = rest.join(listing, ["execution_id", "s2_sample_id"], "left")
     # Tier 3: the sample ID typed at the instrument.
-    s3 = samples.select(F.col("sample_id").alias("_pid"), F.col("id").alias("s3_row_id"))
-    p = p.join(
-        s3, (p.packet_sample_id == s3._pid) & p.s1_row_id.isNull() & p.s2_row_id.isNull(), "left"
-    ).drop("_pid")
-    tier = (
-        F.when(F.col("s1_row_id").isNotNull(), 1)
-        .when(F.col("s2_row_id").isNotNull(), 2)
-        .when(F.col("s3_row_id").isNotNull(), 3)
-        .otherwise(0)
-    )
-    return (
-        p.withColumn("tier", tier.cast("int"))
-        .withColumn("sample_row_id", F.coalesce("s1_row_id", "s2_row_id", "s3_row_id"))
-        .withColumn(
-            "sample_id",
-            F.when(F.col("tier") == 1, F.col("slot_token"))
-            .when(F.col("tier") == 2, F.col("s2_sample_id"))
-            .when(F.col("tier") == 3, F.col("packet_sample_id")),
-        )
-        .withColumn(
-            "task_row_id",
-            F.when(F.col("tier") == 1, F.col("slot_task_row_id")).when(F.col("tier") == 2, F.col("t2_task_row_id")),
-        )
-        .drop("s1_row_id", "s2_row_id", "s3_row_id", "s2_sample_id", "slot_token", "context")
-    )
+    typed = samples.select(F.col("sample_id").alias("_pid"), F.col("id").alias("s3_row_id"))
+    rest = rest.join(typed, (F.col("packet_sample_id") == F.col("_pid")) & F.col("s2_row_id").isNull(), "left")
+    tier = F.when(F.col("s2_row_id").isNotNull(), 2).when(F.col("s3_row_id").isNotNull(), 3).otherwise(0)
+    rest = rest.select(
+        *packets.columns,
+        "execution_id",
+        "slot_task_row_id",
+        F.col("t2_task_row_id").alias("task_row_id"),
+        "t2_task_row_id",
+        F.coalesce("s2_row_id", "s3_row_id").alias("sample_row_id"),
+        F.coalesce("s2_sample_id", "_pid").alias("sample_id"),
+        tier.alias("tier"),
+    )
+    return settled.unionByName(rest)
 
 
 def context_ordinals(mrows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from assaytrail.operators.resolve import resolve_samples
 from assaytrail.operators.samples import sample_attributes, scoped_samples
 from assaytrail.operators.status import sample_status, state_flags
 from assaytrail.operators.tasks import linked_active_tasks, task_slots
-from assaytrail.sources.files import extract_file_readings, match_files
+from assaytrail.sources.files import extract_file_readings
 from assaytrail.session import stage_table
 from assaytrail.sources.tables import Tables
 
@@ -237,6 +237,7 @@ class ResultReport:
             t.res_measurementsample,
             t.sam_sample,
             self.cfg,
+            self._stage,
         )
 
     def equipment_rows(self) -> DataFrame:
@@ -324,11 +325,9 @@ class ResultReport:
         scope = self.fallback_scope(equipment)
         t = self.t
         meas = t.res_measurement.join(scope.select(F.col("measurement_id").alias("id")).distinct(), "id", "left_semi")
-        files = t.file_content
-        matched = match_files(meas, files).select("file_id").distinct()
-        files = files.join(matched.withColumnRenamed("file_id", "id"), "id", "left_semi")
         mrows = scope.select(F.col("row_id").alias("id"), "measurement_id", F.col("instrument_sample_id").alias("sample_id"))
-        found = extract_file_readings(mrows, meas, files)
+        # Files are parsed where they are read, and only their records are joined.
+        found = extract_file_readings(mrows, meas, t.file_content)
         return scope.join(found, "row_id")
 
     def file_branch(self, equipment: DataFrame | None = None) -> DataFrame:

@@ -69,7 +69,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     return t.select("file_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")).select(
         "file_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 
@@ -130,19 +130,14 @@ def audit_file_lines(mrows: DataFrame, measurements: DataFrame, files: DataFrame
         .select("file_id", F.lower("field").alias("_key"))
         .distinct()
     )
+    searched = pairs.withColumn("_key", F.lower("sample_id")).join(fields.withColumn("_hit", F.lit(True)), ["file_id", "_key"], "left")
+    rest = searched.where("_hit is null")
+    # Whole texts are only needed for what no field equals, and once for each file and ID.
     text = read_file_text(files).select("file_id", F.lower("text").alias("_text"))
-    with_field = pairs.withColumn("_key", F.lower("sample_id")).join(
-        fields.withColumn("_hit", F.lit(True)), ["file_id", "_key"], "left"
-    )
-    return with_field.join(text, "file_id").select(
-        "row_id",
-        "file_id",
-        "sample_id",
-        F.when(F.col("_hit"), F.lit("field"))
-        .when(F.col("_text").contains(F.col("_key")), F.lit("substring"))
-        .otherwise(F.lit("absent"))
-        .alias("presence"),
-    )
+    inside = rest.select("file_id", "_key").distinct().join(text, "file_id").where(F.contains("_text", "_key")).select("file_id", "_key", F.lit("substring").alias("_in"))
+    rest = rest.join(inside, ["file_id", "_key"], "left").withColumn("presence", F.coalesce("_in", F.lit("absent")))
+    found = searched.where("_hit").withColumn("presence", F.lit("field"))
+    return found.select("row_id", "file_id", "sample_id", "presence").unionByName(rest.select("row_id", "file_id", "sample_id", "presence"))
 
 
 def locate_files(measurements: DataFrame, files: DataFrame, preview_chars: int = 200) -> DataFrame:

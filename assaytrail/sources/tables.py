@@ -19,6 +19,11 @@ from assaytrail.functions.columns import blank_to_null, normalise_hex_id
 from assaytrail.sources.schemas import ID_COLUMNS, RAW_COLUMNS, SCHEMAS, SOURCE_TABLES
 
 
+# JSON options under which rows that differ in any value differ as text: times keep their microseconds.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WHOLE_VALUES = {"ignoreNullFields": "false", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -95,7 +100,7 @@ def load_summary(spark: SparkSession, root: str, names: Iterable[str] = SOURCE_T
     for name in names:
         raw = read_raw(spark, root, name)
         first = raw.columns[0]
-        whole = F.sha2(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), 256).alias("_row")
+        whole = F.sha2(F.to_json(F.struct(*raw.columns), _WHOLE_VALUES), 256).alias("_row")
         grouped = raw.select(first, whole).groupBy(first, "_row").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             grouped.agg(

@@ -1,5 +1,6 @@
 """File parsing and reading extraction against a plain-Python version of the rules."""
 
+import datetime as dt
 import os
 import re
 from collections import Counter
@@ -8,7 +9,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from assaytrail import jobs
+from assaytrail.sources.files import parse_file_records
+from assaytrail.sources.schemas import SCHEMAS
+from assaytrail.sources.tables import load_summary
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 READING = re.compile(r"^(-?[0-9]+(\.[0-9]+)?)")
@@ -144,3 +150,19 @@ def test_audit_file_lines(spark, folder):
             want[(r["id"], fid)] = (sid, presence)
     got = {(r.row_id, r.file_id): (r.sample_id, r.presence) for r in jobs.audit_file_lines(spark, root).collect()}
     assert got == want
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    rows = [("f", bytearray(b"Data,1,d,X1,1,14.1\r\r\nData,1,d,X2,1,5\r\n"))]
+    files = spark.createDataFrame(rows, "id string, content binary").selectExpr("*", "id as name", "'text/csv' as mime_type", "length(content) as file_size")
+    assert [r.reading_text for r in parse_file_records(files).orderBy("line_no").collect()] == ["14.1\r", "5"]
+
+
+def test_rows_that_differ_in_microseconds_are_not_repeats(spark, tmp_path):
+    time = dt.datetime(2025, 1, 1, microsecond=5)
+    rows = [("u", "n", time), ("u", "n", time), ("u", "n", time.replace(microsecond=6))]
+    read = SCHEMAS["req_runset"]
+    df = spark.createDataFrame(rows, "id string, name string, last_updated timestamp_ntz")
+    df.select(*(df[f.name] if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in read)).write.parquet(str(tmp_path / "req_runset.parquet"))
+    summary = load_summary(spark, str(tmp_path), ["req_runset"]).first()
+    assert (summary.rows_read, summary.repeated_rows) == (3, 1)
