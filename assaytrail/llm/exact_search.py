@@ -16,6 +16,7 @@ from assaytrail.llm.vectors import best_of_row, search_blocks, to_blocks, usable
 
 #: Queries whose dense score arrays are held at once.
 QUERIES_AT_ONCE = 64
+LARGEST = 1_000_000
 
 
 def accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -39,7 +40,9 @@ def exact_top_k(rows: DataFrame, k: int = 10, scale: int = 1024, query_every: in
     product. Queries are the rows whose vec_id is divisible by `query_every`;
     their own id is no candidate. Columns: query_id, rank (from 1), vec_id,
     score; ties go to the smaller vec_id. Rows without an id, or whose vector is
-    NULL, empty or has a NULL or non-finite component, take no part.
+    NULL, empty or has a NULL or non-finite component, take no part, nor do those
+    with a component of a million or more, whose scores would pass 64 bits. Of rows
+    with the same id, the one with the greatest vector counts.
     """
 
     def search(query_ids, queries, ids, matrix):
@@ -51,7 +54,7 @@ def exact_top_k(rows: DataFrame, k: int = 10, scale: int = 1024, query_every: in
                 at.append(np.full(len(best), q)), found.append(ids[best]), scores.append(row[best])
         return np.concatenate(at), np.concatenate(found), np.concatenate(scores)
 
-    vectors = usable_vectors(rows, "vec_id", "embedding")
+    vectors = usable_vectors(rows, "vec_id", "embedding").where(F.forall("vector", lambda x: F.abs(x) < LARGEST))
 
     def whole(matrix: np.ndarray) -> np.ndarray:
         return np.floor(scale * matrix).astype(np.int64)

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from assaytrail.llm.text import slices
 
 UNDETERMINED = "und"
-#: Each language's dictionary is made of about so many sampled texts, of so many leading characters each.
+#: Each language's dictionary is made of about so many sampled texts, of so many characters each.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 100, 2000
+#: Places, from a text's beginning to its end, that its characters are taken from.
+PLACES = 4
 #: Texts are compressed in pieces of so many bytes, so that the dictionary counts in long texts as in short ones.
 PIECE = 1024
 _LETTER = regex.compile(r"\p{L}")
@@ -48,8 +50,8 @@ def learn_languages(
     """Language -> dictionary, from the texts of `labelled` (doc_id, text, lang); NULL texts and langs are ignored.
 
     About `sample_texts` texts of each language, picked by a hash of doc_id,
-    reach the driver with `sample_characters` characters each; equal beginnings
-    count once.
+    reach the driver with `sample_characters` characters each, taken from all over
+    the text; equal samples count once.
     """
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -59,7 +61,11 @@ def learn_languages(
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1e6
     picked = known.where(draw < F.element_at(share, F.col("lang")))
     texts: dict[str, set[bytes]] = {lang: set() for lang in counts}
-    for row in picked.select("lang", F.substring("text", 1, sample_characters).alias("text")).toLocalIterator():
+    size, length = sample_characters // PLACES, F.length("text")
+    starts = [F.floor((length - size) * i / (PLACES - 1)).cast("int") + 1 for i in range(PLACES)]
+    sample = F.concat_ws(" ", *(F.substring("text", start, F.lit(size)) for start in starts))
+    sample = F.when(length <= sample_characters, F.col("text")).otherwise(sample)
+    for row in picked.select("lang", sample.alias("text")).toLocalIterator():
         texts[row["lang"]].add(_plain(row["text"]))
     return {
         lang: b"\n".join(sorted(found)[:: max(1, len(found) // sample_texts)][:sample_texts])

@@ -99,11 +99,14 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     ending = F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
     for row in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         total[row["ending"]], distinct[row["ending"]] = row["n"], row["words"]
+    n_all, distinct_all = int(total.sum()), int(distinct.sum())
+    if not distinct_all:
+        distinct[END & (ENDINGS - 1)] = 1  # without texts, the end is the only word
     ends = words & (ENDINGS - 1)
     rest = total + distinct - np.bincount(ends[own], n[own] + 1, ENDINGS)
     order = np.argsort(words)
     own_class = np.where(own, ENDINGS + np.arange(len(words)), ends)[order]
-    return Vocabulary(words[order], n[order], own_class, np.log10(rest + 1.0), int(total.sum()), int(distinct.sum()))
+    return Vocabulary(words[order], n[order], own_class, np.log10(rest + 1.0), n_all, distinct_all)
 
 
 def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:

@@ -13,6 +13,8 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import cache, lru_cache, partial
+from itertools import takewhile
+from os.path import commonprefix
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces a worker remembers before it starts afresh (about 220 bytes each).
@@ -97,13 +99,16 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts one by one; strings of special tokens in a text are ordinary text."""
+    """Encodes texts one by one, just as the tokenizer does, but faster."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        self.whole = tokenizer
+        # Special tokens within a text keep their ids; such texts go through the tokenizer as they are.
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.mark = "".join(takewhile(lambda c: not c.isalnum(), commonprefix(special))) if special else None
         self.first = _Pieces(tokenizer, "")
         self.rest = _Pieces(tokenizer, " ", self.first)
 
@@ -111,6 +116,8 @@ class TextEncoder:
         """Ids of the whole text (NULL: none) as little-endian unsigned 32-bit integers, then `end`."""
         if not text:
             return end
+        if self.mark is not None and self.mark in text:
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes() + end
         pieces = text.split(" ")
         try:
             return self.first[pieces[0]] + b"".join(map(self.rest.__getitem__, pieces[1:])) + end

@@ -22,6 +22,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     """(id long, vector array<double>) of rows that have both, without NULL, NaN or infinite components.
 
     Shorter vectors are filled up with zeros to the longest one, which leaves all inner products as they are.
+    Of several rows with the same id, the one with the greatest vector counts.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -30,7 +31,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     )
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
     filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
-    return usable.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")).otherwise(filled))
+    whole = usable.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")).otherwise(filled))
+    return whole.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def to_blocks(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray] = lambda m: m) -> DataFrame:

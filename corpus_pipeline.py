@@ -19,8 +19,11 @@ from assaytrail.session import stage_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    found = predict_languages(docs, learn_languages(docs))
+    """Drop documents whose language can't be told; keep all if no document is labelled to learn from."""
+    languages = learn_languages(docs)
+    if not languages:
+        return docs
+    found = predict_languages(docs, languages)
     return found.where("not rejected").select(docs.columns)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from assaytrail.llm.exact_search import exact_top_k
 from assaytrail.llm.language import languages_of_held_out, learn_languages, predict_languages
-from assaytrail.llm.language_model import score_texts, train
+from assaytrail.llm.language_model import learn_vocabulary, score_texts, train
 from assaytrail.llm.mixing import mix_sources, source_targets, take_mix
 from assaytrail.llm.near_search import near_neighbours
 
@@ -166,3 +166,17 @@ def test_pipeline_stages(spark, documents):
         assert docs.count() > 0.5 * documents.count(), name
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert pieces.where("start = 0").count() == docs.count()
+
+
+def test_scores_are_finite_without_training_texts(spark):
+    counts = spark.createDataFrame([], "word long, n long")
+    vocabulary = learn_vocabulary(counts)
+    assert np.isfinite(vocabulary.class_total).all() and (vocabulary.n, vocabulary.distinct) == (0, 0)
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(30)]
+    df = spark.createDataFrame(rows + rows[:5] + [(31, [3e20, 1.0])], "vec_id long, embedding array<double>")
+    for found in (exact_top_k(df, k=10, query_every=100), near_neighbours(df.where("vec_id < 31"), k=10, query_every=100)):
+        ids = [r.vec_id for r in found.orderBy("rank").collect()]
+        assert len(ids) == len(set(ids)) == 10

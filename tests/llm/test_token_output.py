@@ -27,7 +27,6 @@ def tokenizers():
     for file in FILES:
         content = read_tokenizer(file)
         plain = Tokenizer.from_str(content)
-        plain.encode_special_tokens = True
         out[file] = plain, TextEncoder(content)
     return out
 
