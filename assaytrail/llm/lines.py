@@ -1,9 +1,11 @@
 """Fuzzy line deduplication: of all lines that are nearly the same, the first one stays.
 
 Lines are compared by the Jaccard similarity of their shingles (runs of four
-bytes, so that one changed character leaves a line of 40 bytes similar). A
-signature holds the smallest shingle hash of each of 40 bins; bands of four bins
-give ten keys, and similar lines share one with high probability.
+bytes, so that one changed character leaves a line of 40 bytes similar). MinHash
+signatures bring candidates together: a signature holds the smallest shingle hash
+of each of several bins, and bands of bins give keys that similar lines share with
+high probability. Most long lines of a language share many runs of four bytes, so
+their signatures are made of runs of eight, in more and smaller bands.
 
 All distinct lines under a key meet. Crowded keys are dealt out as pairs of
 chunks, so that every two lines still meet somewhere. Links that hold are joined
@@ -21,11 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaytrail.llm.components import connected_components
-from assaytrail.llm.text import mix, slices, text_bytes
+from assaytrail.llm.hash_filter import build_filter, passes
+from assaytrail.llm.text import mix, slices, span_hashes, text_bytes
 from assaytrail.session import stage_table
 
-SHINGLE, BANDS, ROWS = 4, 10, 4
-_BINS = BANDS * ROWS
+SHINGLE = 4
+#: Signatures of lines with few and with many distinct shingles: bytes in a run, bands, bins in a band.
+SHORT, LONG = (SHINGLE, 10, 4), (8, 16, 3)
+#: Lines with fewer shingles than the first number have a short signature, lines with the second number or more a long
+#: one. At a similarity of 0.8, a line with under 61 can't be like one with over 76, so every pair shares a kind.
+SHORT_BELOW, LONG_FROM = 77, 61
+#: Bytes of a line that are hashed together.
+_PIECE = 256
 _SLICE = 2_000_000
 #: Shingles take many times their text's memory, so lines go through them in blocks of about so many bytes.
 _BLOCK = 500_000
@@ -51,42 +60,48 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts[filled], ends[filled], text[filled], number[filled]
 
 
-def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, line, first): all shingles of all lines, the line of each, and each line's first; short lines have one."""
-    padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)])
-    lanes = np.ndarray((len(data) + 1,), f"<u{SHINGLE}", padded, 0, (1,))
+    padded = np.concatenate([data, np.zeros(shingle, np.uint8)])
+    lanes = np.ndarray((len(data) + 1,), f"<u{shingle}", padded, 0, (1,))
     sizes = ends - starts
-    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    counts = np.maximum(sizes - shingle + 1, 1)
     first = np.cumsum(counts) - counts
     line = np.repeat(np.arange(len(starts)), counts)
     found = lanes[np.arange(len(line)) + np.repeat(starts - first, counts)].astype(np.uint64)
-    short = np.flatnonzero(sizes < SHINGLE)
+    short = np.flatnonzero(sizes < shingle)
     found[first[short]] &= (np.uint64(1) << (8 * sizes[short]).astype(np.uint64)) - np.uint64(1)
     return mix(found * _K1), line, first
 
 
-def line_hashes(hashes: np.ndarray, line: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each whole line: its shingles in their order."""
-    if not len(first):
+def line_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole line."""
+    if not len(starts):
         return np.zeros(0, np.int64)
-    place = (np.arange(len(line)) - first[line]).astype(np.uint64)
-    return mix(np.add.reduceat(mix(hashes + place * _K2), first)).view(np.int64)
-
-
-def band_keys(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
-    """(lines, BANDS) keys from one-permutation MinHash signatures; empty bins take over from the next filled one."""
-    bins = ((hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64)
-    signature = np.full(lines * _BINS, _NONE)
-    np.minimum.at(signature, line * _BINS + bins, hashes & np.uint64(0xFFFFFFFF))
-    signature = signature.reshape(lines, _BINS)
-    filled = np.where(signature != _NONE, np.arange(_BINS), 2 * _BINS)
-    filled = np.concatenate([filled, filled + _BINS], 1)
-    source = np.minimum.accumulate(filled[:, ::-1], 1)[:, ::-1][:, :_BINS]
-    away = (source - np.arange(_BINS)).astype(np.uint64)
-    signature = np.take_along_axis(signature, source % _BINS, 1) + away * _K1
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (lines, 1))
-    for row in range(ROWS):
-        keys = mix(keys * _K2 + signature[:, row::ROWS])
+    pieces = np.maximum(-(-(ends - starts) // _PIECE), 1)
+    first = np.cumsum(pieces) - pieces
+    line = np.repeat(np.arange(len(starts)), pieces)
+    place = np.arange(len(line)) - first[line]
+    begin = starts[line] + place * _PIECE
+    hashes = span_hashes(data, begin, np.minimum(begin + _PIECE, ends[line]))
+    return mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _K2), first)).view(np.int64)
+
+
+def band_keys(hashes: np.ndarray, line: np.ndarray, lines: int, bands: int, rows: int) -> np.ndarray:
+    """(lines, bands) keys from one-permutation MinHash signatures; empty bins take over from the next filled one."""
+    bins = bands * rows
+    bin_of = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+    signature = np.full(lines * bins, _NONE)
+    np.minimum.at(signature, line * bins + bin_of, hashes & np.uint64(0xFFFFFFFF))
+    signature = signature.reshape(lines, bins)
+    filled = np.where(signature != _NONE, np.arange(bins), 2 * bins)
+    filled = np.concatenate([filled, filled + bins], 1)
+    source = np.minimum.accumulate(filled[:, ::-1], 1)[:, ::-1][:, :bins]
+    away = (source - np.arange(bins)).astype(np.uint64)
+    signature = np.take_along_axis(signature, source % bins, 1) + away * _K1
+    keys = np.tile(np.arange(bands, dtype=np.uint64) + np.uint64(bins), (lines, 1))
+    for row in range(rows):
+        keys = mix(keys * _K2 + signature[:, row::rows])
     return keys.view(np.int64)
 
 
@@ -97,22 +112,25 @@ def shingle_counts(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarr
     return np.bincount((found[new] >> np.uint64(44)).astype(np.int64), minlength=lines).astype(np.int32)
 
 
-def sign_lines(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_keys: bool = True
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(`line_hashes`, `band_keys`, `shingle_counts`) of all lines; the last two are empty unless asked for."""
-    ids, keys, counts = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int32)]
+def sign_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, line, size): the `band_keys` of all lines with the position and the `shingle_counts` of each key's line."""
+    found = []
     block = np.cumsum(ends - starts) // _BLOCK
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(starts)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             base = starts[a]
-            hashes, line, first = shingle_hashes(data[base : ends[b - 1]], starts[a:b] - base, ends[a:b] - base)
-            ids.append(line_hashes(hashes, line, first))
-            if with_keys:
-                keys.append(band_keys(hashes, line, b - a))
-                counts.append(shingle_counts(hashes, line, b - a))
-    return np.concatenate(ids), np.concatenate(keys), np.concatenate(counts)
+            part, begin, end = data[base : ends[b - 1]], starts[a:b] - base, ends[a:b] - base
+            hashes, line, _ = shingle_hashes(part, begin, end, SHINGLE)
+            size = shingle_counts(hashes, line, b - a)
+            for some, (shingle, bands, rows) in ((size < SHORT_BELOW, SHORT), (size >= LONG_FROM, LONG)):
+                some = np.flatnonzero(some)
+                if len(some):
+                    hashes, line, _ = shingle_hashes(part, begin[some], end[some], shingle)
+                    keys = band_keys(hashes, line, len(some), bands, rows)
+                    found.append((keys.ravel(), np.repeat(a + some, bands), np.repeat(size[some], bands)))
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+    return tuple(map(np.concatenate, zip(none, *found)))
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -130,10 +148,10 @@ def line_groups(docs: DataFrame, similarity: float, group_shingles: int = GROUP_
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, _, _ = line_spans(data, offsets)
-                ids, keys, counts = sign_lines(data, starts, ends)
-                ids, once = np.unique(ids, return_index=True)
-                columns = keys[once].ravel(), np.repeat(ids, BANDS), np.repeat(counts[once], BANDS)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "line", "size"])
+                ids = line_hashes(data, starts, ends)
+                once = np.sort(np.unique(ids, return_index=True)[1])
+                keys, line, size = sign_lines(data, starts[once], ends[once])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids[once][line], size)], ["key", "line", "size"])
 
     def close(key: np.ndarray, line: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The groups of whole keys; all arrays are sorted by key, size and line."""
@@ -179,15 +197,18 @@ def _members(meeting: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"meeting": pa.array(meeting.view(np.int64)), "line": pa.array(line)})
 
 
-def line_texts(docs: DataFrame) -> DataFrame:
-    """(line, content binary): every line under its hash, once per slice of texts."""
+def line_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(line, content binary): lines under their hashes, once per slice of texts, if `wanted` (a bitmap) lets them pass."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, _, _ = line_spans(data, offsets)
-                ids, once = np.unique(sign_lines(data, starts, ends, with_keys=False)[0], return_index=True)
+                ids, once = np.unique(line_hashes(data, starts, ends), return_index=True)
+                met = passes(bitmap.value, ids.view(np.uint64))
+                ids, once = ids[met], once[met]
                 content = [data[a:b].tobytes() for a, b in zip(starts[once], ends[once])]
                 yield pa.RecordBatch.from_pydict({"line": pa.array(ids), "content": pa.array(content, pa.binary())})
 
@@ -206,7 +227,7 @@ def similar_in_groups(contents: list[bytes], group: np.ndarray, similarity: floa
     """
     ends = np.cumsum([len(c) for c in contents])
     starts = np.concatenate([[0], ends[:-1]])
-    hashes, line, _ = shingle_hashes(np.frombuffer(b"".join(contents), np.uint8), starts, ends)
+    hashes, line, _ = shingle_hashes(np.frombuffer(b"".join(contents), np.uint8), starts, ends, SHINGLE)
     begin = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     members = np.diff(np.append(begin, len(group)))
     _, token, count = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -315,7 +336,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, group_shingles: int
     lines. Rows equal in doc_id and text count as one document.
     """
     members = stage_table(line_groups(docs, similarity, group_shingles), "line-groups")
-    texts = line_texts(docs).join(members.select("line").distinct(), "line", "left_semi")
+    texts = line_texts(docs, build_filter(members.select("line"))).join(members.select("line").distinct(), "line", "left_semi")
     texts = stage_table(texts.groupBy("line").agg(F.first("content").alias("content")), "line-texts", compression="zstd")
     # Written first, so that a task never holds one Python worker for checking and another for joining links.
     similar = stage_table(similar_lines(members.join(texts, "line"), similarity), "similar-lines")
@@ -326,7 +347,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, group_shingles: int
             for part in slices(batch, max_bytes=_SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, text, number = line_spans(data, offsets)
-                ids, text = sign_lines(data, starts, ends, with_keys=False)[0], pa.array(text)
+                ids, text = line_hashes(data, starts, ends), pa.array(text)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "line": pa.array(ids),
