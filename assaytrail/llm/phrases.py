@@ -25,7 +25,7 @@ from assaytrail.session import stage_table
 
 LONGEST = 4
 #: Candidates in one trie; more make further tries, and each reads the texts once.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _WORD_SCHEMA = ", ".join(f"{w} long" for w in _WORDS)
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -33,6 +33,8 @@ _FOLD[65:91] += 32
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _FOLD[_CUTS] = 32
+#: Symbols of a trie, and children from which a node's family is large.
+SYMBOLS, LARGE_FAMILY = 512, 64
 #: Hashes of words avoid 0, which stands for no word.
 _ONE = np.uint64(1)
 
@@ -115,75 +117,72 @@ def frequent_runs(docs: DataFrame, least: int, sizes: tuple[int, ...], allowed:
 class Trie:
     """A double-array trie of phrases, given as rows of word hashes with 0 for missing ones.
 
-    From state s, word code c leads to state base[s] + c if check of that is s.
+    A word's code is split into two symbols below `SYMBOLS`, a step each, so that no
+    node has more children than that. From state s, symbol c leads to state
+    base[s] + c if check of that is s.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.words = np.unique(phrases[phrases != 0])
-        codes = np.searchsorted(self.words, phrases) + 1
-        codes[phrases == 0] = 0
-        nodes, edges = np.zeros(len(codes), np.int64), []  # of each phrase, the node reached so far; 0 is the root
-        count = 1
-        for level in range(phrases.shape[1]):
-            more = np.flatnonzero(codes[:, level])
-            pairs, node = np.unique(nodes[more] * (len(self.words) + 1) + codes[more, level], return_inverse=True)
-            edges.append(np.stack([*np.divmod(pairs, len(self.words) + 1), count + np.arange(len(pairs))]))
+        codes = np.searchsorted(self.words, phrases)
+        symbols = np.stack(np.divmod(codes, SYMBOLS), 2)
+        symbols[phrases == 0] = -1
+        nodes, edges, count = np.zeros(len(codes), np.int64), [], 1  # the node each phrase has reached; 0 is the root
+        for symbol in symbols.reshape(len(codes), 2 * phrases.shape[1]).T:
+            more = np.flatnonzero(symbol >= 0)
+            pairs, node = np.unique(nodes[more] * SYMBOLS + symbol[more], return_inverse=True)
+            edges.append(np.stack([*np.divmod(pairs, SYMBOLS), count + np.arange(len(pairs))]))
             nodes[more], count = count + node, count + len(pairs)
-        parent, code, child = np.concatenate(edges, 1)
-        self._place(parent, code, child, count)
-        self.phrase_of = np.full(len(self.check), -1)
-        self.phrase_of[self.state[nodes]] = np.arange(len(phrases))
-
-    def _place(self, parent: np.ndarray, code: np.ndarray, child: np.ndarray, count: int) -> None:
-        """Find a base for every node so that all children have slots of their own; large families go first."""
-        begin = np.flatnonzero(np.concatenate([[True], parent[1:] != parent[:-1]])) if len(parent) else np.zeros(0, np.int64)
-        size = np.diff(np.append(begin, len(parent)))
-        slots = 2 * count + 2 * len(self.words) + 64
-        taken, base, slot = np.zeros(slots, bool), np.zeros(count, np.int64), np.zeros(count, np.int64)
-        taken[0] = True
-        low = 1
-        for f in np.argsort(-size, kind="stable")[: np.count_nonzero(size > 1)]:
-            family = slice(begin[f], begin[f] + size[f])
-            own, at, found = code[family], max(low, code[begin[f]]), -1
-            while found < 0:
-                while at + 256 + own[-1] >= len(taken):
-                    taken = np.concatenate([taken, np.zeros(len(taken), bool)])
-                tries = at + np.flatnonzero(~taken[at : at + 256]) - own[0]
-                fits = np.flatnonzero(~taken[tries[:, None] + own].any(1))
-                found, at = int(tries[fits[0]]) if len(fits) else -1, at + 256
-            base[parent[begin[f]]], slot[child[family]] = found, found + own
-            taken[found + own] = True
-            while taken[low : low + 64].all():
-                low += 64
-        single = begin[size == 1]
-        free = np.flatnonzero(~taken)
-        free = free[free > len(self.words)]  # so that no base is negative
-        if len(free) < len(single):
-            free = np.concatenate([free, len(taken) + np.arange(len(single) + len(self.words))])
-        free = free[: len(single)]
-        base[parent[single]], slot[child[single]] = free - code[single], free
-        self.state = slot
-        self.check = np.full(max(len(taken), int(free.max(initial=0)) + 1) + len(self.words) + 1, -1)
-        self.base = np.full(len(self.check), -1)  # -1: no children
-        self.check[slot[child]] = slot[parent]
-        self.base[slot[parent]] = base[parent]
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        """The code of each word, 0 for words that are in no phrase."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
+        parent, symbol, child = np.concatenate(edges, 1)
+        base = self._bases(parent, symbol, count)
+        state = np.zeros(count, np.int64)
+        state[child] = base[parent] + symbol
+        size = int(state.max()) + SYMBOLS + 1
+        self.base, self.check, self.phrase_of = (np.full(size, -1, np.int32) for _ in range(3))
+        self.base[state[parent]] = base[parent]  # -1 stays where there are no children
+        self.check[state[child]] = state[parent]
+        self.phrase_of[state[nodes]] = np.arange(len(phrases))
+
+    @staticmethod
+    def _bases(parent: np.ndarray, symbol: np.ndarray, count: int) -> np.ndarray:
+        """A base for each node, so that all children have slots of their own. `parent` is sorted.
+
+        Large families get a stretch of slots each. All others draw a base at once,
+        and those that met no one keep it; larger ones go first, while there is room.
+        """
+        size = np.bincount(parent, minlength=count)
+        base = np.full(count, -1, np.int64)
+        large = np.flatnonzero(size >= LARGE_FAMILY)
+        base[large] = 1 + SYMBOLS * np.arange(len(large))
+        low, draw = 1 + SYMBOLS * len(large), np.random.default_rng(0)
+        room = 4 * int(size[size < LARGE_FAMILY].sum()) + 8 * SYMBOLS
+        taken, owner = np.zeros(room + SYMBOLS, bool), np.zeros(room + SYMBOLS, np.int64)
+        for least in (LARGE_FAMILY // 4, LARGE_FAMILY // 16, 1):
+            edges = np.flatnonzero((size[parent] >= least) & (base[parent] < 0))
+            while len(edges):
+                node, first = np.unique(parent[edges], return_inverse=True)
+                drawn = draw.integers(0, room, len(node))
+                slot = drawn[first] + symbol[edges]
+                owner[slot] = first
+                alone = np.bincount(first, taken[slot] | (owner[slot] != first)) == 0
+                base[node[alone]] = low + drawn[alone]
+                taken[slot[alone[first]]] = True
+                edges = edges[~alone[first]]
+        return base
 
     def walk(self, hashes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, (position, phrase) of all phrases that begin at each of the words."""
-        codes = self.codes(hashes)
-        at = np.flatnonzero(codes)
-        state = np.zeros(len(at), np.int64)
+        codes = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        codes[self.words[codes] != hashes] = -1
+        at, state = np.arange(len(hashes)), np.zeros(len(hashes), np.int64)
         for level in range(LONGEST):
-            base, code = self.base[state], codes[at + level]
-            to = base + code
-            good = (base >= 0) & (code > 0)
-            good[good] = self.check[to[good]] == state[good]
-            at, state = at[good], to[good]
+            known = codes[at + level] >= 0
+            at, state = at[known], state[known]
+            for step in (0, 1):
+                base = self.base[state].astype(np.int64)
+                to = base + np.divmod(codes[at + level], SYMBOLS)[step]
+                good = (base >= 0) & (self.check[to] == state)
+                at, state = at[good], to[good]
             phrase = self.phrase_of[state]
             yield at[phrase >= 0], phrase[phrase >= 0]
             more = left[at] > level
