@@ -35,8 +35,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct hashes of a text's paragraphs, in order of appearance."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    """The distinct hashes of a text's paragraphs, in order of appearance; all are even, which leaves a bit to mark them."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.shiftleft(F.xxhash64(p), 1)))
 
 
 def _check(digest: Column) -> Column:
@@ -143,19 +143,16 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     The digests of a pair are dealt out over as many tables as they need; those of
     a table that still can't be resolved are dealt out again over more.
     """
-    sides = F.concat(
-        F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(True).alias("in_a"))),
-        F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(False).alias("in_a"))),
-    )
+    sides = F.concat("a", F.transform("b", lambda d: d.bitwiseOR(F.lit(1))))  # odd ones are from b
     into = F.ceil((F.size("a") + F.size("b")) / SHARE)
     rows, solved = pairs.select("p1", "p2", F.lit(0).cast("long").alias("share"), into.alias("into"), sides.alias("sides")), []
     while not solved or not rows.isEmpty():
         turn = len(solved) + 1
-        digests = rows.select("p1", "p2", "share", "into", F.inline("sides"))
-        share = F.xxhash64("share", F.pmod(F.xxhash64(F.lit(turn), "digest"), F.col("into")))
-        groups = digests.groupBy("p1", "p2", share.alias("share")).agg(F.collect_list(F.struct("digest", "in_a")).alias("sides"))
-        a = F.transform(F.filter("sides", lambda s: s["in_a"]), lambda s: s["digest"])
-        b = F.transform(F.filter("sides", lambda s: ~s["in_a"]), lambda s: s["digest"])
+        digests = rows.select("p1", "p2", "share", "into", F.explode("sides").alias("digest"))
+        share = F.xxhash64("share", F.pmod(F.xxhash64(F.lit(turn), F.shiftright("digest", 1)), F.col("into")))
+        groups = digests.groupBy("p1", "p2", share.alias("share")).agg(F.collect_list("digest").alias("sides"))
+        a = F.filter("sides", lambda d: d % 2 == 0)
+        b = F.transform(F.filter("sides", lambda d: d % 2 != 0), lambda d: d.bitwiseXOR(F.lit(1)))
         tried = groups.withColumn("found", peel(subtract(table(a, LARGE, turn), table(b, LARGE, turn)), LARGE, turn))
         tried = stage_table(tried.withColumn("sides", F.when(F.col("found").isNull(), F.col("sides"))), "differences", compression="zstd")
         solved.append(tried.where("found is not null").select("p1", "p2", "found"))
