@@ -43,8 +43,9 @@ def test_changed_tasks_and_late_steps(spark):
     update_links(path, spark.createDataFrame([("t1", "T1", "p2", "s3", None)], TASK), spark.createDataFrame([("x2", E2)], STEP))
     expected = [("execution", E2, "t2", "T2", "p1", 1), ("sample", "s2", "t2", "T2", "p1", 1), ("sample", "s3", "t1", "T1", "p2", 1)]
     assert rows(read_links(spark, path)) == expected
-    # An update without changes alters nothing.
-    update_links(path, spark.createDataFrame([], TASK), spark.createDataFrame([], STEP))
+    # Updates without changes alter nothing, however many follow each other.
+    for _ in range(2):
+        update_links(path, spark.createDataFrame([], TASK), spark.createDataFrame([], STEP))
     assert rows(read_links(spark, path)) == expected
 
 
