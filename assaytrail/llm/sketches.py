@@ -119,7 +119,7 @@ def fingerprint_text(cells: Column) -> Column:
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
-    """Each distinct document's key (k1, k2) and n_chars, with the key (next_k1, next_k2) of the next one.
+    """Each distinct document's doc_id, key (k1, k2) and n_chars, with the key (next_k1, next_k2) of the next one.
 
     Order is that of doc_id, NULL first; the first follows the last. Ranges of ids
     are numbered by task. Within each, a window finds the next; one row per task
@@ -134,7 +134,7 @@ def next_documents(docs: DataFrame) -> DataFrame:
     within = Window.partitionBy("range").orderBy(key)
     rows = ranges.withColumn("next", F.lead(key).over(within)).join(F.broadcast(after), "range").crossJoin(F.broadcast(very_first))
     rows = rows.withColumn("next", F.coalesce("next", "after", "very_first"))
-    return rows.select("k1", "k2", "n_chars", F.col("next.k1").alias("next_k1"), F.col("next.k2").alias("next_k2"))
+    return rows.select("doc_id", "k1", "k2", "n_chars", F.col("next.k1").alias("next_k1"), F.col("next.k2").alias("next_k2"))
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:
@@ -179,13 +179,17 @@ def compare_editions(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({"k1": F.xxhash64("doc_id", "text"), "k2": F.xxhash64("text", "doc_id"), "n_chars": F.length("text").cast("long")})
     order = stage_table(next_documents(docs), "next-documents")
     asked = order.select(
-        F.col("next_k1").alias("k1"), F.col("next_k2").alias("k2"), F.floor(F.col("n_chars") / 4).cast("int").alias("take"), F.col("k1").alias("for1"), F.col("k2").alias("for2")
+        F.col("next_k1").alias("k1"), F.col("next_k2").alias("k2"), F.col("k1").alias("for1"), F.col("k2").alias("for2"), "doc_id", "n_chars"
     )
-    start = F.struct(F.substring("text", F.lit(1), F.col("take")).alias("start"), paragraph_digests(F.col("text")).alias("digests"))
-    given = docs.join(asked, ["k1", "k2"]).select(F.col("for1").alias("k1"), F.col("for2").alias("k2"), start.alias("next"))
+    take = F.floor(F.col("n_chars") / 4).cast("int")
+    start = F.struct("doc_id", "n_chars", F.substring("text", F.lit(1), take).alias("start"), paragraph_digests(F.col("text")).alias("digests"))
+    # Both joins take the same columns of the texts, so that these are shuffled once.
+    by_key = docs.select("k1", "k2", "text")
+    given = by_key.join(asked, ["k1", "k2"]).select(F.col("for1").alias("k1"), F.col("for2").alias("k2"), start.alias("next"))
     given = given.groupBy("k1", "k2").agg(F.first("next").alias("next"))
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int"))
-    texts = docs.join(given, ["k1", "k2"]).withColumn("edited", F.concat(kept, "next.start"))
+    texts = by_key.join(given, ["k1", "k2"]).select("k1", "k2", "text", "next", "next.doc_id", "next.n_chars")
+    kept = F.substring("text", F.lit(1), (F.col("n_chars") - take).cast("int"))
+    texts = texts.withColumn("edited", F.concat(kept, "next.start"))
     digests = {"own": paragraph_digests(F.col("text")), "edited": paragraph_digests(F.col("edited")), "next": F.col("next.digests")}
     texts = texts.select(
         "doc_id", "k1", "k2", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(d.alias(name) for name, d in digests.items())
@@ -193,21 +197,30 @@ def compare_editions(docs: DataFrame) -> DataFrame:
     texts = stage_table(texts, "paragraph-digests", compression="zstd")
 
     small = texts.withColumns({f"{name} table": table(F.col(name), SMALL) for name in digests})
-    for i, other in enumerate(("edited", "next")):
+    for other in ("edited", "next"):
         found = peel(subtract(F.col("own table"), F.col(f"{other} table")), SMALL)
-        small = small.withColumns({f"{other} found": found, f"{other} size": F.size(other), f"{other} p2": F.col("k2").bitwiseXOR(F.lit(i))})
-    small = small.withColumns({"own size": F.size("own"), "fingerprint": fingerprint_text(F.col("own table")), "edited_fingerprint": fingerprint_text(F.col("edited table"))})
+        small = small.withColumns({f"{other} found": found, f"{other} size": F.size(other)})
+    tables = {"fingerprint": "own table", "edited_fingerprint": "edited table"}
+    small = small.withColumns({"own size": F.size("own"), **{name: F.unhex(fingerprint_text(F.col(cells))) for name, cells in tables.items()}})
     unsolved = F.col("edited found").isNull() | F.col("next found").isNull()
     small = small.withColumns({name: F.when(unsolved, F.col(name)) for name in digests}).drop(*(f"{name} table" for name in digests))
-    small = stage_table(small, "fingerprints", compression="zstd")
+    # The last bit of a pair's second key tells which of its two other texts is meant.
+    small = stage_table(small.withColumn("pair", F.shiftleft("k2", 1)), "fingerprints", compression="zstd")
 
     hard = [
-        small.where(F.col(f"{other} found").isNull()).select(F.col("k1").alias("p1"), F.col(f"{other} p2").alias("p2"), F.col("own").alias("a"), F.col(other).alias("b"))
-        for other in ("edited", "next")
+        small.where(F.col(f"{other} found").isNull()).select(F.col("k1").alias("p1"), F.col("pair").bitwiseOR(F.lit(i)).alias("p2"), F.col("own").alias("a"), F.col(other).alias("b"))
+        for i, other in enumerate(("edited", "next"))
     ]
     more = count_differences(hard[0].unionByName(hard[1]).dropDuplicates(["p1", "p2"]))
-    for other in ("edited", "next"):
-        counted = more.select(F.col("p1").alias("k1"), F.col("p2").alias(f"{other} p2"), F.col("found").alias("more"))
-        small = small.join(counted, ["k1", f"{other} p2"], "left").withColumn(f"{other} found", F.coalesce(f"{other} found", "more")).drop("more")
-        small = small.withColumn(f"near_{other}", likeness(F.col(f"{other} found"), F.col("own size"), F.col(f"{other} size")))
-    return small.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    is_next = F.col("p2").bitwiseAND(F.lit(1)) == 1
+    more = more.groupBy(F.col("p1").alias("k1"), F.col("p2").bitwiseAND(F.lit(-2)).alias("pair")).agg(
+        F.max(F.when(~is_next, F.col("found"))).alias("edited more"), F.max(F.when(is_next, F.col("found"))).alias("next more")
+    )
+    rows = small.drop("own", "edited", "next").join(more, ["k1", "pair"], "left")
+    near = {
+        f"near_{other}": likeness(F.coalesce(f"{other} found", f"{other} more"), F.col("own size"), F.col(f"{other} size"))
+        for other in ("edited", "next")
+    }
+    return rows.withColumns({**near, **{name: F.lower(F.hex(name)) for name in tables}}).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
