@@ -580,7 +580,8 @@ def fuzzy_file_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def files_by_name_part(spark: SparkSession, root: str) -> DataFrame:
-    return FL.files_by_name_part(load_tables(spark, root).file_content)
+    t = load_tables(spark, root)
+    return FL.files_by_name_part(t.res_measurement, t.file_content)
 
 
 def audit_file_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaytrail.functions.columns import numeric_prefix
+from assaytrail.operators.containment import contained_terms
 
 
 def decoded_text(content) -> F.Column:
@@ -198,13 +199,12 @@ MATCH_REASONS = (
 def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     """Candidate stored files for each measurement's record name, ranked by reason.
 
-    Every reason is an equi-join on a part of the name, extracted the same
-    way from record and file names, so no record is compared with every
-    file.  The pair reasons (exact name, basename, the record with its
+    Every reason is an equi-join on a part of the name, so no record is
+    compared with every file.  The pair reasons (exact name, basename, the record with its
     slashes as wildcards matched against files of the same basename, and
     the date-and-operator token) list each candidate file once, under its
     strongest reason.  The two weak reasons (the folder before the slash,
-    the token before the first underscore) are shared by many files, so
+    the token before the first underscore, anywhere in a file's name) are shared by many files, so
     they are summarised per record: the number of such files, the newest of
     them and the shared name_part, under which files_by_name_part lists them
     all.  name_part is NULL for the pair reasons.  rank is the reason's place in MATCH_REASONS, from 1.
@@ -243,11 +243,13 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     pair_rows = pair_rows.join(best, ["measurement_id", "file_id", "rank"]).dropDuplicates(["measurement_id", "file_id"])
     pair_rows = pair_rows.withColumn("candidate_files", F.lit(1).cast("long")).withColumn("name_part", F.lit(None).cast("string"))
 
+    by_part = files_by_name_part(measurements, files)
+
     def summary(rank, part):
         newest = F.max(F.struct("date_created", "file_id", "file_name", "file_size"))
         per_part = (
-            fl.where(F.col(f"f_{part}").isNotNull())
-            .groupBy(F.col(f"f_{part}").alias("_part"))
+            by_part.where(F.col("match_reason") == MATCH_REASONS[rank - 1])
+            .groupBy(F.col("name_part").alias("_part"))
             .agg(F.count(F.lit(1)).alias("candidate_files"), newest.alias("n"))
         )
         return rec.join(per_part, rec[f"r_{part}"] == per_part["_part"]).select(
@@ -270,16 +272,23 @@ def fuzzy_file_matches(measurements: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def files_by_name_part(files: DataFrame) -> DataFrame:
+def files_by_name_part(measurements: DataFrame, files: DataFrame) -> DataFrame:
     """Every stored file under the name parts that the weak reasons of fuzzy_file_matches compare.
 
-    One row per file and reason; joined to a record's row by match_reason and
-    name_part, they are all of its candidates.
+    A file is listed under its folder, and under each record's token that its name
+    contains, wherever it stands. Joined to a record's row by match_reason and
+    name_part, these are all of its candidates.
     """
-    parts = name_parts("name")
-    reasons = [F.struct(F.lit(MATCH_REASONS[r - 1]).alias("match_reason"), parts[p].alias("name_part")) for r, p in ((4, "prefix"), (5, "head"))]
-    listed = files.select(F.inline(F.array(*reasons)), F.col("id").alias("file_id"), F.col("name").alias("file_name"), "file_size", "date_created")
-    return listed.where(F.col("name_part").isNotNull())
+    listed = files.select(
+        name_parts("name")["prefix"].alias("prefix"), F.lower("name").alias("name"), F.col("id").alias("file_id"), F.col("name").alias("file_name"), "file_size", "date_created"
+    )
+    tokens = measurements.select(name_parts("record_name")["head"].alias("term"))
+    by_token = contained_terms(tokens, listed).join(listed, "name").withColumnRenamed("term", "name_part")
+    by_folder = listed.where("prefix is not null").withColumnRenamed("prefix", "name_part")
+    columns = ["name_part", "file_id", "file_name", "file_size", "date_created"]
+    return by_folder.select(F.lit(MATCH_REASONS[3]).alias("match_reason"), *columns).unionByName(
+        by_token.select(F.lit(MATCH_REASONS[4]).alias("match_reason"), *columns)
+    )
 
 
 __all__ = [

@@ -5,7 +5,9 @@ folder/OV_<date>_op<n>_<seq>.csv convention.
 """
 
 import datetime as dt
+import random
 
+from assaytrail.operators.containment import contained_terms
 from assaytrail.sources.files import files_by_name_part, fuzzy_file_matches
 
 T0 = dt.datetime(2025, 1, 1)
@@ -68,10 +70,30 @@ def test_all_files_of_a_weak_reason_can_be_reached(spark):
     meas, files = _frames(spark)
     rows = fuzzy_file_matches(meas, files).where("rank in (4, 5)")
     listed = rows.select("measurement_id", "match_reason", "name_part", "candidate_files").join(
-        files_by_name_part(files), ["match_reason", "name_part"]
+        files_by_name_part(meas, files), ["match_reason", "name_part"]
     )
     found = {}
     for r in listed.collect():
         found.setdefault((r.measurement_id, r.match_reason, r.candidate_files), set()).add(r.file_id)
     assert len(found) == rows.count() and all(n == len(ids) for (_, _, n), ids in found.items())
     assert len(found["M1", "TOKEN_AFTER_SLASH", 5]) == 5
+
+
+def test_a_token_is_found_in_the_middle_of_a_name(spark):
+    meas = spark.createDataFrame([("M1", "lab/RCB_0007.csv"), ("M2", "_x.csv"), ("M3", None)], "id string, record_name string")
+    names = ["scan-rcb-final.csv", "old/RCB.csv", "r-c-b.csv", None]
+    files = spark.createDataFrame([(f"F{i}", n, i, T0) for i, n in enumerate(names)], "id string, name string, file_size int, date_created timestamp_ntz")
+    row = fuzzy_file_matches(meas, files).where("rank = 5").collect()
+    assert [(r.measurement_id, r.name_part, r.candidate_files, r.file_id) for r in row] == [("M1", "rcb", 2, "F1")]
+
+
+def test_contained_terms_equal_a_comparison_of_all(spark):
+    draw = random.Random(3)
+    names = ["".join(draw.choices("ab.é\n", k=draw.randint(0, 12))) for _ in range(300)] + [None, "a+b", "𝔘ab"]
+    terms = ["".join(draw.choices("ab.é\n", k=draw.randint(0, 5))) for _ in range(80)] + [None, "", "a+", "𝔘", "𝔘a", "zzz"]
+    found = contained_terms(
+        spark.createDataFrame([(t, 1) for t in terms], "term string, run int"), spark.createDataFrame([(n, 1) for n in names], "name string, run int")
+    )
+    pairs = [tuple(r) for r in found.collect()]
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == {(t, n) for t in terms if t for n in names if n and t in n}
