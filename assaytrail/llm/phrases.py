@@ -84,34 +84,60 @@ def frequent_words(docs: DataFrame, least: int) -> DataFrame:
     return found.withColumn("word", F.col("word").cast("string"))
 
 
-def frequent_runs(docs: DataFrame, least: int, sizes: tuple[int, ...], allowed: np.ndarray, part_size: int) -> DataFrame:
-    """(w1 to w4, key, n): phrases of `sizes` words, `least` times or more in all texts, whose parts may all be frequent.
+def _possible_runs(
+    texts: pa.Array, allowed: np.ndarray, part_size: int, sizes: tuple[int, ...]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of `sizes`, (size, words, keys, places, n): the distinct phrases whose parts of `part_size` words may all be frequent.
 
-    `allowed` is a bitmap of the frequent phrases of `part_size` words. Missing words are 0.
+    `allowed` is a bitmap of the frequent parts; `places` are the words that the phrases begin with.
+    """
+    words, left, *_ = piece_words(texts)
+    fine = np.zeros(len(words) + LONGEST, bool)
+    parts = passes(allowed, _phrase_keys(words, part_size)) if len(words) >= part_size else np.zeros(0, bool)
+    fine[: len(parts)] = parts & (left[: len(parts)] >= part_size - 1)
+    for size in sizes:
+        good = left >= size - 1
+        for i in range(size - part_size + 1):
+            good &= fine[i : i + len(words)]
+        at = np.flatnonzero(good)
+        if len(at):
+            keys = _phrase_keys(words, size)[at]
+            first, n = _grouped(keys)
+            yield size, words, keys[first], at[first], n
+
+
+def frequent_pairs(docs: DataFrame, least: int, allowed: np.ndarray) -> DataFrame:
+    """(key, n): keys of two words in a row, `least` times or more in all texts; `allowed` is a bitmap of frequent words.
+
+    Most pairs are rare, so they are counted by key alone, which takes a fraction of the room.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(allowed)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                for _, _, keys, _, n in _possible_runs(part.column("text"), bitmap.value, 1, (2,)):
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def frequent_runs(docs: DataFrame, least: int, allowed: np.ndarray) -> DataFrame:
+    """(w1 to w4, n): phrases of two words or more, `least` times or more in all texts, whose pairs may all be frequent.
+
+    `allowed` is a bitmap of the frequent pairs. Missing words are 0.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(allowed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words, left, *_ = piece_words(part.column("text"))
-                fine = np.zeros(len(words) + LONGEST, bool)
-                parts = passes(bitmap.value, _phrase_keys(words, part_size)) if len(words) >= part_size else np.zeros(0, bool)
-                fine[: len(parts)] = parts & (left[: len(parts)] >= part_size - 1)
-                for size in sizes:
-                    good = left >= size - 1
-                    for i in range(size - part_size + 1):
-                        good &= fine[i : i + len(words)]
-                    at = np.flatnonzero(good)
-                    if len(at):
-                        keys = _phrase_keys(words, size)[at]
-                        first, n = _grouped(keys)
-                        place = at[first]
-                        columns = [words[place + i].view(np.int64) if i < size else np.zeros(len(place), np.int64) for i in range(LONGEST)]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, keys[first].view(np.int64), n)], [*_WORDS, "key", "n"])
-
-    found = docs.select("text").mapInArrow(count, f"{_WORD_SCHEMA}, key long, n long")
-    return found.groupBy(*_WORDS).agg(F.first("key").alias("key"), F.sum("n").alias("n")).where(F.col("n") >= least)
+                for size, words, _, places, n in _possible_runs(part.column("text"), bitmap.value, 2, tuple(range(2, LONGEST + 1))):
+                    columns = [words[places + i].view(np.int64) if i < size else np.zeros(len(places), np.int64) for i in range(LONGEST)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, n)], [*_WORDS, "n"])
+
+    found = docs.select("text").mapInArrow(count, f"{_WORD_SCHEMA}, n long")
+    return found.groupBy(*_WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 class Trie:
@@ -243,10 +269,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, keep: int = 2000) -> DataFram
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stage_table(frequent_words(docs, least), "frequent-words")
-    pairs = stage_table(frequent_runs(docs, least, (2,), build_filter(words.select("w1")), 1), "frequent-pairs")
-    longer = stage_table(frequent_runs(docs, least, (3, 4), build_filter(pairs.select("key")), 2), "frequent-runs")
+    pairs = frequent_pairs(docs, least, build_filter(words.select("w1")))
+    runs = stage_table(frequent_runs(docs, least, build_filter(pairs.select("key"))), "frequent-runs")
     single = words.select("w1", *(F.lit(0).cast("long").alias(w) for w in _WORDS[1:]))
-    candidates = single.unionByName(pairs.select(*_WORDS)).unionByName(longer.select(*_WORDS))
+    candidates = single.unionByName(runs.select(*_WORDS))
     counts = stage_table(count_phrases(docs, candidates), "phrase-counts")
 
     size = sum((F.col(w) != 0).cast("int") for w in _WORDS)
