@@ -2,27 +2,34 @@
 
 Vectors are projected to a few Gaussian dimensions. The squared projected
 distance of two points over their squared true distance follows a chi-square
-law, so projected neighbours can be visited in order, from a kd-tree, and
-checked exactly until a better one would, with high probability, have been met.
+law, so a query can check its projected neighbours in order, nearest first,
+until a better one would, with a stated probability, have been met.
 
 Inner products become distances by one more dimension that brings all vectors
 to the length of the longest one; queries get 0 there.
+
+The index is a table of blocks, each in the order of its own kd-tree. A query
+searches the block that it lies in first; the score of its k-th neighbour there
+is a bound that lets it skip most of the other blocks' points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import factorial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaytrail.llm.vectors import search_blocks, to_blocks, usable_vectors
+from assaytrail.llm.vectors import BLOCK, search_blocks, to_blocks, usable_vectors
+from assaytrail.session import stage_table
 
 #: Projected dimensions (even, for a closed form of the chi-square law), and rows in a leaf of the tree.
-PROJECTED, LEAF = 8, 32
-#: Leaves that a query takes before it tests again whether to stop.
-STEP = 4
+PROJECTED, LEAF = 24, 64
+#: Neighbours that a query checks before it tests whether to stop; each further run is twice as long.
+FIRST_RUN = 256
 
 
 def chi_square_limit(p: float, degrees: int = PROJECTED) -> float:
@@ -35,6 +42,11 @@ def chi_square_limit(p: float, degrees: int = PROJECTED) -> float:
     return high
 
 
+def projection(width: int) -> np.ndarray:
+    """Gaussian axes for vectors of `width` components and the one that evens out their lengths."""
+    return np.random.default_rng(0).standard_normal((width + 1, PROJECTED))
+
+
 def tree_order(points: np.ndarray) -> np.ndarray:
     """Row order of a kd-tree whose leaves are the runs of `LEAF` rows: halves split at the median of the widest axis."""
     order, open_runs = np.arange(len(points)), [(0, len(points))]
@@ -49,79 +61,119 @@ def tree_order(points: np.ndarray) -> np.ndarray:
     return order
 
 
-def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Products along the last axis, added component by component: equal vectors get equal scores wherever they stand."""
-    total = queries[..., 0] * rows[..., 0]
-    for i in range(1, rows.shape[-1]):
-        total = total + queries[..., i] * rows[..., i]
-    return total
+def index_rows(ids: np.ndarray, rows: np.ndarray, longest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and rows in the order of their kd-tree, with the projected point behind each row's components."""
+    axes = projection(rows.shape[1])
+    lifted = np.sqrt(np.maximum(longest**2 - (rows**2).sum(1), 0))
+    points = rows @ axes[:-1] + lifted[:, None] * axes[-1]
+    order = tree_order(points)
+    return ids[order], np.hstack([rows, points])[order]
 
 
-def search_tree(query_ids, queries, ids, rows, k: int, longest: float, limit: float, seed: int = 0):
-    """(query row, id, score) of the `k` nearest rows found for each query by inner product, never its own id."""
-    width = queries.shape[1]
-    axes = np.random.default_rng(seed).standard_normal((width + 1, PROJECTED))
-    norms = np.sqrt((rows**2).sum(1))
-    lifted = np.sqrt(np.maximum(longest**2 - norms**2, 0))
-    scale = longest / np.sqrt((queries**2).sum(1))  # queries as long as the longest row: the order stays
-    points = rows @ axes[:width] + lifted[:, None] * axes[width]
-    order = tree_order(points)
-    points, rows, ids = points[order], rows[order], ids[order]
-    leaves = -(-len(ids) // LEAF)
-    edges = np.arange(leaves) * LEAF
-    low, high = np.minimum.reduceat(points, edges), np.maximum.reduceat(points, edges)
+def search_index(query_ids, queries, floors, ids, indexed, k: int, longest: float, limit: float):
+    """(query row, id, score, rows checked) of the `k` nearest rows found for each query by inner product.
 
-    asked = (queries * scale[:, None]) @ axes[:width]
-    gap = sum(np.maximum(np.maximum(low[:, i] - asked[:, i, None], asked[:, i, None] - high[:, i]), 0) ** 2 for i in range(PROJECTED))
-    turn = np.argsort(gap, axis=1, kind="stable")
-    gap = np.take_along_axis(gap, turn, 1)
-
-    best_scores = np.full((len(queries), k), -np.inf)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    going = np.arange(len(queries))
-    for step in range(0, leaves, STEP):
-        leaf = turn[going, step : step + STEP]
-        at = (leaf[:, :, None] * LEAF + np.arange(LEAF)).reshape(len(going), -1)
-        real = at < len(ids)
-        at = np.minimum(at, len(ids) - 1)
-        scores = inner_products(queries[going, None], rows[at])
-        found = ids[at]
-        scores[~real | (found == query_ids[going, None])] = -np.inf
-        scores = np.concatenate([best_scores[going], scores], 1)
-        found = np.concatenate([best_ids[going], np.where(real, found, np.iinfo(np.int64).max)], 1)
-        keep = np.lexsort((found, -scores))[:, :k]
-        best_scores[going], best_ids[going] = np.take_along_axis(scores, keep, 1), np.take_along_axis(found, keep, 1)
-        if step + STEP < leaves:
-            # Squared distance of the k-th best so far, between vectors of equal length.
-            distance = np.maximum(2 * longest * (longest - best_scores[going, -1] * scale[going] / longest), 0)
-            going = going[gap[going, step + STEP] <= limit * distance + 1e-9 * longest**2]
-        if not len(going):
-            break
-    at, column = np.nonzero(np.isfinite(best_scores))
-    return at, best_ids[at, column], best_scores[at, column]
-
-
-def near_neighbours(rows: DataFrame, k: int = 20, query_every: int = 20, certainty: float = 0.9) -> DataFrame:
+    Neither a query's own id nor a score below its floor is among them. Rows of a query lie together, best first;
+    `rows checked` is one number for each query.
+    """
+    rows, points = np.ascontiguousarray(indexed[:, :-PROJECTED]), np.ascontiguousarray(indexed[:, -PROJECTED:])
+    edges = np.arange(0, len(ids), LEAF)
+    low, high = np.minimum.reduceat(points, edges), np.maximum.reduceat(points, edges)
+    squares = (points**2).sum(1)
+    lengths = np.sqrt((queries**2).sum(1))
+    scale = longest / lengths  # queries as long as the longest row: the order stays
+    asked = (queries * scale[:, None]) @ projection(rows.shape[1])[:-1]
+    checked = np.zeros(len(queries), np.int64)
+    found_at, found_ids, found_scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+
+    for i, query in enumerate(queries):
+        slack = 1e-12 * longest * lengths[i]  # products of whole runs differ from single ones in the last digits
+
+        def reach(score: float) -> float:
+            """The greatest squared projected distance at which a row with a better score is still to be expected."""
+            return limit * max(2 * longest**2 - 2 * scale[i] * (score - slack), 0) + 1e-9 * longest**2
+
+        floor, within = floors[i], reach(floors[i])
+        gap = np.maximum(np.maximum(low - asked[i], asked[i] - high), 0)
+        leaves = np.flatnonzero((gap**2).sum(1) <= within)
+        at = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
+        at = at[: np.searchsorted(at, len(ids))]
+        apart = squares[at] - 2 * (points[at] @ asked[i]) + asked[i] @ asked[i]
+        near = np.flatnonzero(apart <= within)
+        near = near[np.argsort(apart[near])]
+        at, apart = at[near], apart[near]
+        at, apart = at[ids[at] != query_ids[i]], apart[ids[at] != query_ids[i]]
+
+        scores, run = np.empty(0), FIRST_RUN
+        while len(scores) < len(at) and apart[len(scores)] <= within:
+            end = min(len(scores) + run, np.searchsorted(apart, within, "right"))
+            scores = np.concatenate([scores, rows[at[len(scores) : end]] @ query])
+            if len(scores) >= k:
+                floor = max(floor, np.partition(scores, len(scores) - k)[len(scores) - k])
+                within = reach(floor)
+            run *= 2
+        checked[i] = len(scores)
+        best = at[: len(scores)][scores >= floor - slack]
+        exact = (rows[best] * query).sum(1)  # the same for equal vectors, wherever they stand
+        order = np.lexsort((ids[best], -exact))[:k]
+        found_at.append(np.full(len(order), i))
+        found_ids.append(ids[best[order]])
+        found_scores.append(exact[order])
+    return np.concatenate(found_at), np.concatenate(found_ids), np.concatenate(found_scores), checked
+
+
+def near_neighbours(rows: DataFrame, k: int = 20, query_every: int = 20, certainty: float = 0.95) -> DataFrame:
     """The `k` rows of `rows` (vec_id, embedding) found nearest to each query by inner product.
 
     Queries are the rows whose vec_id is divisible by `query_every`; their own id
-    is no candidate. A query stops when a nearer row would have been met with
-    probability `certainty`. Columns: query_id, rank (from 1), vec_id, score (the
-    exact inner product); ties go to the smaller vec_id. Rows without an id, or
-    whose vector is NULL, empty, zero or has a NULL or non-finite component,
-    take no part. Every other row is indexed.
+    is no candidate. A query stops when a row as near as its k-th would have been
+    met with probability `certainty`. Columns: query_id, rank (from 1), vec_id,
+    score (the exact inner product); ties go to the smaller vec_id. Rows without
+    an id, or whose vector is NULL, empty, zero or has a NULL or non-finite
+    component, take no part. Every other row is indexed; of rows with the same id,
+    the one with the greatest vector.
     """
     vectors = usable_vectors(rows, "vec_id", "embedding").where(F.exists("vector", lambda x: x != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest, limit = vectors.agg(F.max(norm)).first()[0] or 1.0, chi_square_limit(certainty)
 
-    def search(query_ids, queries, ids, matrix):
-        found = [
-            search_tree(query_ids[a : a + 256], queries[a : a + 256], ids, matrix, k, longest, limit)
-            for a in range(0, len(query_ids), 256)
-        ]
-        rows_at = np.concatenate([at + 256 * i for i, (at, _, _) in enumerate(found)])
-        return rows_at, np.concatenate([x[1] for x in found]), np.concatenate([x[2] for x in found])
-
-    queries = vectors.where(F.col("id") % query_every == 0)
-    return search_blocks(to_blocks(vectors), to_blocks(queries), search, np.float64, k, "double")
+    def block_row(ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"ids": pa.array([ids.tobytes()], pa.binary()), "matrix": pa.array([matrix.tobytes()], pa.binary())}
+        )
+
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids = np.frombuffer(batch.column("ids")[i].as_buffer(), np.int64)
+                yield ids, np.frombuffer(batch.column("matrix")[i].as_buffer(), np.float64).reshape(len(ids), -1)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, matrix in read_blocks(batches):
+            yield block_row(*index_rows(ids, matrix, longest))
+
+    def ask_own_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of queries, with the score of the k-th neighbour in each one's own block behind its components."""
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        for ids, indexed in read_blocks(batches):
+            chosen = ids % query_every == 0
+            query_ids, queries = ids[chosen], indexed[chosen, :-PROJECTED]
+            floors = np.full(len(queries), -np.inf)
+            at, _, scores, _ = search_index(query_ids, queries, floors, ids, indexed, k, longest, limit)
+            found = np.bincount(at, minlength=len(queries))
+            full = found == k
+            floors[full] = scores[np.cumsum(found)[full] - 1]
+            waiting.append((query_ids, np.column_stack([queries, floors])))
+            if sum(len(x) for x, _ in waiting) >= BLOCK:
+                yield block_row(*map(np.concatenate, zip(*waiting)))
+                waiting = []
+        if sum(len(x) for x, _ in waiting):
+            yield block_row(*map(np.concatenate, zip(*waiting)))
+
+    def search(query_ids, queries, ids, indexed):
+        return search_index(query_ids, queries[:, :-1], queries[:, -1], ids, indexed, k, longest, limit)[:3]
+
+    columns = "ids binary, matrix binary"
+    index = stage_table(to_blocks(vectors).mapInArrow(build, columns), "vector-index")
+    queries = stage_table(index.mapInArrow(ask_own_block, columns), "vector-queries")
+    return search_blocks(index, queries, search, np.float64, k, "double")

@@ -60,6 +60,16 @@ def test_near_search_recall(vectors):
     assert np.mean([len(set(found[q]) & set(expected[q])) / 20 for q in expected]) >= 0.9
 
 
+def test_near_search_recall_on_stored_embeddings(spark):
+    frame = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/embeddings.parquet")
+    rows = frame.orderBy("vec_id").collect()
+    matrix, ids = np.array([r["embedding"] for r in rows], float), np.array([r["vec_id"] for r in rows])
+    expected, found = _nearest(matrix, ids, 20, 20), _found(near_neighbours(frame))
+    assert expected.keys() == found.keys()
+    met = sum(len(set(expected[q]) & set(found[q])) for q in expected)
+    assert met >= 0.9 * sum(map(len, expected.values()))
+
+
 def test_few_or_no_vectors(spark, vectors):
     _, frame = vectors
     few = frame.where("vec_id in (0, 1, 2)")
