@@ -22,17 +22,18 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     """(id long, vector array<double>) of rows that have both, without NULL, NaN or infinite components.
 
     Shorter vectors are filled up with zeros to the longest one, which leaves all inner products as they are.
-    Of several rows with the same id, the one with the greatest vector counts.
+    Of several rows with the same id, the one with the greatest vector counts. There are no more partitions than
+    full blocks: in small ones every query would meet many small blocks and bring as many lists of neighbours.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
         F.col("id").isNotNull() & (F.size("vector") > 0) & finite
     )
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
     whole = usable.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")).otherwise(filled))
-    return whole.groupBy("id").agg(F.max("vector").alias("vector"))
+    return whole.groupBy("id").agg(F.max("vector").alias("vector")).coalesce(count // BLOCK + 1)
 
 
 def to_blocks(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray] = lambda m: m) -> DataFrame:
