@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaytrail.functions.columns import pack_id
 from assaytrail.sources.links import task_links
 from assaytrail.sources.tables import Tables
 
@@ -31,39 +32,44 @@ def notices(name: str, rows: DataFrame) -> DataFrame:
 
 
 def reached_plans(changes: DataFrame, t: Tables, links: DataFrame | None = None) -> DataFrame:
-    """(runset_id, kind, row_id, last_updated) for every plan that a notice reaches, distinct.
+    """(runset_id, kind, row_id, last_updated) for every plan that a notice reaches; `row_id` is packed.
 
     kind is plan, task, sample, manual (values and parameters of tasks), instrument
     (values of step parameters) or step. `links` are the tables' links if they are
-    stored. No task state or deletion filter applies.
+    stored. No task state or deletion filter applies. Repeated notices stay repeated.
+
+    The plans of every key are found first, so the notices, which are many more than
+    the keys, move only once.
     """
     links = task_links(t.req_task, t.pex_proc_elem_exec) if links is None else links
-    at = ["row_id", "last_updated"]
-
-    def of(name: str, key: str) -> DataFrame:
-        return changes.where(F.col("source") == name).select(*at, F.col("key").alias(key))
-
-    def linked(kind: str, key: str) -> DataFrame:
-        return links.where(F.col("kind") == kind).select(F.col("linked_id").alias(key), "plan_row_id").distinct()
-
-    task_plan = t.req_task.select(F.col("id").alias("task_row_id"), F.col("runset_id").alias("plan_row_id"))
-    params = t.cor_parameter.select(F.col("id").alias("parent"), F.col("task_id").alias("task_row_id"))
-    step_params = t.pex_proc_elem_exec_param.select(F.col("id").alias("parent"), F.col("parent_id").alias("step_id"))
-    steps = t.pex_proc_elem_exec.select(F.col("id").alias("step_id"), F.col("parent_id").alias("execution_id"))
-    values = of("cor_parameter_value", "parent")
-    manual = of("cor_parameter", "task_row_id").unionByName(values.join(params, "parent").select(*at, "task_row_id"))
-    instrument = values.join(step_params, "parent").join(steps, "step_id").select(*at, "execution_id")
-    found = {
-        "plan": of("req_runset", "plan_row_id"),
-        "task": of("req_task", "plan_row_id"),
-        "sample": of("sam_sample", "sample_id").join(linked("sample", "sample_id"), "sample_id"),
-        "manual": manual.join(task_plan, "task_row_id"),
-        "instrument": instrument.join(linked("execution", "execution_id"), "execution_id"),
-        "step": of("pex_proc_elem_exec", "execution_id").join(linked("execution", "execution_id"), "execution_id"),
-    }
+    t = t.packed()
     plans = t.req_runset.select(F.col("id").alias("plan_row_id"), "runset_id")
-    every = reduce(DataFrame.unionByName, (rows.select("plan_row_id", F.lit(kind).alias("kind"), *at) for kind, rows in found.items()))
-    return every.join(plans, "plan_row_id").select("runset_id", "kind", *at).distinct()
+
+    def linked(kind: str) -> DataFrame:
+        found = links.where(F.col("kind") == kind).select(pack_id("linked_id").alias("key"), pack_id("plan_row_id").alias("plan_row_id"))
+        return found.distinct().join(plans, "plan_row_id").select("key", "runset_id").distinct()
+
+    def under(rows: DataFrame, parent: str, reached: DataFrame) -> DataFrame:
+        """The plans of `rows`, by id, which are those of their parents."""
+        return rows.select("id", F.col(parent).alias("key")).join(reached, "key").select(F.col("id").alias("key"), "runset_id")
+
+    of_plan = plans.toDF("key", "runset_id")
+    of_task = under(t.req_task, "runset_id", of_plan)
+    of_execution = linked("execution")
+    of_step = under(t.pex_proc_elem_exec, "parent_id", of_execution)
+    found = [
+        ("req_runset", "plan", of_plan),
+        ("req_task", "task", of_plan),
+        ("sam_sample", "sample", linked("sample")),
+        ("cor_parameter", "manual", of_task),
+        ("cor_parameter_value", "manual", under(t.cor_parameter, "task_id", of_task)),
+        ("cor_parameter_value", "instrument", under(t.pex_proc_elem_exec_param, "parent_id", of_step)),
+        ("pex_proc_elem_exec", "step", of_execution),
+    ]
+    parts = (rows.select(F.lit(source).alias("source"), "key", F.lit(kind).alias("kind"), "runset_id") for source, kind, rows in found)
+    keys = reduce(DataFrame.unionByName, parts).distinct()
+    packed = changes.select("source", pack_id("key").alias("key"), pack_id("row_id").alias("row_id"), "last_updated")
+    return packed.join(keys, ["source", "key"]).select("runset_id", "kind", "row_id", "last_updated")
 
 
 def summarise_reach(reached: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from assaytrail.config import DEFAULT, ReportConfig
 from assaytrail.plans.changes import NOTICE_KEYS, notices, reached_plans
 from assaytrail.plans.refresh import fresh_rows
+from assaytrail.session import stage_table
 from assaytrail.sources.sinks import read_report, replace_by_key, reset_report
-from assaytrail.sources.tables import load_tables
+from assaytrail.sources.tables import load_tables, unpacked
 from assaytrail.streaming.feeds import read_table_stream
 
-REACHED = "runset_id string, kind string, row_id string, last_updated timestamp_ntz"
+REACHED = "runset_id string, kind string, row_id binary, last_updated timestamp_ntz"
 
 
 def change_feed(spark: SparkSession, feed: str) -> DataFrame:
@@ -50,8 +51,8 @@ def start_stream_refresh(
         # Links are found anew, so changes of tasks added since the last batch reach their plans.
         t = load_tables(spark, root)
         path = f"{work}/reached/batch={batch_id}"
-        reached_plans(batch, t).write.mode("overwrite").parquet(path)
-        plans = spark.read.schema(REACHED).parquet(path).select("runset_id").distinct()
+        reached_plans(batch, t).write.mode("overwrite").option("compression", "zstd").parquet(path)
+        plans = stage_table(spark.read.schema(REACHED).parquet(path).select("runset_id").distinct(), "reached-plans")
         if not plans.isEmpty():
             replace_by_key(spark, target, fresh_rows(t, plans, cfg), plans.select(F.col("runset_id").alias("task_plan_id")), cfg.backfill_step)
 
@@ -60,9 +61,14 @@ def start_stream_refresh(
     return w.start()
 
 
+def reached_so_far(spark: SparkSession, work: str) -> DataFrame:
+    """The stored rows of `reached_plans`, with packed row ids and as often as their notices came."""
+    return spark.read.schema(REACHED).parquet(f"{work}/reached")
+
+
 def read_reached(spark: SparkSession, work: str) -> DataFrame:
     """Every plan that a changed row has reached so far: runset_id, kind, row_id, last_updated."""
-    return spark.read.schema(REACHED).parquet(f"{work}/reached").distinct()
+    return unpacked(reached_so_far(spark, work).distinct())
 
 
 def run_stream_refresh(spark: SparkSession, root: str, work: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import re
 import uuid
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaytrail.plans.changes import NOTICE_KEYS, notices, reached_plans, summarise_reach
 from assaytrail.plans.report import COLUMNS, ResultReport
 from assaytrail.plans.refresh import advance_mark, refresh_report
 from assaytrail.session import fresh_work_dir
@@ -113,3 +117,14 @@ def test_edits_of_every_kind_reach_the_stored_report(spark, small_copy, tmp_path
     stored = read_report(spark, f"{work}/report").where(F.col("task_plan_id") == plan)
     assert {r.task_plan_project for r in stored.collect()} == {"Edited project"}
     assert {r.owner for r in stored.where(F.col("sample_id") == sample).collect()} == {"Edited owner"}
+
+
+def test_notices_move_once_and_repeated_ones_count_once(spark):
+    t = load_tables(spark, SMALL)
+    found = reduce(DataFrame.unionByName, (notices(name, t[name]) for name in NOTICE_KEYS))
+    changes = spark.createDataFrame(found.toArrow().to_pandas(), found.schema)
+    reached = reached_plans(changes, t)
+    plan = reached._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Scan ExistingRDD\S*\[source|LocalTableScan \[source", plan)) == 1
+    once, twice = summarise_reach(reached), summarise_reach(reached_plans(changes.unionByName(changes), t))
+    assert rows(once) == rows(twice) and {r.kind for r in once.collect()} == {"plan", "task", "sample", "manual", "instrument", "step"}
