@@ -2,7 +2,7 @@
 
 A phrase can only be frequent if all phrases within it are. So candidates grow
 from frequent words to pairs and longer runs, each step counting only what the
-one before allows. Those counts are over all languages, so they bound the counts
+one before allows, by hash alone as long as most are rare. Those counts are over all languages, so they bound the counts
 of each. The exact counts come from tries of all candidates: every word position of
 a text walks its trie at the same time, one level a step, and the states that end
 a candidate are counted per language and summed over all tasks.
@@ -37,6 +37,7 @@ _FOLD[_CUTS] = 32
 SYMBOLS, LARGE_FAMILY = 512, 64
 #: Hashes of words avoid 0, which stands for no word.
 _ONE = np.uint64(1)
+_SHORT_KEY = np.uint64((1 << 40) - 1)
 
 
 def piece_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -69,36 +70,58 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_words(docs: DataFrame, least: int) -> DataFrame:
-    """(w1, word, n): words with `least` occurrences or more in all texts."""
+    """(w1, n): hashes of words with `least` occurrences or more in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, _, _, data, starts, ends = piece_words(part.column("text"))
+                hashes = piece_words(part.column("text"))[0]
                 at, n = _grouped(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(n)], ["w1", "n"])
+
+    return docs.select("text").mapInArrow(count, "w1 long, n long").groupBy("w1").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def word_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(hash, word): the words whose hashes `wanted` (a bitmap) lets pass."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)  # what this task has given out
+        for batch in batches:
+            for part in slices(batch):
+                hashes, _, _, data, starts, ends = piece_words(part.column("text"))
+                at = np.flatnonzero(passes(bitmap.value, hashes))
+                found, first = np.unique(hashes[at], return_index=True)
+                new = ~np.isin(found, known)
+                known, at = np.union1d(known, found), at[first[new]]
                 words = [data[a:b].tobytes() for a, b in zip(starts[at], ends[at])]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(words, pa.binary()), pa.array(n)], ["w1", "word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), pa.array(words, pa.binary())], ["hash", "word"])
 
-    found = docs.select("text").mapInArrow(count, "w1 long, word binary, n long")
-    found = found.groupBy("w1").agg(F.first("word").alias("word"), F.sum("n").alias("n")).where(F.col("n") >= least)
-    return found.withColumn("word", F.col("word").cast("string"))
+    found = docs.select("text").mapInArrow(read, "hash long, word binary")
+    return found.groupBy("hash").agg(F.first("word").cast("string").alias("word"))
 
 
 def _possible_runs(
-    texts: pa.Array, allowed: np.ndarray, part_size: int, sizes: tuple[int, ...]
+    texts: pa.Array, allowed: dict[int, np.ndarray], sizes: tuple[int, ...]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of `sizes`, (size, words, keys, places, n): the distinct phrases whose parts of `part_size` words may all be frequent.
+    """For each of `sizes`, (size, words, keys, places, n): the distinct phrases that may be frequent.
 
-    `allowed` is a bitmap of the frequent parts; `places` are the words that the phrases begin with.
+    `allowed` has a bitmap of the frequent phrases of some sizes; a phrase is judged by
+    the longest of its parts that are among them, or by itself. `places` are the words
+    that the phrases begin with.
     """
     words, left, *_ = piece_words(texts)
-    fine = np.zeros(len(words) + LONGEST, bool)
-    parts = passes(allowed, _phrase_keys(words, part_size)) if len(words) >= part_size else np.zeros(0, bool)
-    fine[: len(parts)] = parts & (left[: len(parts)] >= part_size - 1)
+    fine = {size: np.zeros(len(words) + LONGEST, bool) for size in allowed}
+    for size, bitmap in allowed.items():
+        if len(words) >= size:
+            known = passes(bitmap, _phrase_keys(words, size))
+            fine[size][: len(known)] = known & (left[: len(known)] >= size - 1)
     for size in sizes:
+        part_size = max(s for s in fine if s <= size)
         good = left >= size - 1
         for i in range(size - part_size + 1):
-            good &= fine[i : i + len(words)]
+            good &= fine[part_size][i : i + len(words)]
         at = np.flatnonzero(good)
         if len(at):
             keys = _phrase_keys(words, size)[at]
@@ -106,33 +129,35 @@ def _possible_runs(
             yield size, words, keys[first], at[first], n
 
 
-def frequent_pairs(docs: DataFrame, least: int, allowed: np.ndarray) -> DataFrame:
-    """(key, n): keys of two words in a row, `least` times or more in all texts; `allowed` is a bitmap of frequent words.
+def frequent_keys(docs: DataFrame, least: int, size: int, allowed: np.ndarray) -> DataFrame:
+    """(key, n): keys of `size` words in a row, `least` times or more in all texts.
 
-    Most pairs are rare, so they are counted by key alone, which takes a fraction of the room.
+    `allowed` is a bitmap of the frequent phrases that are a word shorter. Most
+    phrases are rare, so they are counted by 40 bits of their key, which takes a fraction
+    of the room. Two that share those count as one, so none that is frequent is missed.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(allowed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                for _, _, keys, _, n in _possible_runs(part.column("text"), bitmap.value, 1, (2,)):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+                for _, _, keys, _, n in _possible_runs(part.column("text"), {size - 1: bitmap.value}, (size,)):
+                    yield pa.RecordBatch.from_arrays([pa.array((keys & _SHORT_KEY).view(np.int64)), pa.array(n)], ["key", "n"])
 
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def frequent_runs(docs: DataFrame, least: int, allowed: np.ndarray) -> DataFrame:
-    """(w1 to w4, n): phrases of two words or more, `least` times or more in all texts, whose pairs may all be frequent.
+def frequent_runs(docs: DataFrame, least: int, allowed: dict[int, np.ndarray]) -> DataFrame:
+    """(w1 to w4, n): phrases of two words or more, `least` times or more in all texts.
 
-    `allowed` is a bitmap of the frequent pairs. Missing words are 0.
+    `allowed` has bitmaps of the frequent phrases of two and three words. Missing words are 0.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(allowed)
+    bitmaps = docs.sparkSession.sparkContext.broadcast(allowed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                for size, words, _, places, n in _possible_runs(part.column("text"), bitmap.value, 2, tuple(range(2, LONGEST + 1))):
+                for size, words, _, places, n in _possible_runs(part.column("text"), bitmaps.value, tuple(range(2, LONGEST + 1))):
                     columns = [words[places + i].view(np.int64) if i < size else np.zeros(len(places), np.int64) for i in range(LONGEST)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, n)], [*_WORDS, "n"])
 
@@ -218,33 +243,36 @@ class Trie:
 def count_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """(lang, w1 to w4, n): how often each of `phrases` (w1 to w4) occurs in each language; all words together as 0s."""
     spark, shards = docs.sparkSession, ceil((phrases.count() + 1) / TRIE_PHRASES)
-    dealt = stage_table(phrases.select(*_WORDS, F.pmod(F.xxhash64(*_WORDS), F.lit(shards)).alias("shard")), "phrases")
+    keyed = phrases.select(*_WORDS, F.xxhash64(*_WORDS).alias("key"))
+    dealt = stage_table(keyed.withColumn("shard", F.pmod("key", F.lit(shards))), "phrases")
     counts = []
     for shard in range(shards):  # each holds about TRIE_PHRASES, so that a trie fits every task
         rows = dealt.where(F.col("shard") == shard).drop("shard").toArrow()
-        table = np.stack([np.asarray(c) for c in rows.columns], 1).astype(np.int64).view(np.uint64)
-        shared = spark.sparkContext.broadcast((Trie(table), table.view(np.int64)))
+        *table, keys = (np.asarray(c).astype(np.int64) for c in rows.columns)
+        shared = spark.sparkContext.broadcast((Trie(np.stack(table, 1).view(np.uint64)), keys))
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared, with_total=shard == 0) -> Iterator[pa.RecordBatch]:
-            trie, words = shared.value
+            trie, keys = shared.value
             for batch in batches:
                 for part in slices(batch):
                     hashes, left, text, *_ = piece_words(part.column("text"))
                     langs = part.column("lang").dictionary_encode()
                     lang = np.asarray(langs.indices)[text]
                     for code, name in enumerate(langs.dictionary.to_pylist()):
-                        seen = np.zeros(len(words), np.int64)
-                        if len(words):
+                        seen = np.zeros(len(keys), np.int64)
+                        if len(keys):
                             of_lang = lang == code
                             for _, phrase in trie.walk(hashes[of_lang], left[of_lang]):
-                                seen += np.bincount(phrase, minlength=len(words))
+                                seen += np.bincount(phrase, minlength=len(keys))
                         found = np.flatnonzero(seen)
-                        columns = [pa.array(np.append(words[found, i], 0) if with_total else words[found, i]) for i in range(LONGEST)]
-                        n = np.append(seen[found], np.count_nonzero(lang == code)) if with_total else seen[found]
-                        yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), *columns, pa.array(n)], ["lang", *_WORDS, "n"])
+                        key, n = pa.array(keys[found]), seen[found]
+                        if with_total:  # all words together have no key
+                            key, n = pa.concat_arrays([key, pa.nulls(1, pa.int64())]), np.append(n, np.count_nonzero(lang == code))
+                        yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), key, pa.array(n)], ["lang", "key", "n"])
 
-        counts.append(docs.mapInArrow(count, f"lang string, {_WORD_SCHEMA}, n long"))
-    return _union(counts).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+        counts.append(docs.mapInArrow(count, "lang string, key long, n long"))
+    summed = _union(counts).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    return summed.join(dealt, "key", "left").select("lang", *(F.coalesce(w, F.lit(0)).alias(w) for w in _WORDS), "n")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -256,6 +284,16 @@ def _part(first: int, size: int) -> list:
     return [(F.col(_WORDS[first + i]) if i < size else F.lit(0).cast("long")).alias(w) for i, w in enumerate(_WORDS)]
 
 
+def _leading(scored: DataFrame, keep: int) -> DataFrame:
+    """The rows of each language that may be among its first `keep` by score and n, with all that tie with the last."""
+    order = [F.desc("score"), F.desc("n")]
+    first = scored.select("lang", "score", "n", F.pmod(F.xxhash64(*_WORDS), F.lit(64)).alias("group"))
+    first = first.withColumn("place", F.row_number().over(Window.partitionBy("lang", "group").orderBy(*order))).where(F.col("place") <= keep)
+    last = first.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") == keep)
+    last = F.broadcast(last.select("lang", F.struct("score", "n").alias("last")))
+    return scored.join(last, "lang", "left").where(F.col("last").isNull() | (F.struct("score", "n") >= F.col("last"))).drop("last")
+
+
 def mine_phrases(docs: DataFrame, least: int = 30, keep: int = 2000) -> DataFrame:
     """The `keep` strongest phrases of two to four words in each language of `docs` (text, lang).
 
@@ -269,8 +307,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, keep: int = 2000) -> DataFram
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stage_table(frequent_words(docs, least), "frequent-words")
-    pairs = frequent_pairs(docs, least, build_filter(words.select("w1")))
-    runs = stage_table(frequent_runs(docs, least, build_filter(pairs.select("key"))), "frequent-runs")
+    allowed = {1: build_filter(words.select("w1"))}
+    for size in range(2, LONGEST):
+        allowed[size] = build_filter(frequent_keys(docs, least, size, allowed[size - 1]).select("key"))
+    runs = stage_table(frequent_runs(docs, least, allowed), "frequent-runs")
     single = words.select("w1", *(F.lit(0).cast("long").alias(w) for w in _WORDS[1:]))
     candidates = single.unionByName(runs.select(*_WORDS))
     counts = stage_table(count_phrases(docs, candidates), "phrase-counts")
@@ -299,9 +339,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, keep: int = 2000) -> DataFram
     around = _union(inside).groupBy(*key).agg(F.max("n").alias("longer")).select(F.struct(*key).alias("id"), "longer")
     whole = best.join(around, "id", "left").where("longer is null or 100 * cast(longer as decimal(20,0)) < 80 * cast(s.n as decimal(20,0))")
 
-    named = whole.select("id.*", "s.*")
+    named = stage_table(_leading(stage_table(whole.select("id.*", "s.*"), "scored-phrases"), keep), "leading-phrases")
+    texts = stage_table(word_texts(docs, build_filter(named.select(F.explode(F.array(*_WORDS)).alias("hash")).distinct())), "phrase-words")
     for i, w in enumerate(_WORDS):
-        named = named.join(words.select(F.col("w1").alias(w), F.col("word").alias(f"t{i}")), w, "left")
+        named = named.join(texts.select(F.col("hash").alias(w), F.col("word").alias(f"t{i}")), w, "left")
     named = named.withColumn("phrase", F.concat_ws(" ", *(f"t{i}" for i in range(LONGEST))))
     order = [F.desc("score"), F.desc("n"), F.col("phrase")]
     # A language's phrases are first ranked in 64 groups, so that no task sorts them all.

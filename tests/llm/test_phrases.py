@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from assaytrail.llm import phrases
-from assaytrail.llm.phrases import Trie, mine_phrases
+from assaytrail.llm.hash_filter import build_filter
+from assaytrail.llm.phrases import Trie, frequent_keys, frequent_runs, frequent_words, mine_phrases
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -60,6 +61,15 @@ def test_empty_table_and_no_frequent_phrase(spark):
     assert mined(spark, [("en", "a b c"), (None, None)], 2, 10) == []
 
 
+def test_words_of_a_phrase_move_only_if_its_parts_are_frequent(spark):
+    docs = spark.createDataFrame([("a b. b c. c d. x y z. " * 3 + "a b c d",)], "text string")
+    allowed = {1: build_filter(frequent_words(docs, 3).select("w1"))}
+    for size in (2, 3):
+        allowed[size] = build_filter(frequent_keys(docs, 3, size, allowed[size - 1]).select("key"))
+    sizes = [sum(w != 0 for w in row[:4]) for row in frequent_runs(docs, 1, allowed).collect()]
+    assert sorted(sizes) == [2, 2, 2, 2, 2, 3]  # a b c d and its parts of three words occur once
+
+
 def test_trie_finds_exactly_its_phrases():
     draw = np.random.default_rng(1)
     table = np.unique(draw.integers(1, 300, (5000, 4)).astype(np.uint64), axis=0)
