@@ -40,6 +40,12 @@ _SLICE = 2_000_000
 _BLOCK = 500_000
 #: Shingles of the lines that meet in one group; more are cut into chunks of half the size, and every two chunks meet.
 GROUP_SHINGLES = 2_000_000
+#: A line under a band key. Nearly all keys have one line, so lines travel packed by the first bits of their keys: a
+#: bucket holds one key in 4,096, which a task can sort at once.
+_SIGNED = np.dtype([("key", "<i8"), ("line", "<i8"), ("size", "<i4")])
+_BUCKET_BITS = 12
+#: Signed lines that are packed at once, and bytes of them that are unpacked at once.
+_PACKED, _UNPACKED = 2_000_000, 16_000_000
 #: Lines of a group up to which each is compared with each.
 _FEW = 8
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -60,18 +66,23 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts[filled], ends[filled], text[filled], number[filled]
 
 
-def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, line, first): all shingles of all lines, the line of each, and each line's first; short lines have one."""
-    padded = np.concatenate([data, np.zeros(shingle, np.uint8)])
-    lanes = np.ndarray((len(data) + 1,), f"<u{shingle}", padded, 0, (1,))
+def runs_of_bytes(data: np.ndarray, size: int) -> np.ndarray:
+    """The `size` (4 or 8) bytes from each place on, as one number, with zeros after the end."""
+    padded = np.concatenate([data, np.zeros(size, np.uint8)])
+    return np.ndarray((len(data) + 1,), f"<u{size}", padded, 0, (1,)).copy()  # numpy reads aligned numbers far faster
+
+
+def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, line): all runs of `shingle` bytes of all lines, and the line of each; short lines have one."""
+    runs = runs_of_bytes(data, shingle)
     sizes = ends - starts
     counts = np.maximum(sizes - shingle + 1, 1)
     first = np.cumsum(counts) - counts
     line = np.repeat(np.arange(len(starts)), counts)
-    found = lanes[np.arange(len(line)) + np.repeat(starts - first, counts)].astype(np.uint64)
+    found = runs.take(np.arange(len(line)) + np.repeat(starts - first, counts)).astype(np.uint64)
     short = np.flatnonzero(sizes < shingle)
     found[first[short]] &= (np.uint64(1) << (8 * sizes[short]).astype(np.uint64)) - np.uint64(1)
-    return mix(found * _K1), line, first
+    return mix(found * _K1), line
 
 
 def line_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -105,11 +116,47 @@ def band_keys(hashes: np.ndarray, line: np.ndarray, lines: int, bands: int, rows
     return keys.view(np.int64)
 
 
-def shingle_counts(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
-    """How many distinct shingles each of up to a million lines has, by 44 bits of their hashes."""
-    found = np.sort(line.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
-    new = np.concatenate([[True], found[1:] != found[:-1]])
-    return np.bincount((found[new] >> np.uint64(44)).astype(np.int64), minlength=lines).astype(np.int32)
+def sorted_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(lines, shingles, new): the sorted shingles of some lines, a row each, and which are the first of their kind there.
+
+    Lines of about one length go together. Short rows repeat a shingle, so sorting needs no mark for their end.
+    """
+    runs = runs_of_bytes(data, SHINGLE)
+    sizes = ends - starts
+    last = np.maximum(sizes - SHINGLE, 0)
+    mask = ((1 << 8 * np.minimum(sizes, SHINGLE)) - 1).astype(runs.dtype)
+    order = np.argsort(last, kind="stable")
+    cuts = np.flatnonzero(np.diff((4 * np.log2(last[order] + 1)).astype(np.int64))) + 1
+    for lines in np.split(order, cuts) if len(order) else ():
+        places = np.minimum(np.arange(last[lines[-1]] + 1), last[lines, None])
+        places += starts[lines, None]
+        shingles = runs.take(places)
+        shingles &= mask[lines, None]
+        shingles.sort(axis=1)
+        new = np.ones(shingles.shape, bool)
+        np.not_equal(shingles[:, 1:], shingles[:, :-1], out=new[:, 1:])
+        yield lines, shingles, new
+
+
+def shingle_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many distinct shingles each line has."""
+    sizes = np.zeros(len(starts), np.int32)
+    for lines, _, new in sorted_shingles(data, starts, ends):
+        sizes[lines] = np.count_nonzero(new, axis=1)
+    return sizes
+
+
+def distinct_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(shingles, sizes): the distinct shingles of each line in order, one line after the other, and how many each has."""
+    found = [(lines, shingles[new], np.count_nonzero(new, axis=1)) for lines, shingles, new in sorted_shingles(data, starts, ends)]
+    sizes = np.zeros(len(starts), np.int64)
+    for lines, _, size in found:
+        sizes[lines] = size
+    first = np.cumsum(sizes) - sizes
+    out = np.empty(sizes.sum(), np.uint64)
+    for lines, shingles, size in found:
+        out[_runs(first[lines], size)] = shingles
+    return out, sizes
 
 
 def sign_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,18 +168,34 @@ def sign_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
         if b > a:
             base = starts[a]
             part, begin, end = data[base : ends[b - 1]], starts[a:b] - base, ends[a:b] - base
-            hashes, line, _ = shingle_hashes(part, begin, end, SHINGLE)
-            size = shingle_counts(hashes, line, b - a)
+            size = shingle_counts(part, begin, end)
             for some, (shingle, bands, rows) in ((size < SHORT_BELOW, SHORT), (size >= LONG_FROM, LONG)):
                 some = np.flatnonzero(some)
                 if len(some):
-                    hashes, line, _ = shingle_hashes(part, begin[some], end[some], shingle)
+                    hashes, line = shingle_hashes(part, begin[some], end[some], shingle)
                     keys = band_keys(hashes, line, len(some), bands, rows)
                     found.append((keys.ravel(), np.repeat(a + some, bands), np.repeat(size[some], bands)))
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
     return tuple(map(np.concatenate, zip(none, *found)))
 
 
+def pack_signed(key: np.ndarray, line: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(bucket, signed): signed lines as bytes, a row for each bucket of keys."""
+    for a in range(0, len(key), _PACKED):
+        part = slice(a, a + _PACKED)
+        bucket = (key[part].view(np.uint64) >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint16)
+        order = np.argsort(bucket, kind="stable")
+        signed = np.empty(len(order), _SIGNED)
+        for name, column in (("key", key), ("line", line), ("size", size)):
+            signed[name] = column[part][order]
+        count = np.bincount(bucket)
+        filled = np.flatnonzero(count)
+        ends = np.cumsum(count[filled]) * _SIGNED.itemsize
+        buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(signed)]
+        packed = pa.Array.from_buffers(pa.binary(), len(filled), buffers)
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(filled.astype(np.int32)), "signed": packed})
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
@@ -151,15 +214,22 @@ def line_groups(docs: DataFrame, similarity: float, group_shingles: int = GROUP_
                 ids = line_hashes(data, starts, ends)
                 once = np.sort(np.unique(ids, return_index=True)[1])
                 keys, line, size = sign_lines(data, starts[once], ends[once])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids[once][line], size)], ["key", "line", "size"])
-
-    def close(key: np.ndarray, line: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The groups of whole keys; all arrays are sorted by key, size and line."""
-        if not len(key):
+                yield from pack_signed(keys, ids[once][line], size)
+
+    def close(signed: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The groups of whole buckets."""
+        key = signed["key"].copy()
+        order = np.argsort(key)
+        same = np.diff(key[order]) == 0
+        shared = order[np.append(same, False) | np.append(False, same)]
+        if not len(shared):
             return
+        key, line, size = key[shared], signed["line"][shared], signed["size"][shared]
+        order = np.lexsort((line, size, key))
+        key, line, size = key[order], line[order], size[order]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
         key, line, size = key[new], line[new], size[new].astype(np.int64)
-        # One shingle more or less: counts by part of a hash may miss one.
+        # One shingle to spare, so that no rounding parts similar lines.
         begin = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (similarity * size[1:] > size[:-1] + 1)]))
         members, weight = np.diff(np.append(begin, len(key))), np.add.reduceat(size, begin)
         name = mix(np.add.reduceat(mix(line.view(np.uint64) + _K1), begin))
@@ -174,22 +244,23 @@ def line_groups(docs: DataFrame, similarity: float, group_shingles: int = GROUP_
                 yield _members(np.repeat(mix(np.add.reduce(mix(both.view(np.uint64) + _K1), keepdims=True)), len(both)), both)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []  # rows of the last key, which may go on in the next batch
+        held, last = [], None  # signed lines of the last bucket, which may go on in the next batch
         for batch in batches:
-            if batch.num_rows:
-                rows = [np.asarray(c) for c in batch.columns]
-                cut = int(np.searchsorted(rows[0], rows[0][-1]))
-                if held and (cut or held[-1][0][-1] != rows[0][-1]):
-                    yield from close(*map(np.concatenate, zip(*held, [c[:cut] for c in rows])))
-                    held = []
-                elif cut:
-                    yield from close(*(c[:cut] for c in rows))
-                held.append([c[cut:] for c in rows])
+            for part in slices(batch, "signed", _UNPACKED):
+                bucket = np.asarray(part.column("bucket"))
+                data, offsets = text_bytes(part.column("signed"))
+                signed, row = data.view(_SIGNED), int(np.searchsorted(bucket, bucket[-1]))
+                cut = offsets[row] // _SIGNED.itemsize
+                if row or last != bucket[-1]:
+                    if held or row:
+                        yield from close(np.concatenate([*held, signed[:cut]]))
+                    held, last = [], bucket[-1]
+                held.append(signed[cut:])
         if held:
-            yield from close(*map(np.concatenate, zip(*held)))
+            yield from close(np.concatenate(held))
 
-    rows = docs.select("text").mapInArrow(sign, "key long, line long, size int")
-    rows = rows.repartition("key").sortWithinPartitions("key", "size", "line")
+    rows = docs.select("text").mapInArrow(sign, "bucket int, signed binary")
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket")
     return rows.mapInArrow(meet, "meeting long, line long").distinct()
 
 
@@ -227,16 +298,11 @@ def similar_in_groups(contents: list[bytes], group: np.ndarray, similarity: floa
     """
     ends = np.cumsum([len(c) for c in contents])
     starts = np.concatenate([[0], ends[:-1]])
-    hashes, line, _ = shingle_hashes(np.frombuffer(b"".join(contents), np.uint8), starts, ends, SHINGLE)
+    shingles, sizes = distinct_shingles(np.frombuffer(b"".join(contents), np.uint8), starts, ends)
+    first = np.cumsum(sizes) - sizes
     begin = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     members = np.diff(np.append(begin, len(group)))
-    _, token, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    rank = np.empty(len(count), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
-    entries = np.unique(line * len(count) + rank[token])  # each line's distinct shingles, rare ones first
-    line, token = np.divmod(entries, len(count))
-    sizes = np.bincount(line, minlength=len(group))
-    first = np.cumsum(sizes) - sizes
+    entries = np.repeat(np.arange(len(group), dtype=np.uint64) << np.uint64(32), sizes) | shingles
 
     def alike(both: np.ndarray, x: np.ndarray | int, y: np.ndarray) -> np.ndarray:
         return both >= similarity * (sizes[x] + sizes[y] - both)
@@ -250,53 +316,67 @@ def similar_in_groups(contents: list[bytes], group: np.ndarray, similarity: floa
     links = []
     for a in range(0, len(x), 5000):
         p, q = x[a : a + 5000], y[a : a + 5000]
-        wanted = np.repeat(q, sizes[p]) * len(count) + token[_runs(first[p], sizes[p])]
+        wanted = np.repeat(q.astype(np.uint64) << np.uint64(32), sizes[p]) | shingles[_runs(first[p], sizes[p])]
         found = entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted
         similar = alike(np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[p]) - sizes[p]), p, q)
         links.append((p[similar], q[similar]))
 
-    marked = np.zeros(len(count), bool)
     for low, size in zip(begin[members > _FEW], members[members > _FEW]):
-        links += _links_of_crowd(int(low), int(low + size), token, first, sizes, marked, alike, similarity)
+        crowd = slice(low, low + size)
+        x, y = _links_of_crowd(shingles[first[low] : first[low] + sizes[crowd].sum()], sizes[crowd], similarity)
+        links.append((low + x, low + y))
     return tuple(np.concatenate([np.zeros(0, np.int64), *(k[i] for k in links)]) for i in (0, 1))
 
 
-def _links_of_crowd(low, high, token, first, sizes, marked, alike, similarity) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links among lines `low` to `high`.
+def _links_of_crowd(shingles: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links among the lines of one group, from their `distinct_shingles`.
 
     Similar lines share one of their rarest shingles (the prefix), so a line meets
     those filed under its own. The line with the most common shingles goes first:
     copies with edits of their own all hang on the original. Lines linked to it
     needn't ask again, as all others ask them.
     """
-    own = slice(first[low], first[high - 1] + sizes[high - 1])
-    prefix = sizes[low:high] - np.ceil(similarity * sizes[low:high] - 1e-9).astype(np.int64) + 1
-    filed = token[_runs(first[low:high], prefix)]
+    lines, first = len(sizes), np.cumsum(sizes) - sizes
+    line = np.repeat(np.arange(lines), sizes)
+    placed = np.sort(shingles << np.uint64(32) | np.arange(len(shingles), dtype=np.uint64))
+    new = np.concatenate([[True], placed[1:] >> np.uint64(32) != placed[:-1] >> np.uint64(32)])
+    count = np.diff(np.append(np.flatnonzero(new), len(placed)))
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    token = np.empty(len(placed), np.int64)
+    token[(placed & np.uint64(0xFFFFFFFF)).astype(np.int64)] = np.repeat(rank, count)
+    token = np.sort(line * len(count) + token) - line * len(count)  # each line's shingles, rare ones first
+    common = np.add.reduceat(np.sort(count)[token], first) / sizes
+
+    prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+    filed = token[_runs(first, prefix)]
     order = np.argsort(filed, kind="stable")
-    filed, holder = filed[order], np.repeat(np.arange(low, high), prefix)[order]
-    _, which, count = np.unique(token[own], return_inverse=True, return_counts=True)
-    common = np.add.reduceat(count[which], first[low:high] - first[low]) / sizes[low:high]
-    part, links = np.arange(low, high), []
-    turn = low + np.argsort(-common, kind="stable")
+    filed, holder = filed[order], np.repeat(np.arange(lines), prefix)[order]
+    marked, part, links = np.zeros(len(count), bool), np.arange(lines), []
+    turn = np.argsort(-common, kind="stable")
     center = turn[0]
     for x in turn:
-        if x != center and part[x - low] == part[center - low]:
+        if x != center and part[x] == part[center]:
             continue
         mine = token[first[x] : first[x] + sizes[x]]
-        a, b = (np.searchsorted(filed, mine[: prefix[x - low]], side) for side in ("left", "right"))
-        met = np.unique(holder[_runs(a, b - a)])
-        met = met[part[met - low] != part[x - low]]
-        met = met[alike(np.minimum(sizes[x], sizes[met]), x, met)]
+        a, b = (np.searchsorted(filed, mine[: prefix[x]], side) for side in ("left", "right"))
+        met = holder[_runs(a, b - a)]
+        met = np.sort(met[part[met] != part[x]])
+        met = met[np.diff(met, prepend=-1) > 0]
+        least = np.minimum(sizes[x], sizes[met])
+        met = met[least >= similarity * (sizes[x] + sizes[met] - least)]
         if not len(met):
             continue
         marked[mine] = True
         both = np.add.reduceat(marked[token[_runs(first[met], sizes[met])]].astype(np.int64), np.cumsum(sizes[met]) - sizes[met])
         marked[mine] = False
-        met = met[alike(both, x, met)]
+        met = met[both >= similarity * (sizes[x] + sizes[met] - both)]
         if len(met):
             links.append((np.full(len(met), x), met))
-            part[np.isin(part, part[met - low])] = part[x - low]
-    return links
+            joined = np.zeros(lines, bool)
+            joined[part[met]] = True
+            part[joined[part]] = part[x]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(k[i] for k in links)]) for i in (0, 1))
 
 
 def similar_lines(members: DataFrame, similarity: float) -> DataFrame:

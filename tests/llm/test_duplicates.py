@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from assaytrail.llm.components import connected_components
-from assaytrail.llm.lines import GROUP_SHINGLES, SHINGLE, drop_repeated_lines, line_report, repeated_lines
+from assaytrail.llm.lines import GROUP_SHINGLES, SHINGLE, drop_repeated_lines, line_groups, line_report, repeated_lines, shingle_counts, similar_in_groups
 from assaytrail.llm.passages import drop_repeated_passages, passage_digest
 from assaytrail.llm.simhash import keep_one_per_group, near_fingerprints, simhash_groups
 
@@ -155,6 +156,43 @@ def test_short_lines_with_one_edit_go(spark):
     assert sum(r.removed == [1] for r in line_report(rows).collect()) >= 0.98 * len(lines)
 
 
+def test_shingles_are_counted_once():
+    lines = [b"a", b"abc", b"abcd", b"ab" * 300, b"\0\0\0\0\0", "äöü äöü äöü".encode(), bytes(range(33, 120)) * 2]
+    ends = np.cumsum([len(x) for x in lines])
+    found = shingle_counts(np.frombuffer(b"".join(lines), np.uint8), np.append(0, ends[:-1]), ends)
+    assert found.tolist() == [len({x[i : i + SHINGLE] for i in range(max(1, len(x) - SHINGLE + 1))}) for x in lines]
+
+
+def test_groups_do_not_depend_on_batches(spark, docs):
+    """Lines under one key meet even if they reach a task in different batches."""
+    whole = {tuple(r) for r in line_groups(docs, 0.8).collect()}
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 1)
+    try:
+        assert {tuple(r) for r in line_groups(docs, 0.8).collect()} == whole and len(whole) > 20
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_comparing_lines_takes_the_time_of_a_few_sorts():
+    """Made-up lines in pairs, half of them alike; the yardstick is one sort of as many numbers as there are bytes."""
+    rng = random.Random(8)
+    lines = [" ".join(_words(rng, 50)) for _ in range(1500)]
+    lines[1::4] = [_edited(rng, x, 2) for x in lines[::4]]
+    contents, group = [x.encode() for x in lines], np.arange(1500) // 2
+    numbers = np.random.default_rng(8).integers(0, 1 << 62, sum(map(len, contents)))
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    assert len(similar_in_groups(contents, group, 0.8)[0]) == 375
+    compare = min(seconds(lambda: similar_in_groups(contents, group, 0.8)) for _ in range(3))
+    assert compare < 8 * min(seconds(lambda: np.sort(numbers)) for _ in range(3))
+
+
 def test_cut_text_keeps_columns_and_rows(docs, corpus):
     out = drop_repeated_lines(docs)
     removed = {r.doc_id: r.removed for r in line_report(docs).collect()}
