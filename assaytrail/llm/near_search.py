Search vectors for groups of queries at once (op5_approximate_neighbours)

Symptom: Finding near neighbours took far more CPU time than its distances and products need.
Evidence: Each query copied the rows it checked, over half of a block, out of memory and sorted all distances with their positions; the search stage took 26 s of task time for 51,282 vectors.
Fix: 16 queries that lie together in the tree now pass over the rows of their leaves in one matrix product; order of checking, stopping rule and results stay the same.
Effect: at 0.6 GB of input CPU 272 -> 248 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7290 -> 2952 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.37 GB, longest task 54 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 217 -> 194 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,6 +30,8 @@ from assaytrail.session import stage_table
 PROJECTED, LEAF = 24, 64
 #: Neighbours that a query checks before it tests whether to stop; each further run is twice as long.
 FIRST_RUN = 256
+#: Queries that go through the rows together; they are neighbours in the tree, so they need much the same leaves.
+TOGETHER = 16
 
 
 def chi_square_limit(p: float, degrees: int = PROJECTED) -> float:
@@ -76,49 +78,51 @@ def search_index(query_ids, queries, floors, ids, indexed, k: int, longest: floa
     Neither a query's own id nor a score below its floor is among them. Rows of a query lie together, best first;
     `rows checked` is one number for each query.
     """
-    rows, points = np.ascontiguousarray(indexed[:, :-PROJECTED]), np.ascontiguousarray(indexed[:, -PROJECTED:])
+    rows, points = indexed[:, :-PROJECTED], np.ascontiguousarray(indexed[:, -PROJECTED:])
     edges = np.arange(0, len(ids), LEAF)
     low, high = np.minimum.reduceat(points, edges), np.maximum.reduceat(points, edges)
     squares = (points**2).sum(1)
     lengths = np.sqrt((queries**2).sum(1))
     scale = longest / lengths  # queries as long as the longest row: the order stays
+    slack = 1e-12 * longest * lengths  # products of whole runs differ from single ones in the last digits
     asked = (queries * scale[:, None]) @ projection(rows.shape[1])[:-1]
     checked = np.zeros(len(queries), np.int64)
     found_at, found_ids, found_scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
 
-    for i, query in enumerate(queries):
-        slack = 1e-12 * longest * lengths[i]  # products of whole runs differ from single ones in the last digits
-
-        def reach(score: float) -> float:
-            """The greatest squared projected distance at which a row with a better score is still to be expected."""
-            return limit * max(2 * longest**2 - 2 * scale[i] * (score - slack), 0) + 1e-9 * longest**2
-
-        floor, within = floors[i], reach(floors[i])
-        gap = np.maximum(np.maximum(low - asked[i], asked[i] - high), 0)
-        leaves = np.flatnonzero((gap**2).sum(1) <= within)
-        at = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-        at = at[: np.searchsorted(at, len(ids))]
-        apart = squares[at] - 2 * (points[at] @ asked[i]) + asked[i] @ asked[i]
-        near = np.flatnonzero(apart <= within)
-        near = near[np.argsort(apart[near])]
-        at, apart = at[near], apart[near]
-        at, apart = at[ids[at] != query_ids[i]], apart[ids[at] != query_ids[i]]
-
-        scores, run = np.empty(0), FIRST_RUN
-        while len(scores) < len(at) and apart[len(scores)] <= within:
-            end = min(len(scores) + run, np.searchsorted(apart, within, "right"))
-            scores = np.concatenate([scores, rows[at[len(scores) : end]] @ query])
-            if len(scores) >= k:
-                floor = max(floor, np.partition(scores, len(scores) - k)[len(scores) - k])
-                within = reach(floor)
-            run *= 2
-        checked[i] = len(scores)
-        best = at[: len(scores)][scores >= floor - slack]
-        exact = (rows[best] * query).sum(1)  # the same for equal vectors, wherever they stand
-        order = np.lexsort((ids[best], -exact))[:k]
-        found_at.append(np.full(len(order), i))
-        found_ids.append(ids[best[order]])
-        found_scores.append(exact[order])
+    def reach(i: int, score: float) -> float:
+        """The greatest squared projected distance at which query `i` can still expect a row with a better score."""
+        return limit * max(2 * longest**2 - 2 * scale[i] * (score - slack[i]), 0) + 1e-9 * longest**2
+
+    for begin in range(0, len(queries), TOGETHER):
+        group = range(begin, min(begin + TOGETHER, len(queries)))
+        leaves = np.zeros(len(edges), bool)
+        for i in group:
+            gap = np.maximum(np.maximum(low - asked[i], asked[i] - high), 0)
+            leaves |= (gap**2).sum(1) <= reach(i, floors[i])
+        at = np.flatnonzero(np.repeat(leaves, LEAF)[: len(ids)])
+        ids_at = ids[at]
+        apart_of_group = squares[at] - 2 * (asked[group] @ points[at].T) + (asked[group] ** 2).sum(1)[:, None]
+        scores_of_group = queries[group] @ rows[at].T  # one pass over the rows for the whole group
+
+        for i, apart, scores in zip(group, apart_of_group, scores_of_group):
+            query, floor, within = queries[i], floors[i], reach(i, floors[i])
+            near = (apart <= within) & (ids_at != query_ids[i])
+            apart, scores = apart[near], scores[near]
+            ranked, run, met = np.sort(apart), FIRST_RUN, np.zeros(len(apart), bool)
+            while checked[i] < len(ranked) and ranked[checked[i]] <= within:
+                checked[i] = min(checked[i] + run, np.searchsorted(ranked, within, "right"))
+                met = apart <= ranked[checked[i] - 1]
+                better = scores[met & (scores >= floor)]
+                if len(better) >= k:
+                    floor = np.partition(better, -k)[-k]
+                    within = reach(i, floor)
+                run *= 2
+            best = at[near][met & (scores >= floor - slack[i])]
+            exact = (rows[best] * query).sum(1)  # the same for equal vectors, wherever they stand
+            order = np.lexsort((ids[best], -exact))[:k]
+            found_at.append(np.full(len(order), i))
+            found_ids.append(ids[best[order]])
+            found_scores.append(exact[order])
     return np.concatenate(found_at), np.concatenate(found_ids), np.concatenate(found_scores), checked
 
 

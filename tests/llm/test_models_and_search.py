@@ -14,7 +14,7 @@ from assaytrail.llm.exact_search import exact_top_k
 from assaytrail.llm.language import languages_of_held_out, learn_languages, predict_languages
 from assaytrail.llm.language_model import learn_vocabulary, score_texts, train
 from assaytrail.llm.mixing import mix_sources, source_targets, take_mix
-from assaytrail.llm.near_search import near_neighbours
+from assaytrail.llm.near_search import PROJECTED, chi_square_limit, index_rows, near_neighbours, search_index
 
 
 @pytest.fixture(scope="module")
@@ -190,3 +190,29 @@ def test_repeated_vectors_count_once(spark):
     for found in (exact_top_k(df, k=10, query_every=100), near_neighbours(df.where("vec_id < 31"), k=10, query_every=100)):
         ids = [r.vec_id for r in found.orderBy("rank").collect()]
         assert len(ids) == len(set(ids)) == 10
+
+
+def test_queries_pass_over_the_rows_in_groups():
+    rng = np.random.default_rng(5)
+    reads = []
+
+    class Counted(np.ndarray):
+        """Notes how many rows each look-up of positions fetches."""
+
+        def __getitem__(self, key):
+            if isinstance(key, np.ndarray) and self.ndim == 2:
+                reads.append(len(key))
+            return super().__getitem__(key)
+
+    rows = rng.normal(size=(3000, 16))
+    rows[2500:] = rows[7]  # equal vectors
+    longest, limit = np.sqrt((rows**2).sum(1)).max(), chi_square_limit(0.95)
+    ids, indexed = index_rows(np.arange(3000), rows, longest)
+    asked = ids % 20 == 0
+    query_ids, queries = ids[asked], indexed[asked, :-PROJECTED]
+    none = np.full(len(queries), -np.inf)
+    at, found, scores, checked = search_index(query_ids, queries, none, ids, indexed.view(Counted), 20, longest, limit)
+    assert 0 < sum(reads) < 0.5 * checked.sum()
+    best = _nearest(rows, np.arange(3000), 20, 20)
+    assert np.mean([len(set(found[at == i]) & set(best[q])) / 20 for i, q in enumerate(query_ids)]) >= 0.9
+    assert np.allclose(scores, (rows[query_ids[at]] * rows[found]).sum(1))
